@@ -18,3 +18,8 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     return F.timestamp_diff("MICROSECOND", s, e).cast("double") / F.lit(_MICROS_PER_HOUR)
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal; built from text so no time zone is applied."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
