@@ -20,13 +20,14 @@ SUPPLIER_KEYS = ("farm_name", "municipality")
 FLEET_KEYS = ("plate", "capacity_l", "cost_per_km")
 
 
-def daily_with_verdicts(clean: DataFrame, batches: DataFrame) -> DataFrame:
+def daily_with_verdicts(daily: DataFrame, batches: DataFrame) -> DataFrame:
     """Producer-truck-day volumes with the status and reason of that truck-day's batch.
 
+    ``daily`` is the producer-truck-day rollup (see ``rollups.daily_totals``).
     Left join: a rollup row without a batch keeps null status; a truck-day with
     two batch rows counts that rollup row twice, as the mart defines.
     """
-    daily = daily_totals(clean).select("producer_id", "vehicle_id", "day", "volume_l")
+    daily = daily.select("producer_id", "vehicle_id", "day", "volume_l")
     verdicts = batch_verdicts(batches).select("vehicle_id", "day", "status", "rejection_reason")
     return daily.join(verdicts, ["vehicle_id", "day"], "left")
 
@@ -67,7 +68,17 @@ def supplier_kpis(
     """Supplier risk mart: per farm name and town (or ``keys``), active days,
     volume, volume in rejected truck loads, risk percentage, rejected rows and
     the most frequent rejection reason, ordered by risk descending."""
-    rows = daily_with_verdicts(clean, batches)
+    return supplier_kpis_from_daily(daily_totals(clean), batches, producers, keys)
+
+
+def supplier_kpis_from_daily(
+    daily: DataFrame,
+    batches: DataFrame,
+    producers: DataFrame,
+    keys: Sequence[str] = SUPPLIER_KEYS,
+) -> DataFrame:
+    """Supplier risk mart from a stored producer-truck-day rollup."""
+    rows = daily_with_verdicts(daily, batches)
     names = producers.select("producer_id", *[k for k in keys if k != "producer_id"])
     named = rows.join(names, "producer_id", "inner")
     return supplier_measures(named, list(keys))
@@ -79,7 +90,7 @@ def order_supplier_mart(mart: DataFrame, keys: Sequence[str] = SUPPLIER_KEYS) ->
 
 def supplier_kpis_by_producer(clean: DataFrame, batches: DataFrame, producers: DataFrame) -> DataFrame:
     """Supplier risk mart keyed by producer id, so same-named farms stay apart."""
-    rows = daily_with_verdicts(clean, batches)
+    rows = daily_with_verdicts(daily_totals(clean), batches)
     measures = supplier_measures(rows, ["producer_id"])
     names = producers.select("producer_id", "farm_name", "municipality")
     out = measures.join(names, "producer_id", "inner")
@@ -98,7 +109,11 @@ def supplier_kpis_by_producer(clean: DataFrame, batches: DataFrame, producers: D
 
 def _fleet_inputs(clean: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Truck-day totals of cleansed pickups on trucks in the register, with truck attributes."""
-    per_day = truck_day_totals(daily_totals(clean))
+    return _fleet_inputs_from_daily(daily_totals(clean), vehicles)
+
+
+def _fleet_inputs_from_daily(daily: DataFrame, vehicles: DataFrame) -> DataFrame:
+    per_day = truck_day_totals(daily)
     return per_day.join(
         vehicles.select("vehicle_id", "plate", "capacity_l", "cost_per_km"), "vehicle_id", "inner"
     )
@@ -127,7 +142,12 @@ def fleet_measures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def fleet_kpis(clean: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Fleet efficiency mart per (plate, capacity, cost per km); cost is not shown."""
-    measures = fleet_measures(_fleet_inputs(clean, vehicles), list(FLEET_KEYS))
+    return fleet_kpis_from_daily(daily_totals(clean), vehicles)
+
+
+def fleet_kpis_from_daily(daily: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Fleet efficiency mart from a stored producer-truck-day rollup."""
+    measures = fleet_measures(_fleet_inputs_from_daily(daily, vehicles), list(FLEET_KEYS))
     return measures.select(
         "plate",
         "capacity_l",

@@ -104,8 +104,13 @@ def validate_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: s
 
 def valid_rows(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The stored valid rows of one table, with its own columns only."""
+    return stored_split(spark, folder, table).where(~F.col("quarantined")).drop("rules", "quarantined")
+
+
+def stored_split(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The annotated rows of one table as stored, with ``quarantined`` as a boolean."""
     stored = read_table(spark, path_in(folder, table))
-    return stored.where(~F.col("quarantined")).drop("rules", "quarantined")
+    return stored.withColumn("quarantined", F.col("quarantined").cast("boolean"))
 
 
 def contract_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
