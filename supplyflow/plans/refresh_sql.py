@@ -19,3 +19,15 @@ UNION ALL SELECT 'fleet_kpis', (SELECT count(*) FROM ({FLEET_KPIS_SQL}))
 INCREMENTAL_REFRESH_SQL = SUPPLIER_KPIS_SQL
 BACKFILL_BY_DAY_SQL = SUPPLIER_KPIS_SQL
 UPSERT_PICKUPS_SQL = DEDUPE_PICKUPS_SQL
+
+RAW_CSV_EXPORT_SQL = """
+SELECT pickup_id, producer_id, vehicle_id, collected_at, volume_l, temperature_c, distance_km, loaded_at
+FROM pickups
+"""
+
+TYPED_INGEST_SQL = """
+SELECT 'producers' AS table_name, count(*) AS typed_rows, 0::BIGINT AS quarantined_rows FROM producers
+UNION ALL SELECT 'vehicles', count(*), 0 FROM vehicles
+UNION ALL SELECT 'pickups', count(*), 0 FROM pickups
+UNION ALL SELECT 'batches', count(*), 0 FROM batches
+"""
