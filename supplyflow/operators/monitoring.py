@@ -27,10 +27,14 @@ def rejected_batches(batches: DataFrame) -> DataFrame:
 def trace_rejections(batches: DataFrame, clean: DataFrame) -> DataFrame:
     """Each rejected batch row with every producer whose milk was on that truck-day,
     that producer's volume and its share of the load."""
-    totals = daily_totals(clean)
-    daily = totals.select("producer_id", "vehicle_id", "day", "volume_l")
-    loads = truck_day_totals(totals).select("vehicle_id", "day", F.col("volume_l").alias("load_l"))
-    shares = daily.join(loads, ["vehicle_id", "day"], "inner")
+    return trace_from_daily(batches, daily_totals(clean))
+
+
+def trace_from_daily(batches: DataFrame, daily: DataFrame) -> DataFrame:
+    """Rejection trace from a producer-truck-day rollup (unrounded volumes)."""
+    shares = daily.select("producer_id", "vehicle_id", "day", "volume_l")
+    loads = truck_day_totals(daily).select("vehicle_id", "day", F.col("volume_l").alias("load_l"))
+    shares = shares.join(loads, ["vehicle_id", "day"], "inner")
     rejected = rejected_batches(batches).select(
         "batch_id", "vehicle_id", F.col("received_on").alias("day"), "rejection_reason"
     )

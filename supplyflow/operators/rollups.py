@@ -41,7 +41,12 @@ def daily_totals(clean: DataFrame) -> DataFrame:
 
 def daily_rollup(clean: DataFrame) -> DataFrame:
     """Per producer, truck and collection day: stops, volume, kilometres, sensor failures."""
-    return daily_totals(clean).select(
+    return daily_rollup_from_totals(daily_totals(clean))
+
+
+def daily_rollup_from_totals(totals: DataFrame) -> DataFrame:
+    """The published rollup (rounded) from unrounded producer-truck-day totals."""
+    return totals.select(
         "producer_id",
         "vehicle_id",
         "day",

@@ -22,7 +22,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from supplyflow.functions.numeric import exact_sum
 from supplyflow.functions.time import ntz_literal, to_day
@@ -129,6 +129,19 @@ def validated_refresh(spark: SparkSession, data_dir: str, store: str | None = No
 # Incremental store
 # ---------------------------------------------------------------------------
 
+ROLLUP_SCHEMA = StructType(
+    [
+        StructField("producer_id", LongType()),
+        StructField("vehicle_id", LongType()),
+        StructField("day", DateType()),
+        StructField("stops", LongType()),
+        StructField("volume_l", DoubleType()),
+        StructField("distance_km", DoubleType()),
+        StructField("sensor_failures", LongType()),
+    ]
+)
+
+
 class IncrementalStore:
     """Producer-truck-day rollup and batch verdicts kept under one folder.
 
@@ -157,12 +170,19 @@ class IncrementalStore:
     def partials(self) -> DataFrame | None:
         return self._read("partials", {"day": "date", "increment": "string"})
 
-    def rollup(self) -> DataFrame | None:
-        return self._read("rollup", {"day": "date"})
+    def rollup(self) -> DataFrame:
+        """The consolidated rollup (empty before the first increment)."""
+        df = self._read("rollup", {"day": "date"})
+        if df is None:
+            return self.spark.createDataFrame([], ROLLUP_SCHEMA)
+        return df.select(*ROLLUP_SCHEMA.fieldNames())
 
-    def verdicts(self) -> DataFrame | None:
+    def verdicts(self) -> DataFrame:
+        """All stored batch rows (empty before the first verdict lands)."""
         df = self._read("verdicts", {"received_on": "date", "increment": "string"})
-        return None if df is None else df.select(*[f.name for f in BATCHES.fields])
+        if df is None:
+            return self.spark.createDataFrame([], BATCHES)
+        return df.select(*[f.name for f in BATCHES.fields])
 
     def committed(self) -> list[str]:
         ledger = self._read("ledger", {"increment": "string"})
@@ -170,17 +190,34 @@ class IncrementalStore:
             return []
         return sorted(r["increment"] for r in ledger.select("increment").distinct().collect())
 
-    def apply(self, increment: str, pickups: DataFrame, batches: DataFrame, producers: DataFrame) -> None:
+    def apply(
+        self,
+        increment: str,
+        pickups: DataFrame | None,
+        batches: DataFrame | None,
+        producers: DataFrame,
+    ) -> None:
         """Store one increment of landed pickups and batch rows, then consolidate
         the collection days it touched and record it in the ledger."""
-        partial = rollups.daily_totals(cleanse.clean_pickups(pickups, producers)).withColumn(
-            "increment", F.lit(increment)
+        if pickups is not None:
+            partial = rollups.daily_totals(cleanse.clean_pickups(pickups, producers)).withColumn(
+                "increment", F.lit(increment)
+            )
+            write_days_and_increment(partial, self._path("partials"), ["day", "increment"])
+            self._consolidate(increment)
+        if batches is not None:
+            verdicts = batches.select(*[f.name for f in BATCHES.fields]).withColumn("increment", F.lit(increment))
+            write_days_and_increment(verdicts, self._path("verdicts"), ["received_on", "increment"])
+        ledger = self.spark.range(1).select(
+            F.lit(increment).alias("increment"), F.current_timestamp().alias("committed_at")
         )
-        write_days_and_increment(partial, self._path("partials"), ["day", "increment"])
-        verdicts = batches.select(*[f.name for f in BATCHES.fields]).withColumn("increment", F.lit(increment))
-        write_days_and_increment(verdicts, self._path("verdicts"), ["received_on", "increment"])
+        write_days_and_increment(ledger, self._path("ledger"), ["increment"])
 
+    def _consolidate(self, increment: str) -> None:
+        """Rewrite the rollup for the collection days ``increment`` touched."""
         partials = self.partials()
+        if partials is None:
+            return
         touched = partials.where(F.col("increment") == increment).select("day").distinct()
         # Joining on the partition column lets dynamic partition pruning read only touched days.
         days = partials.join(touched, "day", "left_semi")
@@ -191,10 +228,20 @@ class IncrementalStore:
             F.sum("sensor_failures").cast("long").alias("sensor_failures"),
         )
         write_days(consolidated, self._path("rollup"), "day")
-        ledger = self.spark.range(1).select(
-            F.lit(increment).alias("increment"), F.current_timestamp().alias("committed_at")
-        )
-        write_days_and_increment(ledger, self._path("ledger"), ["increment"])
+
+    def touched_days(self, increment: str) -> DataFrame:
+        """Collection and receiving days an increment wrote, as one ``day`` column."""
+        days = []
+        partials = self.partials()
+        if partials is not None:
+            days.append(partials.where(F.col("increment") == increment).select("day"))
+        verdicts = self._read("verdicts", {"received_on": "date", "increment": "string"})
+        if verdicts is not None:
+            days.append(verdicts.where(F.col("increment") == increment).select(F.col("received_on").alias("day")))
+        out = days[0]
+        for d in days[1:]:
+            out = out.unionByName(d)
+        return out.distinct()
 
     def supplier_kpis(self, producers: DataFrame) -> DataFrame:
         return marts.supplier_kpis_from_daily(self.rollup(), self.verdicts(), producers)
@@ -202,12 +249,21 @@ class IncrementalStore:
     def fleet_kpis(self, vehicles: DataFrame) -> DataFrame:
         return marts.fleet_kpis_from_daily(self.rollup(), vehicles)
 
-    def refresh_marts(self, producers: DataFrame, vehicles: DataFrame) -> DataFrame:
-        """Rewrite both marts from the rollup; returns the stored supplier mart."""
+    def refresh_supplier_mart(self, producers: DataFrame) -> DataFrame:
+        """Rewrite the supplier mart from the rollup and verdicts; returns it as stored."""
         write_table(marts.order_supplier_mart(self.supplier_kpis(producers)), self._path("gold/supplier_kpis"))
-        write_table(marts.order_fleet_mart(self.fleet_kpis(vehicles)), self._path("gold/fleet_kpis"))
         return marts.order_supplier_mart(read_table(self.spark, self._path("gold/supplier_kpis")))
 
+    def refresh_fleet_mart(self, vehicles: DataFrame) -> DataFrame:
+        """Rewrite the fleet mart from the rollup; returns it as stored."""
+        write_table(marts.order_fleet_mart(self.fleet_kpis(vehicles)), self._path("gold/fleet_kpis"))
+        return marts.order_fleet_mart(read_table(self.spark, self._path("gold/fleet_kpis")))
+
+    def refresh_marts(self, producers: DataFrame, vehicles: DataFrame) -> DataFrame:
+        """Rewrite both marts from the rollup; returns the stored supplier mart."""
+        self.refresh_fleet_mart(vehicles)
+        return self.refresh_supplier_mart(producers)
+
 
 def write_days_and_increment(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (
