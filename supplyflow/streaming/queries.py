@@ -18,52 +18,52 @@ def _sources(data_dir: str) -> tuple[str, str]:
     return f"{data_dir}::pickups.parquet", f"{data_dir}::batches.parquet"
 
 
-def stream_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pickups(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     t = RawTables(spark, data_dir)
     pickups, _ = _sources(data_dir)
-    return jobs.stream_pickups(spark, pickups, lambda: t.producers, job_folder(spark, "stream_pickups", data_dir))
+    return jobs.stream_pickups(spark, pickups, lambda: t.producers, store or job_folder(spark, "stream_pickups", data_dir))
 
 
-def stream_clean_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_pickups(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     t = RawTables(spark, data_dir)
     pickups, _ = _sources(data_dir)
-    store = job_folder(spark, "stream_clean_pickups", data_dir)
+    store = store or job_folder(spark, "stream_clean_pickups", data_dir)
     return jobs.stream_clean_pickups(spark, pickups, lambda: t.producers, store)
 
 
-def stream_dedupe_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_pickups(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     pickups, _ = _sources(data_dir)
-    return jobs.stream_dedupe_pickups(spark, pickups, job_folder(spark, "stream_dedupe_pickups", data_dir))
+    return jobs.stream_dedupe_pickups(spark, pickups, store or job_folder(spark, "stream_dedupe_pickups", data_dir))
 
 
-def stream_temperature_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_temperature_alerts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     pickups, _ = _sources(data_dir)
-    return jobs.stream_temperature_alerts(spark, pickups, job_folder(spark, "stream_temperature_alerts", data_dir))
+    return jobs.stream_temperature_alerts(spark, pickups, store or job_folder(spark, "stream_temperature_alerts", data_dir))
 
 
-def stream_contract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_contract_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     t = RawTables(spark, data_dir)
     pickups, _ = _sources(data_dir)
-    store = job_folder(spark, "stream_contract_quarantine", data_dir)
+    store = store or job_folder(spark, "stream_contract_quarantine", data_dir)
     return jobs.stream_contract_quarantine(spark, pickups, lambda: t.producers, lambda: t.vehicles, store)
 
 
-def stream_fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fleet_kpis(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     t = RawTables(spark, data_dir)
     pickups, _ = _sources(data_dir)
-    store = job_folder(spark, "stream_fleet_kpis", data_dir)
+    store = store or job_folder(spark, "stream_fleet_kpis", data_dir)
     return jobs.stream_fleet_kpis(spark, pickups, lambda: t.producers, lambda: t.vehicles, store)
 
 
-def stream_supplier_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_supplier_kpis(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     t = RawTables(spark, data_dir)
     pickups, batches = _sources(data_dir)
-    store = job_folder(spark, "stream_supplier_kpis", data_dir)
+    store = store or job_folder(spark, "stream_supplier_kpis", data_dir)
     return jobs.stream_supplier_kpis(spark, pickups, batches, lambda: t.producers, store)
 
 
-def stream_rejection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rejection_alerts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     t = RawTables(spark, data_dir)
     pickups, batches = _sources(data_dir)
-    store = job_folder(spark, "stream_rejection_alerts", data_dir)
+    store = store or job_folder(spark, "stream_rejection_alerts", data_dir)
     return jobs.stream_rejection_alerts(spark, pickups, batches, lambda: t.producers, store)
