@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from supplyflow.plans.storage import path_in, read_table, write_table
+from supplyflow.plans.storage import path_in, write_table
 from supplyflow.sources.csv import CORRUPT_COLUMN, export_csv, parse_csv, read_csv
 from supplyflow.sources.schemas import SCHEMAS
 from supplyflow.sources.tables import RawTables, job_folder
@@ -42,8 +43,12 @@ def ingest_table(spark: SparkSession, csv_path: str, table: str, folder: str, ra
 
 
 def ingested(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    stored = read_table(spark, path_in(folder, table))
-    return stored.withColumn("corrupt", F.col("corrupt").cast("boolean"))
+    """The stored parse of one table; readable even when the input had no lines."""
+    schema = StructType(
+        SCHEMAS[table].fields
+        + [StructField(CORRUPT_COLUMN, StringType()), StructField("corrupt", BooleanType())]
+    )
+    return spark.read.schema(schema).parquet(path_in(folder, table))
 
 
 def typed_rows(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -70,8 +70,19 @@ def _append_once(df: DataFrame, path: str, batch_id: int) -> None:
     write_days_and_increment(_tag(df, batch_id), path, ["batch"])
 
 
-def _read_sink(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return read_table(spark, path).select(*columns)
+def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a sink written by ``_append_once``; empty if no batch wrote any."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch int").parquet(path).drop("batch")
+
+
+CLEAN_SCHEMA = (
+    "pickup_id string, producer_id bigint, vehicle_id bigint, collected_at timestamp_ntz, "
+    "volume_l double, temperature_c double, sensor_failed int, distance_km double"
+)
+ALERT_SCHEMA = "pickup_id string, producer_id bigint, vehicle_id bigint, collected_at timestamp_ntz, temperature_c double"
+QUARANTINE_SCHEMA = "pickup_id string, loaded_at timestamp_ntz, rules array<string>"
 
 
 # ---------------------------------------------------------------------------
@@ -94,7 +105,7 @@ def stream_clean_pickups(
         batch.unpersist()
 
     run_batches(landed(spark, pickups_source, PICKUPS, files_per_trigger), path_in(store, "_checkpoint"), handle)
-    return _read_sink(spark, path_in(store, "silver"), cleanse.CLEAN_PICKUP_COLUMNS)
+    return _read_sink(spark, path_in(store, "silver"), CLEAN_SCHEMA)
 
 
 def stream_temperature_alerts(
@@ -106,9 +117,7 @@ def stream_temperature_alerts(
         _append_once(contract.temperature_excursions(batch), path_in(store, "alerts"), batch_id)
 
     run_batches(landed(spark, pickups_source, PICKUPS, files_per_trigger), path_in(store, "_checkpoint"), handle)
-    return _read_sink(
-        spark, path_in(store, "alerts"), ["pickup_id", "producer_id", "vehicle_id", "collected_at", "temperature_c"]
-    )
+    return _read_sink(spark, path_in(store, "alerts"), ALERT_SCHEMA)
 
 
 def stream_dedupe_pickups(
@@ -163,7 +172,7 @@ def stream_contract_quarantine(
         annotated.unpersist()
 
     run_batches(landed(spark, pickups_source, PICKUPS, files_per_trigger), path_in(store, "_checkpoint"), handle)
-    return _read_sink(spark, path_in(store, "quarantine"), ["pickup_id", "loaded_at", "rules"])
+    return _read_sink(spark, path_in(store, "quarantine"), QUARANTINE_SCHEMA)
 
 
 def stream_pickups(
