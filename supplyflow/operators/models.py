@@ -14,18 +14,22 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyflow.functions.numeric import is_finite
 from supplyflow.functions.time import to_day
 from supplyflow.operators.contract import temperature_excursion
 from supplyflow.operators.rollups import is_rejected
-from supplyflow.operators.sequences import WARM_ABOVE_C
+from supplyflow.operators.sequences import WARM_ABOVE_C, rank_rows
 
 ACID_PREFIX = "Acidez"
 # Pseudo-count pulling a producer with few loads towards the overall acid rate.
 ACID_PRIOR_LOADS = 5.0
+# History features: a truck or producer with no training loads starts at this
+# rejection share (about the plant's overall rate), weighted as this many loads.
+PRIOR_REJECTION_RATE = 0.08
+PRIOR_LOADS = 1.0
 
 
 def truck_day_labels(batches: DataFrame) -> DataFrame:
@@ -60,9 +64,10 @@ def acid_risk_producers(clean: DataFrame, batches: DataFrame, before: dt.date) -
     )
     overall = labelled.select(F.avg("acid")).scalar()
     score = (F.col("acid_loads") + F.lit(ACID_PRIOR_LOADS) * overall) / (F.col("loads") + F.lit(ACID_PRIOR_LOADS))
-    # A global ranking: one sort over one row per producer.
-    rank = F.row_number().over(Window.orderBy(F.desc("acid_risk"), F.asc("producer_id")))
-    return per_producer.select("producer_id", score.alias("acid_risk")).withColumn("rank", rank.cast("long"))
+    scored = per_producer.select("producer_id", score.alias("acid_risk"))
+    return rank_rows(scored, [F.desc("acid_risk"), F.asc("producer_id")], "rank").select(
+        "producer_id", "acid_risk", "rank"
+    )
 
 
 def _truck_day_features(pickups: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -103,12 +108,10 @@ def _history_features(clean: DataFrame, labels: DataFrame, train_before: dt.date
     own = own.withColumn(
         "own_y", F.when(F.col("received_on") < F.lit(train_before), F.col("own_y")).otherwise(F.lit(0.0))
     ).withColumn("own_n", F.when(F.col("received_on") < F.lit(train_before), 1.0).otherwise(0.0))
-    prior = 1.0
-
     per_load = loads.join(producer, "producer_id", "left").join(own, ["vehicle_id", "received_on"], "left")
     n_excl = F.coalesce(F.col("prod_n"), F.lit(0.0)) - F.coalesce(F.col("own_n"), F.lit(0.0))
     y_excl = F.coalesce(F.col("prod_y"), F.lit(0.0)) - F.coalesce(F.col("own_y"), F.lit(0.0))
-    per_load = per_load.withColumn("producer_rate", (y_excl + F.lit(0.08 * prior)) / (n_excl + F.lit(prior)))
+    per_load = per_load.withColumn("producer_rate", (y_excl + F.lit(PRIOR_REJECTION_RATE * PRIOR_LOADS)) / (n_excl + F.lit(PRIOR_LOADS)))
     producers = per_load.groupBy("vehicle_id", "received_on").agg(
         F.max("producer_rate").alias("max_producer_rate"),
         F.avg("producer_rate").alias("mean_producer_rate"),
@@ -118,7 +121,7 @@ def _history_features(clean: DataFrame, labels: DataFrame, train_before: dt.date
     tn = F.coalesce(F.col("truck_n"), F.lit(0.0)) - F.col("own_n")
     ty = F.coalesce(F.col("truck_y"), F.lit(0.0)) - F.col("own_y")
     trucks = with_truck.select(
-        "vehicle_id", "received_on", ((ty + F.lit(0.08 * prior)) / (tn + F.lit(prior))).alias("truck_rate")
+        "vehicle_id", "received_on", ((ty + F.lit(PRIOR_REJECTION_RATE * PRIOR_LOADS)) / (tn + F.lit(PRIOR_LOADS))).alias("truck_rate")
     )
     return trucks.join(producers, ["vehicle_id", "received_on"], "left")
 

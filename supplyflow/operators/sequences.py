@@ -104,3 +104,25 @@ def refrigeration_failure_runs(pickups: DataFrame, min_readings: int = 3) -> Dat
     return runs.where(F.col("readings") >= min_readings).select(
         "vehicle_id", "run_start", "run_end", "readings", "max_temp_c"
     )
+
+
+def rank_rows(df: DataFrame, order: Sequence, name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Adds ``name``: 1-based position of each row in ``order`` over the whole table.
+
+    A window without a partition key would sort every row in one task. Here
+    rows are range-partitioned on ``order``, numbered within each range, and
+    shifted by the row counts of the ranges before it (one row per range).
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    )
+    sizes = local.groupBy("_range").agg(F.max("_pos").alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        local.join(F.broadcast(offsets), "_range")
+        .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long"))
+        .drop("_range", "_pos", "_offset")
+    )

@@ -8,12 +8,17 @@ storage root and return it read back from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from supplyflow.operators import cleanse, marts, rollups
 from supplyflow.plans.storage import path_in, read_table, write_table
 from supplyflow.sources.tables import RawTables, job_folder
 
+log = logging.getLogger(__name__)
+
 
 def _clean(t: RawTables) -> DataFrame:
     return cleanse.clean_pickups(t.pickups, t.producers)
@@ -22,18 +27,18 @@ def _clean(t: RawTables) -> DataFrame:
 def supplier_kpis(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Supplier risk mart, stored as Parquet and returned ordered by risk."""
     t = RawTables(spark, data_dir)
-    mart = marts.supplier_kpis(_clean(t), t.batches, t.producers)
+    mart = marts.order_supplier_mart(marts.supplier_kpis(_clean(t), t.batches, t.producers))
     target = path_in(store or job_folder(spark, "supplier_kpis", data_dir), "supplier_kpis")
-    write_table(mart, target)
+    write_table(mart, target, rebalance=False)
     return marts.order_supplier_mart(read_table(spark, target))
 
 
 def fleet_kpis(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Fleet efficiency mart, stored as Parquet and returned ordered by occupancy."""
     t = RawTables(spark, data_dir)
-    mart = marts.fleet_kpis(_clean(t), t.vehicles)
+    mart = marts.order_fleet_mart(marts.fleet_kpis(_clean(t), t.vehicles))
     target = path_in(store or job_folder(spark, "fleet_kpis", data_dir), "fleet_kpis")
-    write_table(mart, target)
+    write_table(mart, target, rebalance=False)
     return marts.order_fleet_mart(read_table(spark, target))
 
 
@@ -55,11 +60,17 @@ def daily_fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_pickups(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Silver pickups, stored; the stored table is returned.
 
-    The raw, kept and discarded counts are reported by :func:`pickup_counts`.
+    Raw, kept and discarded row counts are observed during the write and
+    logged, without another pass over the data.
     """
     t = RawTables(spark, data_dir)
     target = path_in(store or job_folder(spark, "clean_pickups", data_dir), "clean_pickups")
-    write_table(_clean(t), target)
+    raw_seen, kept_seen = Observation("raw_pickups"), Observation("clean_pickups")
+    pickups = t.pickups.observe(raw_seen, F.count(F.lit(1)).alias("n"))
+    clean = cleanse.clean_pickups(pickups, t.producers).observe(kept_seen, F.count(F.lit(1)).alias("n"))
+    write_table(clean, target)
+    raw, kept = raw_seen.get["n"], kept_seen.get["n"]
+    log.info("silver pickups: %d raw, %d kept, %d discarded", raw, kept, raw - kept)
     return read_table(spark, target)
 
 

@@ -28,7 +28,7 @@ from supplyflow.functions.numeric import exact_sum
 from supplyflow.functions.time import ntz_literal, to_day
 from supplyflow.operators import cleanse, marts, rollups
 from supplyflow.plans import contract as contract_jobs
-from supplyflow.plans.storage import path_in, read_table, write_days, write_table
+from supplyflow.plans.storage import path_in, read_table, rebalanced, write_days, write_table
 from supplyflow.sources.schemas import BATCHES, PICKUPS
 from supplyflow.sources.tables import RawTables, job_folder
 
@@ -68,10 +68,12 @@ def full_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -
     write_table(
         marts.order_supplier_mart(supplier).observe(supplier_seen, F.count(F.lit(1)).alias("n")),
         path_in(folder, "gold/supplier_kpis"),
+        rebalance=False,
     )
     write_table(
         marts.order_fleet_mart(fleet).observe(fleet_seen, F.count(F.lit(1)).alias("n")),
         path_in(folder, "gold/fleet_kpis"),
+        rebalance=False,
     )
 
     raw, kept = raw_seen.get["n"], kept_seen.get["n"]
@@ -100,8 +102,8 @@ def validated_refresh(spark: SparkSession, data_dir: str, store: str | None = No
     clean = cleanse.clean_pickups(valid["pickups"], valid["producers"])
     supplier = marts.supplier_kpis(clean, valid["batches"], valid["producers"])
     fleet = marts.fleet_kpis(clean, valid["vehicles"])
-    write_table(marts.order_supplier_mart(supplier), path_in(folder, "gold/supplier_kpis"))
-    write_table(marts.order_fleet_mart(fleet), path_in(folder, "gold/fleet_kpis"))
+    write_table(marts.order_supplier_mart(supplier), path_in(folder, "gold/supplier_kpis"), rebalance=False)
+    write_table(marts.order_fleet_mart(fleet), path_in(folder, "gold/fleet_kpis"), rebalance=False)
 
     parts = []
     for name in contract_jobs.RAW_TABLES:
@@ -251,12 +253,13 @@ class IncrementalStore:
 
     def refresh_supplier_mart(self, producers: DataFrame) -> DataFrame:
         """Rewrite the supplier mart from the rollup and verdicts; returns it as stored."""
-        write_table(marts.order_supplier_mart(self.supplier_kpis(producers)), self._path("gold/supplier_kpis"))
+        mart = marts.order_supplier_mart(self.supplier_kpis(producers))
+        write_table(mart, self._path("gold/supplier_kpis"), rebalance=False)
         return marts.order_supplier_mart(read_table(self.spark, self._path("gold/supplier_kpis")))
 
     def refresh_fleet_mart(self, vehicles: DataFrame) -> DataFrame:
         """Rewrite the fleet mart from the rollup; returns it as stored."""
-        write_table(marts.order_fleet_mart(self.fleet_kpis(vehicles)), self._path("gold/fleet_kpis"))
+        write_table(marts.order_fleet_mart(self.fleet_kpis(vehicles)), self._path("gold/fleet_kpis"), rebalance=False)
         return marts.order_fleet_mart(read_table(self.spark, self._path("gold/fleet_kpis")))
 
     def refresh_marts(self, producers: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -266,8 +269,10 @@ class IncrementalStore:
 
 
 def write_days_and_increment(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace exactly the partitions (day, increment, bucket, ...) present in ``df``."""
     (
-        df.write.mode("overwrite")
+        rebalanced(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .format("parquet")
@@ -290,7 +295,6 @@ def incremental_refresh(
     before_p, before_b = t.pickups.where(F.col("loaded_at") < edge), t.batches.where(F.col("loaded_at") < edge)
     after_p, after_b = t.pickups.where(F.col("loaded_at") >= edge), t.batches.where(F.col("loaded_at") >= edge)
     s.apply("state", before_p, before_b, t.producers)
-    s.refresh_marts(t.producers, t.vehicles)
     s.apply("increment", after_p, after_b, t.producers)
     return s.refresh_marts(t.producers, t.vehicles)
 

@@ -16,9 +16,23 @@ def path_in(folder: str, name: str) -> str:
     return posixpath.join(folder.rstrip("/"), name)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Store ``df`` as Parquet at ``path``, replacing what was there."""
-    writer = df.write.mode("overwrite").format("parquet")
+def rebalanced(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Shuffle rows so each output partition is written by few, evenly sized tasks.
+
+    The ``rebalance`` hint lets adaptive execution coalesce small partitions
+    and split a skewed one (say, a day holding far more rows than the others),
+    so a partitioned write yields neither a file per task per value nor one
+    straggling task.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
+    """Store ``df`` as Parquet at ``path``, replacing what was there.
+
+    Pass ``rebalance=False`` for a sorted result whose files should keep its order.
+    """
+    writer = (rebalanced(df, partition_by) if rebalance else df).write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -31,7 +45,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def write_days(df: DataFrame, path: str, day_column: str = "day") -> None:
     """Rewrite only the day partitions present in ``df``; other days stay as stored."""
     (
-        df.write.mode("overwrite")
+        rebalanced(df, [day_column])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_column)
         .format("parquet")

@@ -67,3 +67,16 @@ def test_warm_runs_match_brute_force(spark, scratch):
             run = []
     assert got == sorted(want)
     assert want, "the generated rows should contain at least one run"
+
+
+def test_distributed_rank_matches_a_sort(spark):
+    from pyspark.sql import functions as F
+
+    from supplyflow.operators.sequences import rank_rows
+
+    rng = random.Random(3)
+    rows = [(i, float(rng.randint(0, 50))) for i in range(500)]  # many ties on score
+    df = spark.createDataFrame(rows, "id long, score double")
+    got = sorted((r.id, r["rank"]) for r in rank_rows(df, [F.desc("score"), F.asc("id")], partitions=7).collect())
+    want = sorted((row[0], i + 1) for i, row in enumerate(sorted(rows, key=lambda r: (-r[1], r[0]))))
+    assert got == want
