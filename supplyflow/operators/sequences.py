@@ -1,12 +1,10 @@
 """Ordered per-truck sequences: moving-average imputation and warm-reading runs.
 
 A window over all of one truck's rows would put that truck in a single task,
-however many rows it has. Instead rows are numbered within (truck, day)
-buckets and each bucket is offset by the row count of the truck's earlier
-days, a running sum over one row per truck-day. The resulting per-truck
-sequence number turns "the previous five rows" into an equi-join and "runs of
-consecutive rows" into a grouped aggregate, both of which Spark spreads
-across tasks.
+however many rows it has. Instead each job windows over (truck, day)
+buckets, one shuffle of the pickups, and carries what crosses a day boundary
+(the last readings of a day, a warm run touching midnight) through small
+per-truck-day tables, whose size is bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyflow.functions.numeric import exact_sum, is_finite
+from supplyflow.functions.numeric import EXACT_TYPE, is_finite
 from supplyflow.functions.time import to_day
 
 ORDER = ("collected_at", "pickup_id", "loaded_at")
@@ -26,56 +24,60 @@ FALLBACK_TEMPERATURE_C = 4.0
 WARM_ABOVE_C = 6.0
 
 
-def number_rows(df: DataFrame, partition: Sequence[str], bucket: str, order: Sequence[str], name: str) -> DataFrame:
-    """Adds ``name``: 1-based position of each row within ``partition`` in ``order``.
-
-    ``bucket`` must be ordered consistently with ``order`` (here the day of the
-    first order key). Rows fully equal on the order keys get distinct,
-    interchangeable positions.
-    """
-    keys = [*partition, bucket]
-    positioned = df.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*partition).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (
-        positioned.join(offsets, keys, "inner")
-        .withColumn(name, F.col("_offset") + F.col("_pos"))
-        .drop("_offset", "_pos")
-    )
-
-
 def impute_moving_average(pickups: DataFrame, window: int = 5) -> DataFrame:
     """Fill a missing temperature with the mean of the valid readings among the
-    truck's ``window`` previous rows, or 4.0 if there are none."""
+    truck's ``window`` previous rows, or 4.0 if there are none.
+
+    One shuffle of the pickups, by (truck, day): the previous rows inside a day
+    come from a window over that bucket, and the first rows of a day take the
+    rest from a carry-in, the last ``window`` readings of the truck's earlier
+    days. The carry-in is built from one small row per truck-day (each day
+    contributes its last ``window`` readings), so no task ever holds more than
+    one truck-day of pickups.
+    """
+    t = F.col("temperature_c")
+    reading = F.when(t.isNotNull() & is_finite(t), t)
     rows = pickups.select(
         "pickup_id", "vehicle_id", "collected_at", "loaded_at", "temperature_c",
         to_day("collected_at").alias("day"),
     )
-    seq = number_rows(rows, ["vehicle_id"], "day", ORDER, "seq")
-    t = F.col("temperature_c")
-    readings = seq.where(t.isNotNull() & is_finite(t)).select(
-        "vehicle_id", F.col("seq").alias("source_seq"), t.alias("reading")
-    )
-    gaps = seq.where(t.isNull()).select(
-        "vehicle_id", "seq", F.explode(F.sequence(F.lit(1), F.lit(window))).alias("back")
+    bucket = Window.partitionBy("vehicle_id", "day").orderBy(*ORDER)
+    whole_bucket = Window.partitionBy("vehicle_id", "day")
+    rows = (
+        rows.withColumn("_pos", F.row_number().over(bucket))
+        .withColumn("_n", F.count(F.lit(1)).over(whole_bucket))
+        .withColumn("_reading", reading)
+        # Earlier rows of the same day, oldest first; a struct keeps rows without a reading.
+        .withColumn(
+            "_before", F.collect_list(F.struct("_reading")).over(bucket.rowsBetween(-window, -1))
+        )
     )
-    looked_up = gaps.withColumn("source_seq", F.col("seq") - F.col("back")).join(
-        readings, ["vehicle_id", "source_seq"], "inner"
+    tails = (
+        rows.where(F.col("_pos") > F.col("_n") - window)
+        .groupBy("vehicle_id", "day")
+        .agg(F.sort_array(F.collect_list(F.struct("_pos", "_reading"))).alias("_tail"))
+        .select("vehicle_id", "day", F.transform("_tail", lambda x: F.struct(x["_reading"].alias("_reading"))).alias("_tail"))
     )
-    means = looked_up.groupBy("vehicle_id", "seq").agg(
-        (exact_sum("reading") / F.count(F.lit(1))).alias("moving_mean")
+    earlier_days = Window.partitionBy("vehicle_id").orderBy("day").rowsBetween(-window, -1)
+    carried = F.flatten(F.collect_list("_tail").over(earlier_days))
+    carry = tails.select(
+        "vehicle_id",
+        "day",
+        F.slice(carried, F.greatest(F.size(carried) - window + 1, F.lit(1)), window).alias("_carry"),
     )
-    out = seq.join(means, ["vehicle_id", "seq"], "left")
+    joined = rows.join(carry, ["vehicle_id", "day"], "left")
+    history = F.concat(F.coalesce("_carry", F.array()), "_before")
+    last = F.slice(history, F.greatest(F.size(history) - window + 1, F.lit(1)), window)
+    values = F.filter(F.transform(last, lambda x: x["_reading"]), lambda v: v.isNotNull())
+    total = F.aggregate(values, F.lit(0).cast(EXACT_TYPE), lambda acc, v: acc + v.cast(EXACT_TYPE))
+    mean = F.when(F.size(values) > 0, total.cast("double") / F.size(values))
     missing = t.isNull()
-    return out.select(
+    return joined.select(
         "pickup_id",
         "vehicle_id",
         "collected_at",
         "loaded_at",
-        F.when(missing, F.coalesce(F.col("moving_mean"), F.lit(FALLBACK_TEMPERATURE_C))).otherwise(t).alias(
-            "temperature_c"
-        ),
+        F.when(missing, F.coalesce(mean, F.lit(FALLBACK_TEMPERATURE_C))).otherwise(t).alias("temperature_c"),
         missing.alias("imputed"),
     )
 
@@ -83,26 +85,64 @@ def impute_moving_average(pickups: DataFrame, window: int = 5) -> DataFrame:
 def refrigeration_failure_runs(pickups: DataFrame, min_readings: int = 3) -> DataFrame:
     """Runs of at least ``min_readings`` consecutive warm readings (above 6.0 C) per truck.
 
-    Rows without a valid reading are skipped and do not break a run. Within a
-    run the row number among all readings and the row number among warm
-    readings rise together, so their difference identifies the run.
+    Rows without a valid reading are skipped and do not break a run. Runs are
+    found inside each (truck, day) bucket with one shuffle: within a bucket,
+    the number of cooler readings seen so far is constant along a run of warm
+    ones. A run that touches the start or end of its day may continue into
+    the truck's neighbouring day, so only those boundary pieces, at most two
+    per truck-day, are ordered per truck and chained together.
     """
     t = F.col("temperature_c")
     rows = pickups.where(t.isNotNull() & is_finite(t)).select(
         "vehicle_id", "pickup_id", "collected_at", "loaded_at", "temperature_c",
         to_day("collected_at").alias("day"),
     )
-    seq = number_rows(rows, ["vehicle_id"], "day", ORDER, "seq")
-    warm = seq.where(F.col("temperature_c") > F.lit(WARM_ABOVE_C))
-    warm = number_rows(warm, ["vehicle_id"], "day", ORDER, "warm_seq")
-    runs = warm.groupBy("vehicle_id", (F.col("seq") - F.col("warm_seq")).alias("run")).agg(
-        F.min("collected_at").alias("run_start"),
-        F.max("collected_at").alias("run_end"),
-        F.count(F.lit(1)).alias("readings"),
-        F.max("temperature_c").alias("max_temp_c"),
+    bucket = Window.partitionBy("vehicle_id", "day").orderBy(*ORDER)
+    warm = F.col("temperature_c") > F.lit(WARM_ABOVE_C)
+    numbered = (
+        rows.withColumn("_pos", F.row_number().over(bucket))
+        .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("vehicle_id", "day")))
+        .withColumn("_cooler_before", F.sum(F.when(warm, 0).otherwise(1)).over(bucket))
+    )
+    pieces = (
+        numbered.where(warm)
+        .groupBy("vehicle_id", "day", "_cooler_before")
+        .agg(
+            F.min("_pos").alias("first_pos"),
+            F.max("_pos").alias("last_pos"),
+            F.first("_n").alias("day_readings"),
+            F.min("collected_at").alias("run_start"),
+            F.max("collected_at").alias("run_end"),
+            F.count(F.lit(1)).alias("readings"),
+            F.max("temperature_c").alias("max_temp_c"),
+        )
+        .withColumn("at_start", F.col("first_pos") == 1)
+        .withColumn("at_end", F.col("last_pos") == F.col("day_readings"))
+    )
+    inner = pieces.where(~F.col("at_start") & ~F.col("at_end"))
+
+    days = rows.select("vehicle_id", "day").distinct()
+    days = days.withColumn("prev_day", F.lag("day").over(Window.partitionBy("vehicle_id").orderBy("day")))
+    edges = pieces.where(F.col("at_start") | F.col("at_end")).join(days, ["vehicle_id", "day"])
+    order = Window.partitionBy("vehicle_id").orderBy("day", "first_pos")
+    continues = (
+        F.col("at_start")
+        & F.lag("at_end").over(order)
+        & (F.lag("day").over(order) == F.col("prev_day"))
+    )
+    chained = edges.withColumn("_new", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1)).withColumn(
+        "_chain", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    stitched = chained.groupBy("vehicle_id", "_chain").agg(
+        F.min("run_start").alias("run_start"),
+        F.max("run_end").alias("run_end"),
+        F.sum("readings").alias("readings"),
+        F.max("max_temp_c").alias("max_temp_c"),
     )
+    columns = ["vehicle_id", "run_start", "run_end", "readings", "max_temp_c"]
+    runs = inner.select(*columns).unionByName(stitched.select(*columns))
     return runs.where(F.col("readings") >= min_readings).select(
-        "vehicle_id", "run_start", "run_end", "readings", "max_temp_c"
+        "vehicle_id", "run_start", "run_end", F.col("readings").cast("long").alias("readings"), "max_temp_c"
     )
 
 

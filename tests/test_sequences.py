@@ -80,3 +80,33 @@ def test_distributed_rank_matches_a_sort(spark):
     got = sorted((r.id, r["rank"]) for r in rank_rows(df, [F.desc("score"), F.asc("id")], partitions=7).collect())
     want = sorted((row[0], i + 1) for i, row in enumerate(sorted(rows, key=lambda r: (-r[1], r[0]))))
     assert got == want
+
+
+def test_warm_run_across_days(spark, scratch):
+    base = "2026-03-0{}"
+
+    def row(i, when, temp, truck=1):
+        return (f"p{i:03d}", 1, truck, ts(when), 100.0, temp, 1.0, ts(when))
+
+    rows = [
+        row(1, base.format(2) + " 22:00:00", 3.0),
+        row(2, base.format(2) + " 23:00:00", 7.0),  # starts a run at the end of day 2
+        row(3, base.format(3) + " 05:00:00", 7.5),  # day 3 is warm all day
+        row(4, base.format(3) + " 09:00:00", None),  # no reading: skipped, does not break the run
+        row(5, base.format(3) + " 12:00:00", 8.0),
+        row(6, base.format(5) + " 04:00:00", 6.5),  # next day with readings continues the run
+        row(7, base.format(5) + " 06:00:00", 5.0),  # ends it
+        row(8, base.format(5) + " 07:00:00", 6.1),
+        row(9, base.format(5) + " 08:00:00", 6.2),
+        row(10, base.format(5) + " 09:00:00", math.nan),  # skipped
+        row(11, base.format(5) + " 10:00:00", 6.3),  # three warm readings inside one day
+        row(12, base.format(5) + " 11:00:00", 2.0),
+        row(13, base.format(2) + " 23:30:00", 9.0, truck=2),  # other truck: two readings only
+        row(14, base.format(3) + " 00:30:00", 9.0, truck=2),
+    ]
+    folder = write_tables(spark, scratch, pickups=rows)
+    got = sorted(tuple(r) for r in history.refrigeration_failure_runs(spark, folder).collect())
+    assert got == [
+        (1, ts("2026-03-02 23:00:00"), ts("2026-03-05 04:00:00"), 4, 8.0),
+        (1, ts("2026-03-05 07:00:00"), ts("2026-03-05 10:00:00"), 3, 6.3),
+    ]
