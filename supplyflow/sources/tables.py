@@ -76,6 +76,11 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the stored layout (tables, sinks, checkpoints). Changing what a job
+# stores changes this, so a job never resumes from state it can no longer read.
+STORE_LAYOUT = "layout-2"
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over one input, under the shared storage root.
 
@@ -83,4 +88,4 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     another input gets its own folder, so streams never mix checkpoints.
     """
     tag = hashlib.sha1("\0".join(inputs).encode()).hexdigest()[:12]
-    return posixpath.join(storage_root(spark), "supplyflow", job, tag)
+    return posixpath.join(storage_root(spark), "supplyflow", STORE_LAYOUT, job, tag)
