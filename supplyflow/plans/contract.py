@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from supplyflow.operators import contract
@@ -85,21 +85,21 @@ def validate_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: s
     Each table is annotated with the sorted names of the rules each row breaks
     and written once to ``<folder>/<table>``, partitioned by ``quarantined``:
     ``quarantined=false`` is the valid table, ``quarantined=true`` the quarantine
-    with its rule names. Per-rule counts are then read from the stored tables,
-    so the rules run once per row.
+    with its rule names. Per-rule counts are observed during that write, so
+    every rule is evaluated once per row and nothing is read twice.
     """
-    reports = []
+    counts = []
     for table in RAW_TABLES:
         rules = contract.table_rules(tables, table)
+        names = [name for name, _ in rules.rules]
         annotated = contract.annotate(rules, tables[table].columns)
-        target = path_in(folder, table)
-        write_table(annotated.withColumn("quarantined", F.size("rules") > 0), target, ["quarantined"])
-        stored = read_table(spark, target)
-        reports.append(contract.rule_counts(stored, table, [name for name, _ in rules.rules]))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+        seen = Observation(f"contract_{table}")
+        observed = annotated.observe(seen, *contract.rule_count_columns(names))
+        write_table(observed.withColumn("quarantined", F.size("rules") > 0), path_in(folder, table), ["quarantined"])
+        values = seen.get
+        counts += [(table, name, values["checked"], values[f"r{i}"]) for i, name in enumerate(names)]
+    schema = "table_name string, rule string, checked bigint, violations bigint"
+    return spark.createDataFrame(counts, schema)
 
 
 def valid_rows(spark: SparkSession, folder: str, table: str) -> DataFrame:
