@@ -66,7 +66,12 @@ def find_orphans(pickups: DataFrame, producers: DataFrame) -> DataFrame:
 
 
 def apply_defaults(producers: DataFrame) -> DataFrame:
-    """Fill the declared default state for producers that have none."""
+    """Fill the declared default state for producers that have none.
+
+    A register exported without the column gets it, filled with the default.
+    """
+    if "state" not in producers.columns:
+        return producers.withColumn("state", F.lit(DEFAULT_STATE))
     return producers.withColumn("state", F.coalesce(F.col("state"), F.lit(DEFAULT_STATE)))
 
 

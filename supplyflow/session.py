@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app: str = "supplyflow", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None,
+    app: str = "supplyflow",
+    shuffle_partitions: int | None = None,
+    driver_memory: str | None = None,
+) -> SparkSession:
     """Session with adaptive execution, zone-free timestamps and Arrow transfer.
 
     Adaptive query execution re-plans joins from measured sizes (broadcasting a
@@ -26,4 +31,8 @@ def build_session(master: str | None = None, app: str = "supplyflow", shuffle_pa
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local runs); on a
+        # cluster the launcher sets it.
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()

@@ -52,13 +52,14 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def _restore_empty(df: DataFrame, schema: StructType) -> DataFrame:
-    cols = [
-        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, StringType)
-        else F.col(f.name)
-        for f in schema.fields
-    ]
-    return df.select(*cols, *[c for c in df.columns if c not in schema.fieldNames()])
+    """Turn the quoted-empty marker back into "" in the string columns of ``schema``."""
+    strings = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+    return df.select(
+        *[
+            F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c) if c in strings else F.col(c)
+            for c in df.columns
+        ]
+    )
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -67,6 +68,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return _restore_empty(df, schema)
 
 
+def scan_csv(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """Read a headed CSV folder inferring column types from the data.
+
+    Convenient for exploring an export; jobs use :func:`read_csv` or
+    :func:`parse_csv` with the declared schema instead, because inference costs
+    an extra pass over the files and can guess a narrower type than declared.
+    With ``table``, the cooperative's original headers are renamed to ours.
+    """
+    df = spark.read.options(**READ_OPTIONS).option("inferSchema", True).csv(path)
+    if table is not None:
+        df = df.withColumnsRenamed({raw: ours for raw, ours in RAW_HEADERS[table].items() if raw in df.columns})
+    string_fields = StructType([f for f in df.schema.fields if isinstance(f.dataType, StringType)])
+    return _restore_empty(df, string_fields)
+
+
 def parse_csv(
     spark: SparkSession, path: str, schema: StructType, table: str | None = None
 ) -> DataFrame:

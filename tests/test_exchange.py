@@ -64,3 +64,27 @@ def test_typed_ingest_job_counts(spark, scratch):
     )
     got = {r.table_name: (r.typed_rows, r.quarantined_rows) for r in exchange.typed_ingest(spark, folder, store=scratch).collect()}
     assert got == {"producers": (1, 0), "vehicles": (1, 0), "pickups": (1, 0), "batches": (0, 0)}
+
+
+def test_scan_with_inferred_types_and_original_headers(spark, scratch):
+    # Made-up export in the cooperative's original header layout.
+    folder = os.path.join(scratch, "producers")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
+        f.write("id_cooperado,nome_fazenda,municipio,estado,capacidade_litros_dia\n")
+        f.write("1,Fazenda Boa Vista,Luz,MG,1200.5\n2,\"Sítio d'Água\",Arcos,,800.0\n")
+    from supplyflow.sources.csv import scan_csv
+
+    df = scan_csv(spark, folder, "producers")
+    assert df.columns == ["producer_id", "farm_name", "municipality", "state", "daily_capacity_l"]
+    assert dict(df.dtypes)["producer_id"] == "int" and dict(df.dtypes)["daily_capacity_l"] == "double"
+    assert sorted(tuple(r) for r in df.collect()) == [
+        (1, "Fazenda Boa Vista", "Luz", "MG", 1200.5), (2, "Sítio d'Água", "Arcos", None, 800.0),
+    ]
+
+
+def test_default_state_fills_missing_column(spark):
+    from supplyflow.operators.cleanse import apply_defaults
+
+    df = spark.createDataFrame([(1, "Farm")], "producer_id long, farm_name string")
+    assert [tuple(r) for r in apply_defaults(df).collect()] == [(1, "Farm", "MG")]
