@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyflow.operators import cleanse, monitoring
+from supplyflow.operators import cleanse, monitoring, trends
 from supplyflow.sources.tables import RawTables
 
 
@@ -57,3 +57,17 @@ def late_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     return monitoring.anomaly_profile(t.pickups, t.batches)
+
+
+def producer_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return trends.producer_volume_trend(_clean(t))
+
+
+def late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.late_batches(RawTables(spark, data_dir).batches)
+
+
+def municipality_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return trends.municipality_supply(_clean(t), t.batches, t.producers, t.municipalities)

@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from compare import assert_matches_sql
 
-from supplyflow.operators import contract_sql, history_sql, marts_sql, monitoring_sql
+from supplyflow.operators import contract_sql, history_sql, marts_sql, monitoring_sql, trends_sql
 from supplyflow.plans import contract, exchange, history, marts, monitoring, refresh, refresh_sql
 from supplyflow.streaming import queries as streams
 from supplyflow.streaming import streams_sql
@@ -55,6 +55,8 @@ CASES = {
     "volume_anomalies": (monitoring.volume_anomalies, monitoring_sql.VOLUME_ANOMALIES_SQL),
     "late_pickups": (monitoring.late_pickups, monitoring_sql.LATE_PICKUPS_SQL),
     "anomaly_profile": (monitoring.anomaly_profile, monitoring_sql.ANOMALY_PROFILE_SQL),
+    "producer_volume_trend": (monitoring.producer_volume_trend, trends_sql.PRODUCER_VOLUME_TREND_SQL),
+    "late_batches": (monitoring.late_batches, trends_sql.LATE_BATCHES_SQL),
     "audit_cost_changes": (history.audit_cost_changes, history_sql.AUDIT_COST_CHANGES_SQL),
     "vehicle_history": (history.vehicle_history, history_sql.VEHICLE_HISTORY_SQL),
     "freight_cost_point_in_time": (history.freight_cost_point_in_time, history_sql.FREIGHT_COST_POINT_IN_TIME_SQL),
