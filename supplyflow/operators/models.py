@@ -13,8 +13,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyflow.functions.numeric import is_finite
@@ -157,10 +156,24 @@ def rejection_risk_model(
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
     fitted = Pipeline(stages=[assembler, scaler, model]).fit(rows.where(F.col("received_on") < F.lit(train_before)))
-    scored = fitted.transform(rows.where(F.col("received_on") >= F.lit(train_before)))
+    scored = rows.where(F.col("received_on") >= F.lit(train_before))
     return scored.select(
         "vehicle_id",
         "received_on",
         F.col("rejected").cast("boolean").alias("rejected"),
-        vector_to_array("probability")[1].alias("rejection_probability"),
+        _probability(fitted.stages[1], fitted.stages[2]).alias("rejection_probability"),
     )
+
+
+def _probability(scaler, model) -> Column:
+    """The fitted model's probability of rejection as a column expression.
+
+    Standardising and the logistic link are written out from the fitted means,
+    deviations and coefficients (one number per feature), so scoring runs in
+    generated code without shipping the model to the executors.
+    """
+    z = F.lit(float(model.intercept))
+    for name, mean, std, weight in zip(FEATURES, scaler.mean, scaler.std, model.coefficients):
+        if std > 0:
+            z = z + F.lit(float(weight)) * (F.col(name) - F.lit(float(mean))) / F.lit(float(std))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
