@@ -58,10 +58,14 @@ def acid_risk_producers(clean: DataFrame, batches: DataFrame, before: dt.date) -
     loads = producer_loads(clean).where(F.col("day") < F.lit(before))
     acid = acid_truck_days(batches).withColumn("acid", F.lit(1))
     labelled = loads.join(acid, ["vehicle_id", "day"], "left").withColumn("acid", F.coalesce("acid", F.lit(0)))
-    per_producer = labelled.groupBy("producer_id").agg(
-        F.count(F.lit(1)).alias("loads"), F.sum("acid").alias("acid_loads")
+    # One row per producer, materialised once in the shared checkpoint folder:
+    # the overall rate and the distributed ranking both read it again.
+    per_producer = (
+        labelled.groupBy("producer_id")
+        .agg(F.count(F.lit(1)).alias("loads"), F.sum("acid").alias("acid_loads"))
+        .checkpoint(eager=True)
     )
-    overall = labelled.select(F.avg("acid")).scalar()
+    overall = per_producer.select(F.sum("acid_loads") / F.sum("loads")).scalar()
     score = (F.col("acid_loads") + F.lit(ACID_PRIOR_LOADS) * overall) / (F.col("loads") + F.lit(ACID_PRIOR_LOADS))
     scored = per_producer.select("producer_id", score.alias("acid_risk"))
     return rank_rows(scored, [F.desc("acid_risk"), F.asc("producer_id")], "rank").select(
