@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyflow.functions.numeric import round_half_away
 from supplyflow.operators import cleanse, contract, monitoring, rollups
 from supplyflow.plans.refresh import (
     IncrementalStore,
@@ -254,6 +255,82 @@ def stream_supplier_kpis(
     return read_table(spark, path_in(store, "gold/supplier_kpis"))
 
 
+# ---------------------------------------------------------------------------
+# Stateful aggregation
+# ---------------------------------------------------------------------------
+
+COLD_CHAIN_STATE_SCHEMA = (
+    "vehicle_id bigint, readings bigint, missing bigint, excursions bigint, "
+    "temp_sum decimal(38,4), max_temp_c double"
+)
+# Hash buckets of a stored per-key table; a micro-batch rewrites only touched buckets.
+KEY_BUCKETS = 16
+
+
+def replace_by_key(spark: SparkSession, path: str, rows: DataFrame, key: str, schema: str) -> None:
+    """Store ``rows`` in a table bucketed by a hash of ``key``, replacing stored
+    rows with the same key. Only buckets receiving rows are rewritten, after a
+    reliable checkpoint so the overwrite never reads the files it replaces.
+    Replaying the same rows leaves the same table."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int").alias("bucket")
+    incoming = rows.select("*", bucket)
+    stored = spark.read.schema(f"{schema}, bucket int").parquet(path)
+    kept = stored.join(incoming.select("bucket").distinct(), "bucket", "left_semi").join(
+        incoming.select(key), key, "left_anti"
+    )
+    merged = kept.unionByName(incoming).checkpoint(eager=True)
+    write_days_and_increment(merged, path, ["bucket"])
+
+
+def stream_cold_chain_summary(
+    spark: SparkSession, pickups_source: str, store: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Cold-chain health per truck, kept current as pickups land.
+
+    A streaming aggregation keyed by truck keeps its running counts, exact
+    temperature sum and peak in Spark's state store (one entry per truck, no
+    watermark, so late rows still count). Each micro-batch emits the trucks it
+    changed, which replace their rows in the stored summary.
+    """
+    t = F.col("temperature_c")
+    reading = t.isNotNull() & ~F.isnan(t)
+    state = landed(spark, pickups_source, PICKUPS, files_per_trigger).groupBy("vehicle_id").agg(
+        F.count_if(reading).alias("readings"),
+        F.count_if(t.isNull()).alias("missing"),
+        F.count_if(contract.temperature_excursion()).alias("excursions"),
+        F.sum(F.when(reading, t).cast("decimal(38,4)")).alias("temp_sum"),
+        F.max(F.when(reading, t)).alias("max_temp_c"),
+    )
+    table = path_in(store, "summary")
+    spark.createDataFrame([], f"{COLD_CHAIN_STATE_SCHEMA}, bucket int").write.mode("append").partitionBy(
+        "bucket"
+    ).parquet(table)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        replace_by_key(spark, table, batch, "vehicle_id", COLD_CHAIN_STATE_SCHEMA)
+
+    query = (
+        state.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", path_in(store, "_checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    summary = spark.read.schema(f"{COLD_CHAIN_STATE_SCHEMA}, bucket int").parquet(table)
+    mean = F.when(F.col("readings") > 0, F.col("temp_sum").cast("double") / F.col("readings"))
+    return summary.select(
+        "vehicle_id",
+        "readings",
+        "missing",
+        "excursions",
+        round_half_away(mean, 2).alias("mean_temp_c"),
+        "max_temp_c",
+    )
+
+
 TRACE_SCHEMA = (
     "batch_id string, vehicle_id bigint, received_on date, rejection_reason string, "
     "producer_id bigint, volume_l double, share_pct double"

@@ -67,3 +67,10 @@ def stream_rejection_alerts(spark: SparkSession, data_dir: str, store: str | Non
     pickups, batches = _sources(data_dir)
     store = store or job_folder(spark, "stream_rejection_alerts", data_dir)
     return jobs.stream_rejection_alerts(spark, pickups, batches, lambda: t.producers, store)
+
+
+def stream_cold_chain_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    pickups, _ = _sources(data_dir)
+    return jobs.stream_cold_chain_summary(
+        spark, pickups, store or job_folder(spark, "stream_cold_chain_summary", data_dir)
+    )

@@ -2,7 +2,7 @@
 
 from supplyflow.operators.contract_sql import TEMPERATURE_EXCURSIONS_SQL
 from supplyflow.operators.marts_sql import CLEAN_PICKUPS_SQL, DAILY_ROLLUP_SQL, FLEET_KPIS_SQL, SUPPLIER_KPIS_SQL
-from supplyflow.operators.monitoring_sql import DEDUPE_PICKUPS_SQL, TRACE_REJECTIONS_SQL
+from supplyflow.operators.monitoring_sql import COLD_CHAIN_SUMMARY_SQL, DEDUPE_PICKUPS_SQL, TRACE_REJECTIONS_SQL
 
 STREAM_PICKUPS_SQL = DAILY_ROLLUP_SQL
 STREAM_CLEAN_PICKUPS_SQL = CLEAN_PICKUPS_SQL
@@ -11,6 +11,7 @@ STREAM_TEMPERATURE_ALERTS_SQL = TEMPERATURE_EXCURSIONS_SQL
 STREAM_FLEET_KPIS_SQL = FLEET_KPIS_SQL
 STREAM_SUPPLIER_KPIS_SQL = SUPPLIER_KPIS_SQL
 STREAM_REJECTION_ALERTS_SQL = TRACE_REJECTIONS_SQL
+STREAM_COLD_CHAIN_SUMMARY_SQL = COLD_CHAIN_SUMMARY_SQL
 
 STREAM_CONTRACT_QUARANTINE_SQL = """
 WITH r AS (

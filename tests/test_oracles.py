@@ -75,6 +75,7 @@ CASES = {
     "stream_fleet_kpis": (streams.stream_fleet_kpis, streams_sql.STREAM_FLEET_KPIS_SQL),
     "stream_supplier_kpis": (streams.stream_supplier_kpis, streams_sql.STREAM_SUPPLIER_KPIS_SQL),
     "stream_rejection_alerts": (streams.stream_rejection_alerts, streams_sql.STREAM_REJECTION_ALERTS_SQL),
+    "stream_cold_chain_summary": (streams.stream_cold_chain_summary, streams_sql.STREAM_COLD_CHAIN_SUMMARY_SQL),
 }
 
 

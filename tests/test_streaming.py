@@ -64,16 +64,18 @@ def test_row_streams_emit_each_row_once(spark, sf_small, scratch):
             spark, landing, lambda: t.producers, lambda: t.vehicles, os.path.join(scratch, "q"), 1
         )
         fleet = jobs.stream_fleet_kpis(spark, landing, lambda: t.producers, lambda: t.vehicles, os.path.join(scratch, "f"), 1)
-        return clean, alerts, latest, quarantine, fleet
+        cold = jobs.stream_cold_chain_summary(spark, landing, os.path.join(scratch, "k"), 1)
+        return clean, alerts, latest, quarantine, fleet, cold
 
     run_all()
     land(spark, sf_small, landing, "pickups", "2026-03-20", "2100-01-01", 3)
-    clean, alerts, latest, quarantine, fleet = run_all()
+    clean, alerts, latest, quarantine, fleet, cold = run_all()
     check(clean, sf_small, marts_sql.CLEAN_PICKUPS_SQL)
     check(alerts, sf_small, contract_sql.TEMPERATURE_EXCURSIONS_SQL)
     check(latest, sf_small, monitoring_sql.DEDUPE_PICKUPS_SQL)
     check(quarantine, sf_small, STREAM_CONTRACT_QUARANTINE_SQL)
     check(fleet, sf_small, marts_sql.FLEET_KPIS_SQL)
+    check(cold, sf_small, monitoring_sql.COLD_CHAIN_SUMMARY_SQL)
     discarded = spark.read.parquet(os.path.join(scratch, "c", "discarded")).count()
     orphans = duck(sf_small).execute(marts_sql.FIND_ORPHANS_SQL).fetchall()
     assert discarded == len(orphans)
