@@ -18,18 +18,6 @@ DEFAULT_STATE = "MG"
 # Transport temperature assumed when the truck's sensor reported nothing.
 IMPUTED_TEMPERATURE_C = 4.0
 
-CLEAN_PICKUP_COLUMNS = [
-    "pickup_id",
-    "producer_id",
-    "vehicle_id",
-    "collected_at",
-    "volume_l",
-    "temperature_c",
-    "sensor_failed",
-    "distance_km",
-]
-
-
 def known_producers(pickups: DataFrame, producers: DataFrame) -> DataFrame:
     """Pickups whose producer is in the register; a null id never matches.
 

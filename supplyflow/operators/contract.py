@@ -421,11 +421,3 @@ def rule_count_columns(rule_names: Sequence[str]) -> list[Column]:
     return [F.count(F.lit(1)).alias("checked")] + [
         F.count_if(F.array_contains("rules", F.lit(name))).alias(f"r{i}") for i, name in enumerate(rule_names)
     ]
-
-
-def rule_counts(annotated: DataFrame, table: str, rule_names: Sequence[str]) -> DataFrame:
-    """(table_name, rule, checked, violations) for every rule, zero violations included."""
-    wide = annotated.agg(*rule_count_columns(rule_names))
-    pairs = ", ".join(f"'{name}', r{i}" for i, name in enumerate(rule_names))
-    long = wide.selectExpr("checked", f"stack({len(rule_names)}, {pairs}) as (rule, violations)")
-    return long.select(F.lit(table).alias("table_name"), "rule", "checked", F.col("violations").cast("long"))
