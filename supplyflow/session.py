@@ -16,6 +16,10 @@ def build_session(
     Adaptive query execution re-plans joins from measured sizes (broadcasting a
     dimension only while it is below the threshold), coalesces small shuffle
     partitions and splits skewed ones, such as the partition of a hot producer.
+    Splitting is allowed even where it costs an extra shuffle: a cleansing
+    semi join feeds the daily rollup on the same keys, and without the extra
+    shuffle a producer holding a large share of all pickups would stay in one
+    task.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -24,6 +28,7 @@ def build_session(
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
