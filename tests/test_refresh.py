@@ -68,3 +68,23 @@ def _canon(v):
     from compare import canon
 
     return canon(v)
+
+
+def test_validated_refresh_builds_marts_from_valid_rows(spark, sf_small, scratch):
+    import duckdb
+
+    from compare import diff_rows, rows_of_spark
+    from supplyflow.operators.marts_sql import FLEET_KPIS_SQL, SUPPLIER_KPIS_SQL
+
+    metrics = {r.metric: r.rows for r in refresh.validated_refresh(spark, sf_small, store=scratch).collect()}
+    con = duckdb.connect()
+    for table in ("producers", "vehicles", "pickups", "batches"):
+        raw = con.execute(f"SELECT count(*) FROM '{os.path.join(sf_small, table + '.parquet')}'").fetchone()[0]
+        assert metrics.get(f"{table}:valid", 0) + metrics.get(f"{table}:quarantined", 0) == raw
+        valid = os.path.join(scratch, "validated", table, "quarantined=false", "*.parquet")
+        con.execute(f"CREATE VIEW {table} AS SELECT * EXCLUDE (rules) FROM read_parquet('{valid}')")
+    for name, sql in (("supplier_kpis", SUPPLIER_KPIS_SQL), ("fleet_kpis", FLEET_KPIS_SQL)):
+        stored = spark.read.parquet(os.path.join(scratch, "gold", name))
+        want = [tuple(_canon(v) for v in r) for r in con.execute(sql).fetchall()]
+        assert not diff_rows(rows_of_spark(stored), want)
+        assert metrics[name] == len(want)

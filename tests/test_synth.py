@@ -80,9 +80,32 @@ def test_orphans(spark, sf_small):
 
 
 def test_synthetic_dataset(spark, sf_small, scratch):
+    import os
+
+    from supplyflow.sources.csv import read_csv
+    from supplyflow.sources.schemas import SCHEMAS
+
     counts = {r.table_name: r.rows for r in synthesis.synth_dataset(spark, sf_small, store=scratch).collect()}
     n = RawTables(spark, sf_small).pickups.count()
     assert counts["pickups"] == n
     assert counts["producers"] == n // 15 and counts["vehicles"] == max(1, n // 600)
-    assert 0 < counts["batches"] <= counts["vehicles"] * 30
-    assert math.isfinite(counts["batches"])
+
+    def saved(name):
+        schema = SCHEMAS[name]
+        if name == "batches":
+            schema = synthesis._batch_schema()
+        return read_csv(spark, os.path.join(scratch, "csv", name), schema)
+
+    producers, vehicles, pickups, batches = (saved(t) for t in ("producers", "vehicles", "pickups", "batches"))
+    assert pickups.join(vehicles, "vehicle_id", "left_anti").count() == 0
+    assert pickups.join(producers, "producer_id", "left_anti").count() == 2
+    fits = pickups.join(vehicles, "vehicle_id").where(
+        (F.col("volume_l") < 100) | (F.col("volume_l") > F.col("capacity_l") * 0.95 + 0.005)
+    )
+    assert fits.count() == 0
+    assert within(pickups.where(F.col("temperature_c").isNull()).count(), n, 0.05)
+    days = pickups.select("vehicle_id", F.to_date("collected_at").alias("received_on")).distinct()
+    assert batches.count() == days.count() == counts["batches"]
+    assert batches.join(days, ["vehicle_id", "received_on"], "left_anti").count() == 0
+    assert producers.where(~F.col("municipality").isin(synth.MUNICIPALITIES)).count() == 0
+    assert vehicles.where(~F.col("plate").rlike(r"\A[A-Z]{3}[0-9][A-Z][0-9]{2}\z")).count() == 0
