@@ -86,24 +86,26 @@ def normalize_municipality(producers: DataFrame, municipalities: DataFrame) -> D
     """Conform each producer's town to the known list.
 
     Names are compared on a folded key (compatibility decomposition without
-    combining marks, case folded, white space trimmed and collapsed). The town
-    list is a fixed reference table of a few dozen rows, so it is broadcast.
-    An exact spelling wins if two listed towns fold alike.
+    combining marks, case folded, white space trimmed and collapsed). Folding
+    needs Python's Unicode tables, so it runs as a pandas UDF, but only on the
+    distinct raw spellings, which repeat across many producers; the result is
+    joined back by the raw spelling. The town list is a fixed reference table
+    of a few dozen rows, so it is broadcast. An exact spelling wins if two
+    listed towns fold alike.
     """
     towns = municipalities.select(
         fold_text("municipality").alias("town_key"),
         F.struct(
-            (F.lit(0)).alias("rank"),
+            F.lit(0).alias("rank"),
             F.col("municipality").alias("canonical_municipality"),
             "state",
             "microregion",
         ).alias("town"),
     )
     towns = towns.groupBy("town_key").agg(F.collect_list("town").alias("towns"))
-    keyed = producers.select(
-        "producer_id", "municipality", fold_text("municipality").alias("town_key")
-    )
-    joined = keyed.join(F.broadcast(towns), "town_key", "left")
+    spellings = producers.select("municipality").where(F.col("municipality").isNotNull()).distinct()
+    keyed = spellings.select("municipality", fold_text("municipality").alias("town_key"))
+    candidates = keyed.join(F.broadcast(towns), "town_key", "inner")
     # Prefer the listed spelling equal to the raw one, then the lowest spelling.
     ranked = F.transform(
         "towns",
@@ -111,12 +113,13 @@ def normalize_municipality(producers: DataFrame, municipalities: DataFrame) -> D
             "rank", F.when(t["canonical_municipality"] == F.col("municipality"), 0).otherwise(1)
         ),
     )
-    best = F.array_min(ranked)
+    best = candidates.select("municipality", F.array_min(ranked).alias("best"))
+    joined = producers.select("producer_id", "municipality").join(best, "municipality", "left")
     return joined.select(
         "producer_id",
         "municipality",
-        best["canonical_municipality"].alias("canonical_municipality"),
-        best["state"].alias("state"),
-        best["microregion"].alias("microregion"),
-        F.col("towns").isNotNull().alias("matched"),
+        F.col("best.canonical_municipality").alias("canonical_municipality"),
+        F.col("best.state").alias("state"),
+        F.col("best.microregion").alias("microregion"),
+        F.col("best").isNotNull().alias("matched"),
     )
