@@ -25,47 +25,58 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every missing required value in the four raw tables."""
     return contract.check_not_null(_tables(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary key values held by more than one row, per raw table."""
     return contract.check_unique(_tables(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose producer or truck reference resolves to no dimension row."""
     return contract.check_foreign_keys(_tables(spark, data_dir))
 
 
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside the numeric bounds: producer capacity, cost per km, volume, distance."""
     return contract.check_ranges(_tables(spark, data_dir))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside the allowed sets: tank sizes, batch statuses, listed towns."""
     return contract.check_accepted_values(_tables(spark, data_dir))
 
 
 def check_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plates not in the current national shape and pickup ids that are not UUID text."""
     return contract.check_formats(_tables(spark, data_dir))
 
 
 def check_not_future(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups collected after the moment their record landed."""
     return contract.check_not_future(RawTables(spark, data_dir).pickups)
 
 
 def check_volume_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups whose volume exceeds their truck's tank."""
     t = RawTables(spark, data_dir)
     return contract.check_volume_capacity(t.pickups, t.vehicles)
 
 
 def temperature_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw readings outside the 2.0 to 6.0 degree cold-chain range, before imputation."""
     return contract.temperature_excursions(RawTables(spark, data_dir).pickups)
 
 
 def check_ph_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches with pH outside 6.6 to 6.8 that were not recorded as rejected."""
     return contract.check_ph_rejection(RawTables(spark, data_dir).batches)
 
 
 def check_status_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches whose status and rejection reason contradict each other."""
     return contract.check_status_reason(RawTables(spark, data_dir).batches)
 
 

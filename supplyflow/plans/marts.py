@@ -43,16 +43,19 @@ def fleet_kpis(spark: SparkSession, data_dir: str, store: str | None = None) ->
 
 
 def supplier_kpis_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier risk mart keyed by producer id; farms sharing a name and town stay apart."""
     t = RawTables(spark, data_dir)
     return marts.supplier_kpis_by_producer(_clean(t), t.batches, t.producers)
 
 
 def fleet_kpis_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet efficiency mart keyed by truck id, with the cost per km the attribute mart hides."""
     t = RawTables(spark, data_dir)
     return marts.fleet_kpis_by_vehicle(_clean(t), t.vehicles)
 
 
 def daily_fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per truck and day: stops, kilometres, volume, tank occupancy and freight cost."""
     t = RawTables(spark, data_dir)
     return marts.daily_fleet_kpis(_clean(t), t.vehicles)
 
@@ -75,19 +78,23 @@ def clean_pickups(spark: SparkSession, data_dir: str, store: str | None = None)
 
 
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw pickups that cleansing discards: producer null or not in the register."""
     t = RawTables(spark, data_dir)
     return cleanse.find_orphans(t.pickups, t.producers)
 
 
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producer register with the declared default state filled in."""
     return cleanse.apply_defaults(RawTables(spark, data_dir).producers)
 
 
 def dedupe_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest landed version of each pickup id."""
     return cleanse.dedupe_pickups(RawTables(spark, data_dir).pickups)
 
 
 def normalize_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each producer's town conformed to the known list, tolerant of case, accents and spacing."""
     t = RawTables(spark, data_dir)
     return cleanse.normalize_municipality(t.producers, t.municipalities)
 
@@ -104,19 +111,23 @@ def daily_rollup(spark: SparkSession, data_dir: str, store: str | None = None) -
 
 
 def vehicle_day_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route days: stops and distinct producers per truck and collection day."""
     return rollups.vehicle_day_routes(RawTables(spark, data_dir).pickups)
 
 
 def pickups_without_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansed pickups whose truck-day has no plant verdict (their milk counts as not at risk)."""
     t = RawTables(spark, data_dir)
     return rollups.pickups_without_batch(_clean(t), t.batches)
 
 
 def duplicate_truck_day_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Truck-days with more than one distinct batch, with their ids and statuses."""
     return rollups.duplicate_truck_day_batches(RawTables(spark, data_dir).batches)
 
 
 def truck_day_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every truck-day seen in pickups or batches, with stop and batch counts and a state."""
     t = RawTables(spark, data_dir)
     return rollups.truck_day_reconciliation(t.pickups, t.batches)
 

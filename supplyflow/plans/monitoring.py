@@ -13,61 +13,74 @@ def _clean(t: RawTables) -> DataFrame:
 
 
 def trace_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rejected batch with the producers whose milk was on the load and their shares."""
     t = RawTables(spark, data_dir)
     return monitoring.trace_rejections(t.batches, _clean(t))
 
 
 def rejection_rate_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each producer's pickup days on which a truck carrying its milk was rejected."""
     t = RawTables(spark, data_dir)
     return monitoring.rejection_rate_by_producer(_clean(t), t.batches, t.producers)
 
 
 def rejection_rate_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per truck: batches, rejections, temperature rejections and the rejection rate."""
     return monitoring.rejection_rate_by_vehicle(RawTables(spark, data_dir).batches)
 
 
 def rejected_load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rejected batch: stops, discarded milk and freight spent collecting it."""
     t = RawTables(spark, data_dir)
     return monitoring.rejected_load_losses(t.batches, _clean(t), t.vehicles)
 
 
 def rejection_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected loads and lost volume per stated reason."""
     t = RawTables(spark, data_dir)
     return monitoring.rejection_reason_summary(t.batches, _clean(t), t.vehicles)
 
 
 def cold_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per truck: readings, sensor gaps, excursions, mean and peak temperature."""
     return monitoring.cold_chain_summary(RawTables(spark, data_dir).pickups)
 
 
 def producer_idle_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each producer's delivered volume falls short of its declared capacity."""
     t = RawTables(spark, data_dir)
     return monitoring.producer_idle_capacity(_clean(t), t.producers)
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups more than three standard deviations from their producer's mean volume."""
     t = RawTables(spark, data_dir)
     return monitoring.volume_anomalies(_clean(t))
 
 
 def late_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups that landed on a later day than they were collected, with the delay."""
     return monitoring.late_pickups(RawTables(spark, data_dir).pickups)
 
 
 def anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row defect profile of the raw facts."""
     t = RawTables(spark, data_dir)
     return monitoring.anomaly_profile(t.pickups, t.batches)
 
 
 def producer_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly volume per producer and the change against the previous calendar week."""
     t = RawTables(spark, data_dir)
     return trends.producer_volume_trend(_clean(t))
 
 
 def late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant verdicts that landed after their receiving day, with the delay in days."""
     return trends.late_batches(RawTables(spark, data_dir).batches)
 
 
 def municipality_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producers, active days, volume and volume at risk per conformed town."""
     t = RawTables(spark, data_dir)
     return trends.municipality_supply(_clean(t), t.batches, t.producers, t.municipalities)

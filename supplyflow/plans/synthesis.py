@@ -23,18 +23,22 @@ PICKUPS_PER_TRUCK = 600
 
 
 def derive_batches(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Synthetic plant verdicts, one per truck-day of the given pickups."""
     return synth.derive_batches(RawTables(spark, data_dir).pickups, seed)
 
 
 def inject_nulls(spark: SparkSession, data_dir: str, rate: float = FAULT_RATE, seed: int = SEED) -> DataFrame:
+    """The pickups with a seeded share of temperatures nulled."""
     return synth.inject_nulls(RawTables(spark, data_dir).pickups, rate, seed)
 
 
 def inject_outliers(spark: SparkSession, data_dir: str, rate: float = FAULT_RATE, seed: int = SEED) -> DataFrame:
+    """The pickups with a seeded share of temperatures moved to implausible values."""
     return synth.inject_outliers(RawTables(spark, data_dir).pickups, rate, seed)
 
 
 def inject_orphans(spark: SparkSession, data_dir: str, n: int = 2, seed: int = SEED) -> DataFrame:
+    """The pickups with the smallest ids given producer ids that cannot exist."""
     t = RawTables(spark, data_dir)
     return synth.inject_orphans(t.pickups, t.producers, n, seed)
 
