@@ -110,3 +110,34 @@ def test_warm_run_across_days(spark, scratch):
         (1, ts("2026-03-02 23:00:00"), ts("2026-03-05 04:00:00"), 4, 8.0),
         (1, ts("2026-03-05 07:00:00"), ts("2026-03-05 10:00:00"), 3, 6.3),
     ]
+
+
+def test_one_hot_truck_day_with_copies_is_split(spark, scratch):
+    from supplyflow.operators.sequences import sorted_buckets
+
+    rng = random.Random(5)
+    day = "2026-03-04 "
+    rows = []
+    for i in range(200):
+        when = ts(day + f"{4 + i // 60:02d}:{i % 60:02d}:00")
+        temp = None if i % 7 == 0 else round(rng.uniform(1.0, 9.0), 1)
+        rows.append((f"id-{i:04d}", 1, 9, when, 100.0, temp, 1.0, when))
+    copy = ("id-9999", 1, 9, ts(day + "06:30:00"), 100.0, None, 1.0, ts(day + "06:30:00"))
+    rows += [copy] * 150  # made-up repeated landing of one null reading
+    folder = write_tables(spark, scratch, pickups=rows)
+    pickups = spark.read.parquet(f"{folder}/pickups.parquet")
+    assert sorted_buckets(pickups, 8).select("_bucket").distinct().count() > 1
+
+    got = sorted(
+        (r.pickup_id, round(r.temperature_c, 9), r.imputed)
+        for r in history.impute_moving_average(spark, folder).collect()
+    )
+    want = []
+    seq = ordered(rows)[9]
+    for i, r in enumerate(seq):
+        if r[5] is None:
+            prev = [p[5] for p in seq[max(0, i - 5):i] if p[5] is not None]
+            want.append((r[0], round(sum(prev) / len(prev) if prev else 4.0, 9), True))
+        else:
+            want.append((r[0], round(r[5], 9), False))
+    assert got == sorted(want)
