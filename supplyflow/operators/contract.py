@@ -316,8 +316,9 @@ def check_freshness(
             F.max(F.when(F.col("loaded_at") <= as_of_c, F.col("loaded_at"))).alias("latest_at")
         ).select(F.lit(table).alias("table_name"), "latest_at")
 
-    register = latest(pickups.limit(0), "producers").select(
-        "table_name", ntz_literal(producers_loaded_at).alias("latest_at")
+    # The register has no time column: its row carries the given load moment.
+    register = pickups.sparkSession.range(1).select(
+        F.lit("producers").alias("table_name"), ntz_literal(producers_loaded_at).alias("latest_at")
     )
     rows = _union([register, latest(pickups, "pickups"), latest(batches, "batches")])
     age = hours_between("latest_at", as_of_c)
