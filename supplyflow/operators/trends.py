@@ -1,12 +1,12 @@
-"""Supply trends: weekly producer volumes, late verdicts, supply per conformed town."""
+"""Supply trends: weekly producer volumes, late verdicts, supply per conformed town, route efficiency."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyflow.functions.numeric import exact_sum, percent, round_half_away
-from supplyflow.functions.time import to_day
+from supplyflow.functions.numeric import exact_sum, percent, round_half_away, safe_ratio
+from supplyflow.functions.time import hours_between, to_day
 from supplyflow.operators.cleanse import normalize_municipality
 from supplyflow.operators.marts import daily_with_verdicts
 from supplyflow.operators.rollups import daily_totals, is_rejected
@@ -79,3 +79,32 @@ def municipality_supply(
         round_half_away("at_risk", 2).alias("at_risk_volume_l"),
         percent("at_risk", "total", 2).alias("risk_pct"),
     )
+
+
+def route_efficiency(clean: DataFrame) -> DataFrame:
+    """Per truck and collection day: stops, producers served, kilometres, volume,
+    litres collected per kilometre, and the span from first to last stop.
+
+    One grouped aggregate at the truck-day grain; a busy truck is combined in
+    every task before the shuffle.
+    """
+    per_day = clean.groupBy("vehicle_id", to_day("collected_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("stops"),
+        F.count_distinct("producer_id").alias("producers"),
+        exact_sum("distance_km").alias("km"),
+        exact_sum("volume_l").alias("volume"),
+        F.min("collected_at").alias("first_stop_at"),
+        F.max("collected_at").alias("last_stop_at"),
+    )
+    return per_day.select(
+        "vehicle_id",
+        "day",
+        "stops",
+        "producers",
+        round_half_away("km", 1).alias("total_km"),
+        round_half_away("volume", 2).alias("volume_l"),
+        round_half_away(safe_ratio("volume", "km"), 2).alias("litres_per_km"),
+        "first_stop_at",
+        "last_stop_at",
+        hours_between("first_stop_at", "last_stop_at").alias("route_hours"),
+    )

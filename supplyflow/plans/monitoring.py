@@ -84,3 +84,8 @@ def municipality_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producers, active days, volume and volume at risk per conformed town."""
     t = RawTables(spark, data_dir)
     return trends.municipality_supply(_clean(t), t.batches, t.producers, t.municipalities)
+
+
+def route_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per truck-day: stops, producers, kilometres, volume, litres per kilometre and route span."""
+    return trends.route_efficiency(_clean(RawTables(spark, data_dir)))

@@ -57,6 +57,7 @@ CASES = {
     "anomaly_profile": (monitoring.anomaly_profile, monitoring_sql.ANOMALY_PROFILE_SQL),
     "producer_volume_trend": (monitoring.producer_volume_trend, trends_sql.PRODUCER_VOLUME_TREND_SQL),
     "late_batches": (monitoring.late_batches, trends_sql.LATE_BATCHES_SQL),
+    "route_efficiency": (monitoring.route_efficiency, trends_sql.ROUTE_EFFICIENCY_SQL),
     "audit_cost_changes": (history.audit_cost_changes, history_sql.AUDIT_COST_CHANGES_SQL),
     "vehicle_history": (history.vehicle_history, history_sql.VEHICLE_HISTORY_SQL),
     "freight_cost_point_in_time": (history.freight_cost_point_in_time, history_sql.FREIGHT_COST_POINT_IN_TIME_SQL),
