@@ -159,13 +159,19 @@ def rejection_risk_model(
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
-    fitted = Pipeline(stages=[assembler, scaler, model]).fit(rows.where(F.col("received_on") < F.lit(train_before)))
+    train = rows.where(F.col("received_on") < F.lit(train_before))
     scored = rows.where(F.col("received_on") >= F.lit(train_before))
+    if train.isEmpty():
+        # Nothing to learn from: every truck-day gets the same, uninformed score.
+        probability = F.lit(0.5)
+    else:
+        fitted = Pipeline(stages=[assembler, scaler, model]).fit(train)
+        probability = _probability(fitted.stages[1], fitted.stages[2])
     return scored.select(
         "vehicle_id",
         "received_on",
         F.col("rejected").cast("boolean").alias("rejected"),
-        _probability(fitted.stages[1], fitted.stages[2]).alias("rejection_probability"),
+        probability.alias("rejection_probability"),
     )
 
 

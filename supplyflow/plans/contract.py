@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from supplyflow.operators import contract
 from supplyflow.plans.storage import path_in, read_table, write_table
@@ -96,32 +97,41 @@ def validate_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: s
     Each table is annotated with the sorted names of the rules each row breaks
     and written once to ``<folder>/<table>``, partitioned by ``quarantined``:
     ``quarantined=false`` is the valid table, ``quarantined=true`` the quarantine
-    with its rule names. Per-rule counts are observed during that write, so
-    every rule is evaluated once per row and nothing is read twice.
+    with its rule names. Per-rule counts are then aggregated from the stored
+    ``rules`` column alone, so every rule is evaluated once per row.
     """
-    counts = []
+    reports = []
     for table in RAW_TABLES:
         rules = contract.table_rules(tables, table)
         names = [name for name, _ in rules.rules]
         annotated = contract.annotate(rules, tables[table].columns)
-        seen = Observation(f"contract_{table}")
-        observed = annotated.observe(seen, *contract.rule_count_columns(names))
-        write_table(observed.withColumn("quarantined", F.size("rules") > 0), path_in(folder, table), ["quarantined"])
-        values = seen.get
-        counts += [(table, name, values["checked"], values[f"r{i}"]) for i, name in enumerate(names)]
-    schema = "table_name string, rule string, checked bigint, violations bigint"
-    return spark.createDataFrame(counts, schema)
-
-
-def valid_rows(spark: SparkSession, folder: str, table: str) -> DataFrame:
+        write_table(annotated.withColumn("quarantined", F.size("rules") > 0), path_in(folder, table), ["quarantined"])
+        split = stored_split(spark, folder, table, tables[table].schema)
+        wide = split.agg(*contract.rule_count_columns(names))
+        pairs = ", ".join(f"'{name}', r{i}" for i, name in enumerate(names))
+        long = wide.selectExpr("checked", f"stack({len(names)}, {pairs}) as (rule, violations)")
+        reports.append(
+            long.select(F.lit(table).alias("table_name"), "rule", "checked", F.col("violations").cast("long"))
+        )
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def valid_rows(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
     """The stored valid rows of one table, with its own columns only."""
-    return stored_split(spark, folder, table).where(~F.col("quarantined")).drop("rules", "quarantined")
+    split = stored_split(spark, folder, table, schema)
+    return split.where(~F.col("quarantined")).drop("rules", "quarantined")
 
 
-def stored_split(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The annotated rows of one table as stored, with ``quarantined`` as a boolean."""
-    stored = read_table(spark, path_in(folder, table))
-    return stored.withColumn("quarantined", F.col("quarantined").cast("boolean"))
+def stored_split(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
+    """The annotated rows of one table as stored (``schema`` is the table's own)."""
+    full = StructType(
+        schema.fields
+        + [StructField("rules", ArrayType(StringType())), StructField("quarantined", BooleanType())]
+    )
+    return read_table(spark, path_in(folder, table), full)
 
 
 def contract_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

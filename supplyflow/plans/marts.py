@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from supplyflow.operators import cleanse, marts, rollups
-from supplyflow.plans.storage import path_in, read_table, write_table
+from supplyflow.plans.storage import path_in, stored
 from supplyflow.sources.tables import RawTables, job_folder
 
 log = logging.getLogger(__name__)
@@ -29,8 +28,7 @@ def supplier_kpis(spark: SparkSession, data_dir: str, store: str | None = None)
     t = RawTables(spark, data_dir)
     mart = marts.order_supplier_mart(marts.supplier_kpis(_clean(t), t.batches, t.producers))
     target = path_in(store or job_folder(spark, "supplier_kpis", data_dir), "supplier_kpis")
-    write_table(mart, target, rebalance=False)
-    return marts.order_supplier_mart(read_table(spark, target))
+    return marts.order_supplier_mart(stored(mart, target, rebalance=False))
 
 
 def fleet_kpis(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -38,8 +36,7 @@ def fleet_kpis(spark: SparkSession, data_dir: str, store: str | None = None) ->
     t = RawTables(spark, data_dir)
     mart = marts.order_fleet_mart(marts.fleet_kpis(_clean(t), t.vehicles))
     target = path_in(store or job_folder(spark, "fleet_kpis", data_dir), "fleet_kpis")
-    write_table(mart, target, rebalance=False)
-    return marts.order_fleet_mart(read_table(spark, target))
+    return marts.order_fleet_mart(stored(mart, target, rebalance=False))
 
 
 def supplier_kpis_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,18 +60,15 @@ def daily_fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_pickups(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Silver pickups, stored; the stored table is returned.
 
-    Raw, kept and discarded row counts are observed during the write and
-    logged, without another pass over the data.
+    Raw, kept and discarded row counts are logged; Parquet keeps row counts
+    in its footers, so counting the raw and stored tables reads no data pages.
     """
     t = RawTables(spark, data_dir)
     target = path_in(store or job_folder(spark, "clean_pickups", data_dir), "clean_pickups")
-    raw_seen, kept_seen = Observation("raw_pickups"), Observation("clean_pickups")
-    pickups = t.pickups.observe(raw_seen, F.count(F.lit(1)).alias("n"))
-    clean = cleanse.clean_pickups(pickups, t.producers).observe(kept_seen, F.count(F.lit(1)).alias("n"))
-    write_table(clean, target)
-    raw, kept = raw_seen.get["n"], kept_seen.get["n"]
+    result = stored(_clean(t), target)
+    raw, kept = t.pickups.count(), result.count()
     log.info("silver pickups: %d raw, %d kept, %d discarded", raw, kept, raw - kept)
-    return read_table(spark, target)
+    return result
 
 
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,11 +97,7 @@ def daily_rollup(spark: SparkSession, data_dir: str, store: str | None = None) -
     """Producer-truck-day rollup, stored partitioned by day and read back."""
     t = RawTables(spark, data_dir)
     target = path_in(store or job_folder(spark, "daily_rollup", data_dir), "daily_rollup")
-    write_table(rollups.daily_rollup(_clean(t)), target, partition_by=["day"])
-    stored = read_table(spark, target)
-    return stored.select(
-        "producer_id", "vehicle_id", "day", "stops", "volume_l", "distance_km", "sensor_failures"
-    )
+    return stored(rollups.daily_rollup(_clean(t)), target, partition_by=["day"])
 
 
 def vehicle_day_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,5 +127,4 @@ def pickup_facts(spark: SparkSession, data_dir: str, store: str | None = None) -
     t = RawTables(spark, data_dir)
     facts = marts.pickup_facts(_clean(t), t.producers, t.vehicles, t.batches)
     target = path_in(store or job_folder(spark, "pickup_facts", data_dir), "pickup_facts")
-    write_table(facts, target, partition_by=["day"])
-    return read_table(spark, target).drop("day")
+    return stored(facts, target, partition_by=["day"]).drop("day")

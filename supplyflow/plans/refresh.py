@@ -19,16 +19,16 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from supplyflow.functions.numeric import exact_sum
 from supplyflow.functions.time import ntz_literal, to_day
 from supplyflow.operators import cleanse, marts, rollups
 from supplyflow.plans import contract as contract_jobs
-from supplyflow.plans.storage import path_in, read_table, rebalanced, write_days, write_table
+from supplyflow.plans.storage import path_in, read_table, rebalanced, stored, write_days, write_table
 from supplyflow.sources.schemas import BATCHES, PICKUPS
 from supplyflow.sources.tables import RawTables, job_folder
 
@@ -46,43 +46,25 @@ def _metrics(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Reload everything: silver pickups and batches, both marts, exported as Parquet.
 
-    Row counts are observed during the writes themselves (``Observation``), so
-    no table is scanned a second time just to be counted.
+    Row counts come from the raw and stored tables; Parquet keeps them in its
+    footers, so counting reads no data pages.
     """
     folder = store or job_folder(spark, "full_refresh", data_dir)
     t = RawTables(spark, data_dir)
-
-    raw_seen = Observation("raw_pickups")
-    kept_seen = Observation("clean_pickups")
-    pickups = t.pickups.observe(raw_seen, F.count(F.lit(1)).alias("n"))
-    clean = cleanse.clean_pickups(pickups, t.producers).observe(kept_seen, F.count(F.lit(1)).alias("n"))
-    write_table(clean, path_in(folder, "silver/clean_pickups"))
-    write_table(t.batches, path_in(folder, "silver/batches"))
-
-    silver_pickups = read_table(spark, path_in(folder, "silver/clean_pickups"))
-    silver_batches = read_table(spark, path_in(folder, "silver/batches"))
-    supplier_seen = Observation("supplier_kpis")
-    fleet_seen = Observation("fleet_kpis")
-    supplier = marts.supplier_kpis(silver_pickups, silver_batches, t.producers)
-    fleet = marts.fleet_kpis(silver_pickups, t.vehicles)
-    write_table(
-        marts.order_supplier_mart(supplier).observe(supplier_seen, F.count(F.lit(1)).alias("n")),
-        path_in(folder, "gold/supplier_kpis"),
-        rebalance=False,
-    )
-    write_table(
-        marts.order_fleet_mart(fleet).observe(fleet_seen, F.count(F.lit(1)).alias("n")),
-        path_in(folder, "gold/fleet_kpis"),
-        rebalance=False,
-    )
-
-    raw, kept = raw_seen.get["n"], kept_seen.get["n"]
+    silver_pickups = stored(cleanse.clean_pickups(t.pickups, t.producers), path_in(folder, "silver/clean_pickups"))
+    silver_batches = stored(t.batches, path_in(folder, "silver/batches"))
+    supplier = marts.order_supplier_mart(marts.supplier_kpis(silver_pickups, silver_batches, t.producers))
+    fleet = marts.order_fleet_mart(marts.fleet_kpis(silver_pickups, t.vehicles))
+    supplier = stored(supplier, path_in(folder, "gold/supplier_kpis"), rebalance=False)
+    fleet = stored(fleet, path_in(folder, "gold/fleet_kpis"), rebalance=False)
+
+    raw, kept = t.pickups.count(), silver_pickups.count()
     counts = [
         ("raw_pickups", raw),
         ("clean_pickups", kept),
         ("discarded_pickups", raw - kept),
-        ("supplier_kpis", supplier_seen.get["n"]),
-        ("fleet_kpis", fleet_seen.get["n"]),
+        ("supplier_kpis", supplier.count()),
+        ("fleet_kpis", fleet.count()),
     ]
     for metric, n in counts:
         log.info("full refresh: %s = %d", metric, n)
@@ -97,19 +79,23 @@ def validated_refresh(spark: SparkSession, data_dir: str, store: str | None = No
     checked = path_in(folder, "validated")
     tables = contract_jobs._tables(spark, data_dir)
     report = contract_jobs.validate_tables(spark, tables, checked)
-    valid = {name: contract_jobs.valid_rows(spark, checked, name) for name in contract_jobs.RAW_TABLES}
+    valid = {
+        name: contract_jobs.valid_rows(spark, checked, name, tables[name].schema) for name in contract_jobs.RAW_TABLES
+    }
 
     clean = cleanse.clean_pickups(valid["pickups"], valid["producers"])
     supplier = marts.supplier_kpis(clean, valid["batches"], valid["producers"])
     fleet = marts.fleet_kpis(clean, valid["vehicles"])
-    write_table(marts.order_supplier_mart(supplier), path_in(folder, "gold/supplier_kpis"), rebalance=False)
-    write_table(marts.order_fleet_mart(fleet), path_in(folder, "gold/fleet_kpis"), rebalance=False)
+    marts_stored = {
+        "supplier_kpis": stored(marts.order_supplier_mart(supplier), path_in(folder, "gold/supplier_kpis"), rebalance=False),
+        "fleet_kpis": stored(marts.order_fleet_mart(fleet), path_in(folder, "gold/fleet_kpis"), rebalance=False),
+    }
 
     parts = []
     for name in contract_jobs.RAW_TABLES:
-        stored = contract_jobs.stored_split(spark, checked, name)
+        split = contract_jobs.stored_split(spark, checked, name, tables[name].schema)
         parts.append(
-            stored.groupBy("quarantined")
+            split.groupBy("quarantined")
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(
                 F.concat(F.lit(f"{name}:"), F.when(F.col("quarantined"), "quarantined").otherwise("valid")).alias(
@@ -118,9 +104,8 @@ def validated_refresh(spark: SparkSession, data_dir: str, store: str | None = No
                 "rows",
             )
         )
-    for name in ("supplier_kpis", "fleet_kpis"):
-        stored = read_table(spark, path_in(folder, f"gold/{name}"))
-        parts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("metric"), "rows"))
+    for name, mart in marts_stored.items():
+        parts.append(mart.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("metric"), "rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -254,13 +239,12 @@ class IncrementalStore:
     def refresh_supplier_mart(self, producers: DataFrame) -> DataFrame:
         """Rewrite the supplier mart from the rollup and verdicts; returns it as stored."""
         mart = marts.order_supplier_mart(self.supplier_kpis(producers))
-        write_table(mart, self._path("gold/supplier_kpis"), rebalance=False)
-        return marts.order_supplier_mart(read_table(self.spark, self._path("gold/supplier_kpis")))
+        return marts.order_supplier_mart(stored(mart, self._path("gold/supplier_kpis"), rebalance=False))
 
     def refresh_fleet_mart(self, vehicles: DataFrame) -> DataFrame:
         """Rewrite the fleet mart from the rollup; returns it as stored."""
-        write_table(marts.order_fleet_mart(self.fleet_kpis(vehicles)), self._path("gold/fleet_kpis"), rebalance=False)
-        return marts.order_fleet_mart(read_table(self.spark, self._path("gold/fleet_kpis")))
+        mart = marts.order_fleet_mart(self.fleet_kpis(vehicles))
+        return marts.order_fleet_mart(stored(mart, self._path("gold/fleet_kpis"), rebalance=False))
 
     def refresh_marts(self, producers: DataFrame, vehicles: DataFrame) -> DataFrame:
         """Rewrite both marts from the rollup; returns the stored supplier mart."""
@@ -343,9 +327,13 @@ def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64("pickup_id"), F.lit(buckets)).cast("int"))
 
 
+PICKUP_STORE_SCHEMA = StructType(PICKUPS.fields + [StructField("bucket", IntegerType())])
+
+
 def write_pickup_store(df: DataFrame, path: str, buckets: int = PICKUP_BUCKETS) -> None:
-    """Write latest versions of pickups, bucketed by a hash of the id."""
-    write_days_and_increment(_bucketed(cleanse.dedupe_pickups(df), buckets), path, ["bucket"])
+    """Write latest versions of pickups, bucketed by a hash of the id (replacing the store)."""
+    latest = _bucketed(cleanse.dedupe_pickups(df.select(*PICKUPS.fieldNames())), buckets)
+    write_table(latest, path, ["bucket"])
 
 
 def merge_pickups(spark: SparkSession, path: str, landed: DataFrame, buckets: int = PICKUP_BUCKETS) -> None:
@@ -357,10 +345,10 @@ def merge_pickups(spark: SparkSession, path: str, landed: DataFrame, buckets: in
     shared checkpoint folder first, so the overwrite never reads the files it
     replaces.
     """
-    stored = read_table(spark, path).withColumn("bucket", F.col("bucket").cast("int"))
+    table = read_table(spark, path, PICKUP_STORE_SCHEMA)
     incoming = _bucketed(landed, buckets)
     touched = incoming.select("bucket").distinct()
-    current = stored.join(touched, "bucket", "left_semi").drop("bucket")
+    current = table.join(touched, "bucket", "left_semi").drop("bucket")
     columns = [f.name for f in PICKUPS.fields]
     both = current.select(*columns).unionByName(incoming.select(*columns))
     merged = cleanse.latest_versions(both, "pickup_id", "loaded_at")
@@ -369,7 +357,7 @@ def merge_pickups(spark: SparkSession, path: str, landed: DataFrame, buckets: in
 
 
 def read_pickup_store(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path).select(*[f.name for f in PICKUPS.fields])
+    return read_table(spark, path, PICKUP_STORE_SCHEMA).select(*PICKUPS.fieldNames())
 
 
 def upsert_pickups(

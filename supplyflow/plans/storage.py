@@ -10,6 +10,7 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def path_in(folder: str, name: str) -> str:
@@ -38,8 +39,17 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), reba
     writer.save(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a stored table; with ``schema`` it reads even when no rows were stored."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def stored(df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
+    """Write ``df`` to ``path`` and return the stored rows, read with ``df``'s schema."""
+    write_table(df, path, partition_by, rebalance)
+    return read_table(df.sparkSession, path, df.schema)
 
 
 def write_days(df: DataFrame, path: str, day_column: str = "day") -> None:

@@ -127,13 +127,11 @@ def stream_dedupe_pickups(
     """Upsert each micro-batch into the stored pickup table by id; late
     corrections replace earlier versions, and a replayed batch changes nothing."""
     table = path_in(store, "pickups")
+    if not _exists(spark, table):
+        write_pickup_store(spark.createDataFrame([], PICKUPS), table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*PICKUPS.fieldNames())
-        if _exists(spark, table):
-            merge_pickups(spark, table, rows)
-        else:
-            write_pickup_store(rows, table)
+        merge_pickups(spark, table, batch.select(*PICKUPS.fieldNames()))
 
     run_batches(landed(spark, pickups_source, PICKUPS, files_per_trigger), path_in(store, "_checkpoint"), handle)
     return read_pickup_store(spark, table)
@@ -207,6 +205,8 @@ def stream_fleet_kpis(
         s.refresh_fleet_mart(vehicles())
 
     run_batches(landed(spark, pickups_source, PICKUPS, files_per_trigger), path_in(store, "_checkpoint"), handle)
+    if not _exists(spark, path_in(store, "gold/fleet_kpis")):
+        return s.refresh_fleet_mart(vehicles())
     return read_table(spark, path_in(store, "gold/fleet_kpis"))
 
 
@@ -252,6 +252,8 @@ def stream_supplier_kpis(
 
     stream = landed_facts(spark, pickups_source, batches_source, files_per_trigger)
     run_batches(stream, path_in(store, "_checkpoint"), handle)
+    if not _exists(spark, path_in(store, "gold/supplier_kpis")):
+        return s.refresh_supplier_mart(producers())
     return read_table(spark, path_in(store, "gold/supplier_kpis"))
 
 

@@ -6,6 +6,7 @@ from builders import MUNICIPALITIES, day, ts, write_tables
 
 from supplyflow.plans import contract
 from supplyflow.plans.contract import stored_split
+from supplyflow.sources.schemas import PICKUPS
 
 NAN = math.nan
 T0 = ts("2026-03-02 06:00:00")
@@ -98,6 +99,6 @@ def test_report_splits_every_row(spark, scratch):
     assert by_rule[("producers", "not_null:farm_name")] == (5, 1)
     for (table, _), (checked, violations) in by_rule.items():
         assert violations <= checked
-    split = stored_split(spark, scratch + "/report/validated", "pickups")
+    split = stored_split(spark, scratch + "/report/validated", "pickups", PICKUPS)
     assert split.count() == 4
     assert [r.pickup_id for r in split.where("not quarantined").collect()] == [GOOD_ID]
