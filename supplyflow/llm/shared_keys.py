@@ -19,7 +19,10 @@ from supplyflow.llm.words import mix
 PACKED = "part int, owner binary, size binary, run binary, keys binary, counts binary"
 
 #: Keys packed together before they are dealt out.
-BATCH_KEYS = 2_000_000
+BATCH_KEYS = 500_000
+
+#: Parts that keys are dealt into for each shuffle partition; a task holds one part at a time.
+PARTS_PER_PARTITION = 4
 
 
 def _deal(owner, size, key, count, by, parts: int) -> Iterator[pa.RecordBatch]:
@@ -75,7 +78,7 @@ def shared_keys(owners: DataFrame, least_share: float = 0.0) -> DataFrame:
     that grows with the number of owners), for owners that share at least one
     key and least_share * size keys.
     """
-    parts = int(owners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS_PER_PARTITION * int(owners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
