@@ -8,7 +8,7 @@ Keys travel packed by the thousand, not as rows of their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 
 from supplyflow.llm.words import mix
 
+KeyReader = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, int, np.ndarray]]]
+
 PACKED = "part int, owner binary, size binary, run binary, keys binary, counts binary"
 
 #: Keys packed together before they are dealt out.
@@ -69,35 +71,34 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, ...]:
     )
 
 
-def shared_keys(owners: DataFrame, least_share: float = 0.0) -> DataFrame:
+def shared_keys(rows: DataFrame, keys_of: KeyReader, least_share: float = 0.0) -> DataFrame:
     """The keys that each owner has in common with any other owner.
 
-    Takes rows of owner (long), size (long) and keys (binary: unsigned 64-bit
-    integers). An owner may have several rows. Returns owner, size, keys (in
-    ascending order) and counts (binary: for each key an unsigned 32-bit number
-    that grows with the number of owners), for owners that share at least one
-    key and least_share * size keys.
+    keys_of reads the rows of a task and yields owners with their size and
+    keys; an owner may come up several times. Returns owner, size, keys (binary:
+    unsigned 64-bit integers in ascending order) and counts (binary: for each
+    key an unsigned 32-bit number that grows with the number of owners), for
+    owners that share at least one key and least_share * size keys.
     """
-    parts = PARTS_PER_PARTITION * int(owners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple] = []
+        waiting: list[tuple[int, int, np.ndarray]] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
-            n = np.array([len(x[2]) for x in waiting])
-            key = np.concatenate([x[2] for x in waiting])
-            owner = np.repeat(np.array([x[0] for x in waiting], dtype=np.int64), n)
-            size = np.repeat(np.array([x[1] for x in waiting], dtype=np.int64), n)
+            n = [len(keys) for _, _, keys in waiting]
+            owner = np.repeat(np.array([owner for owner, _, _ in waiting], dtype=np.int64), n)
+            size = np.repeat(np.array([size for _, size, _ in waiting], dtype=np.int64), n)
+            key = np.concatenate([keys for _, _, keys in waiting])
             yield from _deal(owner, size, key, np.ones(len(key), np.uint32), key, parts)
 
         held = 0
-        for rows in batches:
-            for owner, size, keys in zip(*(rows.column(c).to_pylist() for c in ("owner", "size", "keys"))):
-                waiting.append((owner, size, np.frombuffer(keys, np.uint64)))
-                held += len(waiting[-1][2])
-                if held >= BATCH_KEYS:
-                    yield from flush()
-                    waiting, held = [], 0
+        for found in keys_of(batches):
+            waiting.append(found)
+            held += len(found[2])
+            if held >= BATCH_KEYS:
+                yield from flush()
+                waiting, held = [], 0
         if held:
             yield from flush()
 
@@ -137,8 +138,7 @@ def shared_keys(owners: DataFrame, least_share: float = 0.0) -> DataFrame:
             }
         )
 
-    dealt = owners.select("owner", "size", "keys").mapInArrow(deal, PACKED)
-    back = dealt.groupBy("part").applyInArrow(common, PACKED)
+    back = rows.mapInArrow(deal, PACKED).groupBy("part").applyInArrow(common, PACKED)
     return back.groupBy("part").applyInArrow(gather, "owner long, size long, keys binary, counts binary")
 
 

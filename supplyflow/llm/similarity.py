@@ -31,8 +31,9 @@ def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
     grams, owner = grams[order], owner[order]
     once = np.ones(len(grams), dtype=bool)
     once[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
-    edges = np.searchsorted(owner[once], np.arange(len(column) + 1))
-    sets = [grams[once][a:b] for a, b in zip(edges, edges[1:])]
+    grams, owner = grams[once], owner[once]
+    edges = np.searchsorted(owner, np.arange(len(column) + 1))
+    sets = [grams[a:b] for a, b in zip(edges, edges[1:])]
     for k in np.flatnonzero((words.counts > 0) & (words.counts < n)):
         own = words.hash[words.first[k] : words.first[k + 1]]
         sets[k] = ngram_hashes(own, len(own)) + np.uint64(len(own))
@@ -195,21 +196,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
             sizes = pa.array([len(x) for x in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), sizes, ids], names=["doc_id", "n_shingles", "set"])
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
         seen: set[int] = set()
         for rows in chunks(batches, "text"):
-            sets = {set_id(x): x for x in shingle_sets(rows.column("text"), words) if len(x)}
-            new = [(k, len(x), x.tobytes()) for k, x in sets.items() if k not in seen]
-            seen.update(sets)
-            if new:
-                owner, size, keys = zip(*new)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(owner, pa.int64()), pa.array(size, pa.int64()), pa.array(keys, pa.binary())],
-                    names=["owner", "size", "keys"],
-                )
-
-    owners = docs.mapInArrow(distinct, "owner long, size long, keys binary")
-    linked = similar_sets(shared_keys(owners, percent / 100).checkpoint(), percent)
+            for keys in shingle_sets(rows.column("text"), words):
+                if len(keys) and (owner := set_id(keys)) not in seen:
+                    seen.add(owner)
+                    yield owner, len(keys), keys
+
+    linked = similar_sets(shared_keys(docs, distinct, percent / 100).checkpoint(), percent)
 
     members = docs.mapInArrow(measure, "doc_id long, n_shingles long, set long").checkpoint()
     sets = members.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"))
