@@ -24,7 +24,7 @@ PACKED = "part int, owner binary, size binary, run binary, keys binary, counts b
 BATCH_KEYS = 500_000
 
 #: Parts that keys are dealt into for each shuffle partition; a task holds one part at a time.
-PARTS_PER_PARTITION = 4
+PARTS_PER_PARTITION = 2
 
 
 def _deal(owner, size, key, count, by, parts: int) -> Iterator[pa.RecordBatch]:
@@ -65,7 +65,7 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, ...]:
     run = joined("run", np.int32)
     return (
         np.repeat(joined("owner", np.int64), run),
-        np.repeat(joined("size", np.int64), run),
+        np.repeat(joined("size", np.int32), run),
         joined("keys", np.uint64),
         joined("counts", np.uint32),
     )
@@ -80,7 +80,8 @@ def shared_keys(rows: DataFrame, keys_of: KeyReader, least_share: float = 0.0) -
     key an unsigned 32-bit number that grows with the number of owners), for
     owners that share at least one key and least_share * size keys.
     """
-    parts = PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    homes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS_PER_PARTITION * homes
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[int, int, np.ndarray]] = []
@@ -88,7 +89,7 @@ def shared_keys(rows: DataFrame, keys_of: KeyReader, least_share: float = 0.0) -
         def flush() -> Iterator[pa.RecordBatch]:
             n = [len(keys) for _, _, keys in waiting]
             owner = np.repeat(np.array([owner for owner, _, _ in waiting], dtype=np.int64), n)
-            size = np.repeat(np.array([size for _, size, _ in waiting], dtype=np.int64), n)
+            size = np.repeat(np.array([size for _, size, _ in waiting], dtype=np.int32), n)
             key = np.concatenate([keys for _, _, keys in waiting])
             yield from _deal(owner, size, key, np.ones(len(key), np.uint32), key, parts)
 
@@ -116,7 +117,7 @@ def shared_keys(rows: DataFrame, keys_of: KeyReader, least_share: float = 0.0) -
         kept = count > 0
         owner, size, key, count = owner[kept], size[kept], key[kept], count[kept]
         order = np.argsort(owner, kind="stable")
-        found = list(_deal(owner[order], size[order], key[order], count[order], owner[order].view(np.uint64), parts))
+        found = list(_deal(owner[order], size[order], key[order], count[order], owner[order].view(np.uint64), homes))
         return pa.Table.from_batches(found, pa.schema(_SCHEMA))
 
     def gather(part: pa.Table) -> pa.Table:
@@ -132,7 +133,7 @@ def shared_keys(rows: DataFrame, keys_of: KeyReader, least_share: float = 0.0) -
         return pa.table(
             {
                 "owner": owner[first],
-                "size": size[first],
+                "size": size[first].astype(np.int64),
                 "keys": pa.array([key[a:b].tobytes() for a, b in zip(first, stop)], pa.binary()),
                 "counts": pa.array([count[a:b].tobytes() for a, b in zip(first, stop)], pa.binary()),
             }
