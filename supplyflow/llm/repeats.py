@@ -69,7 +69,9 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, n
             }
         )
     names = ("text", "start", "span", "anchor", "content")
-    return {name: np.concatenate([np.zeros(0, np.int64), *(x[name] for x in found)]) if not found else np.concatenate([x[name] for x in found]) for name in names}
+    if not found:
+        return {name: np.zeros(0, np.uint64 if name in ("anchor", "content") else np.int64) for name in names}
+    return {name: np.concatenate([x[name] for x in found]) for name in names}
 
 
 def settle(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,17 +93,17 @@ def common_prefixes(bwt: np.ndarray, length: int) -> np.ndarray:
     longer prefix. Prefix lengths are taken in ascending order up to length; a
     suffix is settled at the first one that parts it from its predecessor.
     """
-    order = np.argsort(bwt, kind="stable")
+    order = np.argsort(bwt.astype(np.int16), kind="stable").astype(np.int32)
     apart = starts(bwt[order])
     open_ = np.flatnonzero(~apart)
+    own, previous = order[open_], order[open_ - 1]
     for _ in range(length - 1):
         interval = np.cumsum(apart, dtype=np.int32)
-        parted = interval[order[open_]] != interval[order[open_ - 1]]
-        if not parted.any() and not len(open_):
+        joined = interval[own] == interval[previous]
+        if joined.all():
             break
-        apart = apart.copy()
-        apart[open_[parted]] = True
-        open_ = open_[~parted]
+        apart[open_[~joined]] = True
+        open_, own, previous = open_[joined], own[joined], previous[joined]
     return apart
 
 
@@ -111,7 +113,7 @@ def repeated_windows(rows: dict[str, np.ndarray], texts: np.ndarray, length: int
     symbols = np.zeros(len(texts) + len(size), dtype=np.int64)
     begin = np.cumsum(size + 1) - size - 1
     symbols[spread(begin, size)] = texts.astype(np.int64) + 1
-    order, _ = suffix_array(symbols, 9, 2 * length)
+    order, _ = suffix_array(symbols, 9, length)
     apart = common_prefixes(symbols[order - 1], length)
     group = run_ids(apart)
     owner = np.searchsorted(begin, order, side="right") - 1
