@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from supplyflow.llm.packed import Fields, deal, packed_schema, packed_table, run_ids, starts, unpack
 from supplyflow.llm.suffixes import suffix_array
@@ -168,14 +169,19 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Null counts as an empty text. A null doc_id counts as the smallest. Repeated
     rows are one document and all get its result; different texts under one
     doc_id stay apart, in an order fixed by their content. An empty table gives
-    no rows; other columns are ignored.
+    no rows.
 
     Returns doc_id, n_bytes, spans (removed bytes as start and stop, in order,
-    apart) and kept (the remaining bytes).
+    apart), kept (the remaining bytes) and others (the input's other columns).
     """
     homes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     smallest = np.iinfo(np.int64).min
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(smallest)).alias("doc"), F.col("text").cast("string"))
+    others = [F.col(x) for x in docs.columns if x not in ("doc_id", "text")]
+    docs = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(smallest)).alias("doc"),
+        F.col("text").cast("string"),
+        F.struct(*others or [F.lit(True)]).alias("others"),
+    )
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[dict[str, np.ndarray]] = []
@@ -282,18 +288,19 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 kept.append(b"".join(text[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])))
             ids = pa.array([None if x == smallest else x for x in batch.column("doc").to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(np.diff(offsets)), pa.array(spans, pair), pa.array(kept, pa.binary())],
-                names=["doc_id", "n_bytes", "spans", "kept"],
+                [ids, pa.array(np.diff(offsets)), pa.array(spans, pair), pa.array(kept, pa.binary()), batch.column("others")],
+                names=["doc_id", "n_bytes", "spans", "kept", "others"],
             )
 
-    compared = docs.mapInArrow(look, packed_schema(SEEN)).groupBy("part").applyInArrow(compare, packed_schema(FOUND))
+    compared = docs.select("doc", "text").mapInArrow(look, packed_schema(SEEN)).groupBy("part").applyInArrow(compare, packed_schema(FOUND))
     first = by_document(FOUND)(compared)
     opened = docs.join(first, "doc").mapInArrow(cut_out, f"{packed_schema(STRETCH)}, texts binary")
     second = by_document(STRETCH)(opened.groupBy("part").applyInArrow(match, packed_schema(STRETCH)))
     columns = ["tie", "start", "span"]
     both = first.select("doc", *columns, "open").union(second.select("doc", *columns, F.lit(None).cast("binary")))
     found = both.groupBy("doc").agg(F.collect_list(F.struct(*columns, "open")).alias("found"))
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
+    schema = StructType.fromDDL("doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
+    schema = StructType([*schema, docs.schema["others"]])
     return docs.join(found, "doc", "left").mapInArrow(cut, schema)
 
 

@@ -23,8 +23,11 @@ PACKED = "part int, owner binary, size binary, run binary, keys binary, counts b
 #: Keys packed together before they are dealt out.
 BATCH_KEYS = 500_000
 
+#: Bytes of a key that are sent and compared.
+KEY_BYTES = 6
+
 #: Parts that keys are dealt into for each shuffle partition; a task holds one part at a time.
-PARTS_PER_PARTITION = 2
+PARTS_PER_PARTITION = 1
 
 
 def _deal(owner, size, key, count, by, parts: int) -> Iterator[pa.RecordBatch]:
@@ -44,7 +47,7 @@ def _deal(owner, size, key, count, by, parts: int) -> Iterator[pa.RecordBatch]:
             owner[first[a:b]].tobytes(),
             size[first[a:b]].tobytes(),
             run[a:b].tobytes(),
-            key[c:d].tobytes(),
+            key[c:d].view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes(),
             count[c:d].tobytes(),
         )
         for p, (a, b, c, d) in enumerate(zip(runs, runs[1:], edges, edges[1:]))
@@ -63,10 +66,13 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, ...]:
         return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
 
     run = joined("run", np.int32)
+    narrow = joined("keys", np.uint8).reshape(-1, KEY_BYTES)
+    keys = np.zeros((len(narrow), 8), dtype=np.uint8)
+    keys[:, :KEY_BYTES] = narrow
     return (
         np.repeat(joined("owner", np.int64), run),
         np.repeat(joined("size", np.int32), run),
-        joined("keys", np.uint64),
+        keys.view(np.uint64).ravel(),
         joined("counts", np.uint32),
     )
 
@@ -78,7 +84,9 @@ def shared_keys(rows: DataFrame, keys_of: KeyReader, least_share: float = 0.0) -
     keys; an owner may come up several times. Returns owner, size, keys (binary:
     unsigned 64-bit integers in ascending order) and counts (binary: for each
     key an unsigned 32-bit number that grows with the number of owners), for
-    owners that share at least one key and least_share * size keys.
+    owners that share at least one key and least_share * size keys. Keys come
+    back with their lowest 48 bits: two sets of a thousand keys each then seem
+    to share one that they don't with a chance of 4e-9.
     """
     homes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = PARTS_PER_PARTITION * homes
@@ -90,7 +98,7 @@ def shared_keys(rows: DataFrame, keys_of: KeyReader, least_share: float = 0.0) -
             n = [len(keys) for _, _, keys in waiting]
             owner = np.repeat(np.array([owner for owner, _, _ in waiting], dtype=np.int64), n)
             size = np.repeat(np.array([size for _, size, _ in waiting], dtype=np.int32), n)
-            key = np.concatenate([keys for _, _, keys in waiting])
+            key = np.concatenate([keys for _, _, keys in waiting]) & np.uint64((1 << 8 * KEY_BYTES) - 1)
             yield from _deal(owner, size, key, np.ones(len(key), np.uint32), key, parts)
 
         held = 0
