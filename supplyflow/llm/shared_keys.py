@@ -77,14 +77,17 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, ...]:
     )
 
 
-def shared_keys(rows: DataFrame, keys_of: KeyReader, least_share: float = 0.0) -> DataFrame:
+def shared_keys(
+    rows: DataFrame, keys_of: KeyReader, least_share: float = 0.0, count_repeats: bool = False
+) -> DataFrame:
     """The keys that each owner has in common with any other owner.
 
     keys_of reads the rows of a task and yields owners with their size and
     keys; an owner may come up several times. Returns owner, size, keys (binary:
     unsigned 64-bit integers in ascending order) and counts (binary: for each
     key an unsigned 32-bit number that grows with the number of owners), for
-    owners that share at least one key and least_share * size keys. Keys come
+    owners that share at least one key and least_share * size keys. With
+    count_repeats, a key that one owner gives twice counts as shared. Keys come
     back with their lowest 48 bits: two sets of a thousand keys each then seem
     to share one that they don't with a chance of 4e-9.
     """
@@ -119,7 +122,7 @@ def shared_keys(rows: DataFrame, keys_of: KeyReader, least_share: float = 0.0) -
         differs = np.concatenate([[0], np.cumsum((by_owner[1:] != by_owner[:-1]) & (by_key[1:] == by_key[:-1])), [0]])
         differs[-1] = differs[-2]
         stop = np.append(first[1:], len(key))
-        several = differs[stop - 1] > differs[first]
+        several = stop - first > 1 if count_repeats else differs[stop - 1] > differs[first]
         count = np.empty(len(key), dtype=np.uint32)
         count[order] = np.repeat(np.where(several, stop - first, 0), stop - first)
         kept = count > 0
