@@ -14,8 +14,9 @@ from supplyflow.sources.tables import table_path
 #: The token after the last word of each text, which also stands before the first.
 END = np.uint64(0xE7D0E7D0E7D0E7D1)
 
-COUNTS: Fields = {"block": "i4", "key": "u8", "n": "u4", "pair": "u1"}
-FOUND: Fields = {"key": "u8", "n": "u4"}
+#: A key travels in three parts. The last is 0 for all pairs of words, of which 48 bits are kept, and packs to nothing.
+COUNTS: Fields = {"block": "i4", "high": "u4", "middle": "u2", "low": "u2", "n": "u4", "pair": "u1"}
+FOUND: Fields = {"high": "u4", "middle": "u2", "low": "u2", "n": "u4"}
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -26,6 +27,20 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return row, words.first + np.arange(len(column) + 1)
 
 
+def pair_hashes(row: np.ndarray) -> np.ndarray:
+    return ngram_hashes(row, 2) >> np.uint64(16) << np.uint64(16)
+
+
+def split_keys(key: np.ndarray) -> dict[str, np.ndarray]:
+    parts = {"high": key >> np.uint64(32), "middle": key >> np.uint64(16) & np.uint64(0xFFFF), "low": key & np.uint64(0xFFFF)}
+    return {name: part.astype(FOUND[name]) for name, part in parts.items()}
+
+
+def join_keys(rows: dict[str, np.ndarray]) -> np.ndarray:
+    high, middle, low = (rows[x].astype(np.uint64) for x in ("high", "middle", "low"))
+    return high << np.uint64(32) | middle << np.uint64(16) | low
+
+
 def count(keys: list[np.ndarray], weights: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, and the sum of the weights of each."""
     key, weight = np.concatenate(keys), np.concatenate(weights)
@@ -42,7 +57,7 @@ def block_counts(table: pa.Table) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
         row, at = tokens(rows.column("text"))
         training = np.repeat(~rows.column("held_out").to_numpy(zero_copy_only=False), np.diff(at))
         words.append(count([row[1:]], [training]))
-        pairs.append(count([ngram_hashes(row, 2)], [training]))
+        pairs.append(count([pair_hashes(row)], [training]))
     return tuple(count(*map(list, zip(*found))) for found in (words, pairs))
 
 
@@ -67,13 +82,13 @@ class BackoffAutomaton:
         """Read tokens from left to right: model and base log-probabilities of all but the first, and their counts."""
         seen = look_up(*self.words, row)
         plain = (seen[1:] + 0.1) / self.mass
-        state, arc = seen[:-1], look_up(*self.pairs, ngram_hashes(row, 2))
+        state, arc = seen[:-1], look_up(*self.pairs, pair_hashes(row))
         failure = np.log10(self.prior / (state + self.prior)) + np.log10(plain)
         direct = np.log10((arc + self.prior * plain) / (state + self.prior))
         return np.where(arc > 0, direct, failure), np.log10(plain), seen[1:]
 
 
-def score_documents(docs: DataFrame, held_out: Column, prior: float = 50.0) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, prior: float = 200.0) -> DataFrame:
     """The log10 probability of each text under a model of the texts that are not held out.
 
     White space separates words, A to Z count as a to z, and each text has one
@@ -90,7 +105,7 @@ def score_documents(docs: DataFrame, held_out: Column, prior: float = 50.0) -> D
     base_score (words alone) and score.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(1, partitions // 2)
+    blocks = max(1, partitions // 3)
     texts = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"),
         F.col("doc_id").cast("long"),
@@ -102,12 +117,13 @@ def score_documents(docs: DataFrame, held_out: Column, prior: float = 50.0) -> D
         number = block.column("block")[0].as_py()
         batches = []
         for pair, (keys, n) in enumerate(block_counts(block)):
-            rows = {"block": np.full(len(keys), number), "key": keys, "n": n, "pair": np.full(len(keys), pair)}
+            rows = {"block": np.full(len(keys), number), "n": n, "pair": np.full(len(keys), pair), **split_keys(keys)}
             batches += deal(COUNTS, rows, keys, partitions)
         return packed_table(COUNTS, batches)
 
     def answer(part: pa.Table) -> pa.Table:
         rows = unpack(COUNTS, part)
+        rows = {"key": join_keys(rows), "block": rows["block"], "n": rows["n"], "pair": rows["pair"]}
         order = np.argsort(rows["key"])
         rows = {k: x[order] for k, x in rows.items()}
         new = starts(rows["key"])
@@ -123,7 +139,9 @@ def score_documents(docs: DataFrame, held_out: Column, prior: float = 50.0) -> D
         return pa.table(
             {
                 "part": pa.array(range(blocks), pa.int32()),
-                "key": pa.array([key[g].tobytes() for g in groups], pa.binary()),
+                **{
+                    name: pa.array([x[g].tobytes() for g in groups], pa.binary()) for name, x in split_keys(key).items()
+                },
                 "n": pa.array([n[g].astype(np.uint32).tobytes() for g in groups], pa.binary()),
                 "total": pa.array([int(total[words].sum())] * blocks, pa.int64()),
                 "distinct": pa.array([int(words.sum())] * blocks, pa.int64()),
@@ -132,8 +150,9 @@ def score_documents(docs: DataFrame, held_out: Column, prior: float = 50.0) -> D
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         found = unpack(FOUND, answers)
-        order = np.argsort(found["key"])
-        shared, n = found["key"][order], found["n"][order].astype(np.int64)
+        shared = join_keys(found)
+        order = np.argsort(shared)
+        shared, n = shared[order], found["n"][order].astype(np.int64)
         total, distinct = (sum(answers.column(x).to_pylist()) for x in ("total", "distinct"))
         known = []
         for keys, own in block_counts(block) if block.num_rows else ():
@@ -156,7 +175,7 @@ def score_documents(docs: DataFrame, held_out: Column, prior: float = 50.0) -> D
         return table.append_column("train_tokens", pa.array([total] * table.num_rows, pa.int64()))
 
     asked = texts.groupBy("block").applyInArrow(ask, packed_schema(COUNTS))
-    answered = asked.groupBy("part").applyInArrow(answer, "part int, key binary, n binary, total long, distinct long")
+    answered = asked.groupBy("part").applyInArrow(answer, f"{packed_schema(FOUND)}, total long, distinct long")
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, train_tokens long"
     )
