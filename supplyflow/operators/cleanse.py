@@ -105,7 +105,7 @@ def normalize_municipality(producers: DataFrame, municipalities: DataFrame) -> D
     towns = towns.groupBy("town_key").agg(F.collect_list("town").alias("towns"))
     spellings = producers.select("municipality").where(F.col("municipality").isNotNull()).distinct()
     keyed = spellings.select("municipality", fold_text("municipality").alias("town_key"))
-    candidates = keyed.join(F.broadcast(towns), "town_key", "inner")
+    candidates = keyed.join(towns, "town_key", "inner")
     # Prefer the listed spelling equal to the raw one, then the lowest spelling.
     ranked = F.transform(
         "towns",

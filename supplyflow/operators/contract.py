@@ -203,10 +203,10 @@ def check_ranges(tables: dict[str, DataFrame]) -> DataFrame:
 def with_known_town(producers: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Adds ``known_town``: whether the raw town is spelled exactly as a listed one.
 
-    The list is a fixed reference table of a few dozen rows, so it is broadcast.
+    Spark broadcasts the list while it is small.
     """
     towns = municipalities.select("municipality").distinct().withColumn("known_town", F.lit(True))
-    return producers.join(F.broadcast(towns), "municipality", "left").withColumn(
+    return producers.join(towns, "municipality", "left").withColumn(
         "known_town", F.coalesce(F.col("known_town"), F.lit(False))
     )
 

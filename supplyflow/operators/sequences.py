@@ -34,11 +34,15 @@ def sorted_buckets(df: DataFrame, partitions: int | None = None) -> DataFrame:
     distinct, so a run of equal keys is also split; copies are
     interchangeable, and the tiebreak is derived from the scan position, so a
     retried task assigns the same values.
+
+    The rows are kept in the checkpoint folder: each range partitioning samples
+    its own boundaries, so branches of a job that evaluated it again would
+    disagree about the buckets.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tied = df.withColumn("_tie", F.monotonically_increasing_id())
     ranged = tied.repartitionByRange(n, "vehicle_id", *ORDER, "_tie")
-    return ranged.withColumn("_bucket", F.spark_partition_id())
+    return ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint()
 
 
 def impute_moving_average(pickups: DataFrame, window: int = 5) -> DataFrame:
@@ -166,10 +170,11 @@ def rank_rows(df: DataFrame, order: Sequence, name: str = "rank", partitions: in
 
     A window without a partition key would sort every row in one task. Here
     rows are range-partitioned on ``order``, numbered within each range, and
-    shifted by the row counts of the ranges before it (one row per range).
+    shifted by the row counts of the ranges before it (one row per range). The
+    ranges are kept in the checkpoint folder, so both steps see the same ones.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     )

@@ -105,7 +105,7 @@ def validate_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: s
         rules = contract.table_rules(tables, table)
         names = [name for name, _ in rules.rules]
         annotated = contract.annotate(rules, tables[table].columns)
-        write_table(annotated.withColumn("quarantined", F.size("rules") > 0), path_in(folder, table), ["quarantined"])
+        write_table(annotated.withColumn("quarantined", F.size("rules") > 0), path_in(folder, table), ["quarantined"], rebalance=False)
         split = stored_split(spark, folder, table, tables[table].schema)
         wide = split.agg(*contract.rule_count_columns(names))
         pairs = ", ".join(f"'{name}', r{i}" for i, name in enumerate(names))

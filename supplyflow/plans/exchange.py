@@ -39,7 +39,7 @@ def ingest_table(spark: SparkSession, csv_path: str, table: str, folder: str, ra
     """
     parsed = parse_csv(spark, csv_path, SCHEMAS[table], table if raw_headers else None)
     flagged = parsed.withColumn("corrupt", F.col(CORRUPT_COLUMN).isNotNull())
-    write_table(flagged, path_in(folder, table), ["corrupt"])
+    write_table(flagged, path_in(folder, table), ["corrupt"], rebalance=False)
 
 
 def ingested(spark: SparkSession, folder: str, table: str) -> DataFrame:

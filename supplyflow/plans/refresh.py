@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,10 +173,14 @@ class IncrementalStore:
         return df.select(*[f.name for f in BATCHES.fields])
 
     def committed(self) -> list[str]:
+        return sorted(self.committed_rows())
+
+    def committed_rows(self) -> dict[str, int | None]:
+        """How many landed rows each committed increment held, where it was told."""
         ledger = self._read("ledger", {"increment": "string"})
         if ledger is None:
-            return []
-        return sorted(r["increment"] for r in ledger.select("increment").distinct().collect())
+            return {}
+        return {r["increment"]: r["landed_rows"] for r in ledger.select("increment", "landed_rows").collect()}
 
     def apply(
         self,
@@ -183,6 +188,7 @@ class IncrementalStore:
         pickups: DataFrame | None,
         batches: DataFrame | None,
         producers: DataFrame,
+        landed_rows: int | None = None,
     ) -> None:
         """Store one increment of landed pickups and batch rows, then consolidate
         the collection days it touched and record it in the ledger."""
@@ -196,7 +202,9 @@ class IncrementalStore:
             verdicts = batches.select(*[f.name for f in BATCHES.fields]).withColumn("increment", F.lit(increment))
             write_days_and_increment(verdicts, self._path("verdicts"), ["received_on", "increment"])
         ledger = self.spark.range(1).select(
-            F.lit(increment).alias("increment"), F.current_timestamp().alias("committed_at")
+            F.lit(increment).alias("increment"),
+            F.current_timestamp().alias("committed_at"),
+            F.lit(landed_rows).cast("long").alias("landed_rows"),
         )
         write_days_and_increment(ledger, self._path("ledger"), ["increment"])
 
@@ -271,8 +279,11 @@ def incremental_refresh(
     store: str | None = None,
 ) -> DataFrame:
     """Store the state landed before ``cutoff``, apply everything landed from it
-    as one increment (late rows included), and return the refreshed supplier mart."""
-    folder = store or job_folder(spark, "incremental_refresh", data_dir)
+    as one increment (late rows included), and return the refreshed supplier mart.
+
+    Every run builds its state in a new folder of the store, so rows of an
+    earlier run, perhaps with another cutoff, never count again."""
+    folder = path_in(store or job_folder(spark, "incremental_refresh", data_dir), f"run-{uuid.uuid4().hex}")
     t = RawTables(spark, data_dir)
     s = IncrementalStore(spark, folder)
     edge = ntz_literal(cutoff)
@@ -283,10 +294,10 @@ def incremental_refresh(
     return s.refresh_marts(t.producers, t.vehicles)
 
 
-def landing_dates(pickups: DataFrame, batches: DataFrame) -> list[dt.date]:
-    """Distinct calendar dates of ``loaded_at`` over both facts, ascending (one per day)."""
+def landing_dates(pickups: DataFrame, batches: DataFrame) -> dict[dt.date, int]:
+    """Calendar dates of ``loaded_at`` over both facts, ascending, with the rows landed on each."""
     dates = pickups.select(to_day("loaded_at").alias("d")).union(batches.select(to_day("loaded_at").alias("d")))
-    return [r["d"] for r in dates.distinct().orderBy("d").collect()]
+    return {r["d"]: r["count"] for r in dates.groupBy("d").count().orderBy("d").collect()}
 
 
 def backfill_by_day(
@@ -297,20 +308,20 @@ def backfill_by_day(
 ) -> DataFrame:
     """Apply landed rows one landing date at a time, oldest first, each committed
     before the next. Dates already in the ledger are skipped, so a stopped run
-    resumes where it ended. ``stop_after`` stops after that many new increments."""
+    resumes where it ended; a date that has gained rows since is applied again. ``stop_after`` stops after that many new increments."""
     folder = store or job_folder(spark, "backfill_by_day", data_dir)
     t = RawTables(spark, data_dir)
     s = IncrementalStore(spark, folder)
-    done = set(s.committed())
+    done = s.committed_rows()
     applied = 0
-    for day in landing_dates(t.pickups, t.batches):
+    for day, landed_rows in landing_dates(t.pickups, t.batches).items():
         key = day.isoformat()
-        if key in done:
+        if key in done and done[key] == landed_rows:
             continue
         if stop_after is not None and applied >= stop_after:
             break
         on_day = to_day("loaded_at") == F.lit(day)
-        s.apply(key, t.pickups.where(on_day), t.batches.where(on_day), t.producers)
+        s.apply(key, t.pickups.where(on_day), t.batches.where(on_day), t.producers, landed_rows)
         applied += 1
     return s.refresh_marts(t.producers, t.vehicles)
 

@@ -31,9 +31,10 @@ def rebalanced(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
     """Store ``df`` as Parquet at ``path``, replacing what was there.
 
-    Pass ``rebalance=False`` for a sorted result whose files should keep its order.
+    Rows are shuffled only for a partitioned table. Pass ``rebalance=False`` to
+    avoid that where the partitions are few.
     """
-    writer = (rebalanced(df, partition_by) if rebalance else df).write.mode("overwrite").format("parquet")
+    writer = (rebalanced(df, partition_by) if rebalance and partition_by else df).write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -53,16 +53,21 @@ def synth_dataset(
     """Synthesise a raw data set as large as the given pickups table and save it
     as headed CSV folders; returns the row count of each saved table.
 
-    Producers, trucks and pickups are generated from ``spark.range``; batches
+    Producers, trucks and pickups are generated from ``spark.range``, with towns
+    taken from the given list of known ones; batches
     are derived from the pickups, one per truck-day.
     """
     folder = path_in(store or job_folder(spark, "synth_dataset", data_dir), "csv")
-    n = RawTables(spark, data_dir).pickups.count()
+    raw = RawTables(spark, data_dir)
+    n = raw.pickups.count()
+    # The list of known towns is a fixed reference table.
+    listed = raw.municipalities.where("municipality is not null").select("municipality").distinct()
+    towns = [row["municipality"] for row in listed.orderBy("municipality").collect()] or [None]
     producers_n = max(1, n // PICKUPS_PER_PRODUCER)
     vehicles_n = max(1, n // PICKUPS_PER_TRUCK)
     pickups = synth.synth_pickups(spark, n, producers_n, vehicles_n, seed, as_of)
     tables = {
-        "producers": synth.synth_producers(spark, producers_n, seed),
+        "producers": synth.synth_producers(spark, producers_n, seed, towns),
         "vehicles": synth.synth_vehicles(spark, vehicles_n, seed),
         "pickups": pickups,
         "batches": synth.derive_batches(pickups, seed),

@@ -78,7 +78,7 @@ def storage_root(spark: SparkSession) -> str:
 
 # Version of the stored layout (tables, sinks, checkpoints). Changing what a job
 # stores changes this, so a job never resumes from state it can no longer read.
-STORE_LAYOUT = "layout-2"
+STORE_LAYOUT = "layout-3"
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:

@@ -83,7 +83,7 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 def test_matches_reference_sql(spark, name, data):
-    from conftest import data_root
+    from data_sets import data_root
 
     folder = os.path.join(data_root(), data)
     query, sql = CASES[name]

@@ -1,6 +1,7 @@
 """Stored runs: reruns are idempotent, increments can be re-applied, and a
 stopped backfill resumes to the same result."""
 
+import datetime as dt
 import os
 
 from compare import diff_rows, duck, rows_of_spark, rows_of_sql
@@ -51,6 +52,26 @@ def test_backfill_resumes_after_a_stop(spark, sf_small, scratch):
     assert store.committed() == sorted(d.isoformat() for d in dates)
 
 
+def test_another_cutoff_in_the_same_store(spark, sf_small, scratch):
+    expected = rows_of_sql(duck(sf_small), marts_sql.SUPPLIER_KPIS_SQL)
+    for day in (20, 25):
+        result = refresh.incremental_refresh(spark, sf_small, dt.datetime(2026, 3, day), store=scratch)
+        assert not diff_rows(rows_of_spark(result), expected)
+
+
+def test_date_that_gains_rows_is_applied_again(spark, sf_small, scratch):
+    """The first run sees tables in which some rows of the last dates have not landed yet."""
+    t = RawTables(spark, sf_small)
+    early = os.path.join(scratch, "early")
+    for name in ("producers", "vehicles", "batches"):
+        t.read(name).write.parquet(os.path.join(early, f"{name}.parquet"))
+    t.pickups.where("loaded_at < '2026-03-30 08:00:00'").write.parquet(os.path.join(early, "pickups.parquet"))
+    store = os.path.join(scratch, "store")
+    refresh.backfill_by_day(spark, early, store=store)
+    result = refresh.backfill_by_day(spark, sf_small, store=store)
+    assert not diff_rows(rows_of_spark(result), rows_of_sql(duck(sf_small), marts_sql.SUPPLIER_KPIS_SQL))
+
+
 def test_upsert_twice_is_idempotent(spark, sf_small, scratch):
     first = sorted(tuple(r) for r in refresh.upsert_pickups(spark, sf_small, store=scratch).collect())
     path = os.path.join(scratch, "pickups")

@@ -3,8 +3,12 @@
 import math
 import random
 
+import duckdb
+import pytest
 from builders import ts, write_tables
+from data_sets import data_root
 
+from supplyflow.operators.history_sql import REFRIGERATION_FAILURE_RUNS_SQL
 from supplyflow.plans import history
 
 
@@ -141,3 +145,20 @@ def test_one_hot_truck_day_with_copies_is_split(spark, scratch):
         else:
             want.append((r[0], round(r[5], 9), False))
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("partitions", [8, 64, 200])
+def test_warm_runs_do_not_depend_on_partitions(spark, partitions):
+    """All runs of a larger table are found, also where Spark may not reuse a shuffle."""
+    folder = f"{data_root()}/sf0.1"
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.exchange.reuse")}
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        found = history.refrigeration_failure_runs(spark, folder).count()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    with duckdb.connect() as db:
+        db.execute(f"create view pickups as from '{folder}/pickups.parquet'")
+        assert found == len(db.execute(REFRIGERATION_FAILURE_RUNS_SQL).fetchall())

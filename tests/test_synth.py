@@ -107,5 +107,6 @@ def test_synthetic_dataset(spark, sf_small, scratch):
     days = pickups.select("vehicle_id", F.to_date("collected_at").alias("received_on")).distinct()
     assert batches.count() == days.count() == counts["batches"]
     assert batches.join(days, ["vehicle_id", "received_on"], "left_anti").count() == 0
-    assert producers.where(~F.col("municipality").isin(synth.MUNICIPALITIES)).count() == 0
+    known = spark.read.parquet(os.path.join(sf_small, "municipalities.parquet"))
+    assert producers.join(known, "municipality", "left_anti").count() == 0
     assert vehicles.where(~F.col("plate").rlike(r"\A[A-Z]{3}[0-9][A-Z][0-9]{2}\z")).count() == 0
