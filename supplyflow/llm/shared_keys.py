@@ -24,7 +24,10 @@ PACKED = "part int, owner binary, size binary, run binary, keys binary, counts b
 BATCH_KEYS = 500_000
 
 #: Bytes of a key that are sent and compared.
-KEY_BYTES = 6
+KEY_BYTES = 5
+
+#: A part is searched in so many shares of its keys, which bounds a task's memory.
+SHARES = 4
 
 #: Parts that keys are dealt into for each shuffle partition; a task holds one part at a time.
 PARTS_PER_PARTITION = 1
@@ -88,8 +91,8 @@ def shared_keys(
     key an unsigned 32-bit number that grows with the number of owners), for
     owners that share at least one key and least_share * size keys. With
     count_repeats, a key that one owner gives twice counts as shared. Keys come
-    back with their lowest 48 bits: two sets of a thousand keys each then seem
-    to share one that they don't with a chance of 4e-9.
+    back with their lowest 40 bits: two sets of a thousand keys each then seem
+    to share one that they don't with a chance of 1e-6.
     """
     homes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = PARTS_PER_PARTITION * homes
@@ -101,8 +104,10 @@ def shared_keys(
             n = [len(keys) for _, _, keys in waiting]
             owner = np.repeat(np.array([owner for owner, _, _ in waiting], dtype=np.int64), n)
             size = np.repeat(np.array([size for _, size, _ in waiting], dtype=np.int32), n)
-            key = np.concatenate([keys for _, _, keys in waiting]) & np.uint64((1 << 8 * KEY_BYTES) - 1)
-            yield from _deal(owner, size, key, np.ones(len(key), np.uint32), key, parts)
+            key = np.concatenate([keys for _, _, keys in waiting])
+            sent = key & np.uint64((1 << 8 * KEY_BYTES) - 1)
+            # All 64 bits choose the part, so keys that are compared agree in more bits than are sent.
+            yield from _deal(owner, size, sent, np.ones(len(key), np.uint32), key, parts)
 
         held = 0
         for found in keys_of(batches):
@@ -115,18 +120,30 @@ def shared_keys(
             yield from flush()
 
     def common(part: pa.Table) -> pa.Table:
-        owner, size, key, _ = _unpack(part)
-        order = np.argsort(key)
-        by_key, by_owner = key[order], owner[order]
-        first = np.flatnonzero(np.concatenate([[True], by_key[1:] != by_key[:-1]]))
-        differs = np.concatenate([[0], np.cumsum((by_owner[1:] != by_owner[:-1]) & (by_key[1:] == by_key[:-1])), [0]])
-        differs[-1] = differs[-2]
-        stop = np.append(first[1:], len(key))
-        several = stop - first > 1 if count_repeats else differs[stop - 1] > differs[first]
-        count = np.empty(len(key), dtype=np.uint32)
-        count[order] = np.repeat(np.where(several, stop - first, 0), stop - first)
-        kept = count > 0
-        owner, size, key, count = owner[kept], size[kept], key[kept], count[kept]
+        found = []
+        for share in range(SHARES):
+            own = []
+            for k in range(part.num_rows):
+                owner, size, key, _ = _unpack(part.slice(k, 1))
+                chosen = key % np.uint64(SHARES) == share
+                own.append((owner[chosen], size[chosen], key[chosen]))
+            owner, size, key = (np.concatenate(x) for x in zip(*own))
+            if not len(key):
+                continue
+            order = np.argsort(key)
+            by_key, by_owner = key[order], owner[order]
+            same = by_key[1:] == by_key[:-1]
+            first = np.flatnonzero(np.concatenate([[True], ~same]))
+            n = np.diff(np.append(first, len(key)))
+            if count_repeats:
+                several = n > 1
+            else:
+                several = np.add.reduceat(np.append(False, same & (by_owner[1:] != by_owner[:-1])), first) > 0
+            kept = np.repeat(several, n)
+            count = np.repeat(n, n)[kept].astype(np.uint32)
+            order = order[kept]
+            found.append((owner[order], size[order], key[order], count))
+        owner, size, key, count = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(owner, kind="stable")
         found = list(_deal(owner[order], size[order], key[order], count[order], owner[order].view(np.uint64), homes))
         return pa.Table.from_batches(found, pa.schema(_SCHEMA))

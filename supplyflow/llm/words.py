@@ -94,6 +94,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BY
             stop = max(row + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(row, stop - row)
             row = stop
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass
