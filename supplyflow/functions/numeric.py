@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Scale used for exact sums: volumes carry 2 decimals, distances 1, costs 2 and
-# distance x cost 3, so 4 decimals hold every input and product exactly.
-EXACT_SCALE = 4
-EXACT_TYPE = DecimalType(38, EXACT_SCALE)
+# Sums are exact for values of up to 10 decimals; what the raw tables hold has at most 2.
+EXACT_TYPE = DecimalType(38, 10)
+# The product of two of these is a decimal(37, 14), so it loses no digit.
+FACTOR_TYPE = DecimalType(18, 7)
 
 
 def col_(c: Column | str) -> Column:
@@ -52,16 +52,26 @@ def exact_sum(c: Column | str) -> Column:
     )
 
 
-def exact_sum_of_products(a: Column | str, b: Column | str) -> Column:
-    """Exact sum of ``a * b`` for two decimal-valued double columns."""
+def rounded_sum_of_products(a: Column | str, b: Column | str, places: int) -> Column:
+    """Exact sum of ``a * b`` for two decimal-valued double columns, rounded half
+    away from zero before it becomes a double."""
     a, b = col_(a), col_(b)
     finite = is_finite(a) & is_finite(b)
     nonfinite = F.max(F.when(a.isNotNull() & b.isNotNull(), ~finite))
-    # decimal(20,4) x decimal(20,4) is typed decimal(38,6): exact for these inputs.
-    product = a.cast(DecimalType(20, EXACT_SCALE)) * b.cast(DecimalType(20, EXACT_SCALE))
-    return F.when(nonfinite, F.sum(a * b)).otherwise(
-        F.sum(F.when(finite, product)).cast("double")
-    )
+    product = F.when(finite, a).cast(FACTOR_TYPE) * F.when(finite, b).cast(FACTOR_TYPE)
+    return F.when(nonfinite, F.sum(a * b)).otherwise(F.round(F.sum(product), places).cast("double"))
+
+
+def rounded_product(a: Column | str, b: Column | str, places: int) -> Column:
+    """``a * b`` of two decimal-valued doubles, rounded half away from zero.
+
+    The product is formed and rounded as a decimal, so a tie such as
+    1.1 x 2.05 = 2.255 is seen as one. Factors that do not fit (NaN, infinite,
+    or 10^11 and more) are multiplied as doubles.
+    """
+    a, b = col_(a), col_(b)
+    exact = F.round(a.try_cast(FACTOR_TYPE) * b.try_cast(FACTOR_TYPE), places).cast("double")
+    return F.coalesce(exact, round_half_away(a * b, places))
 
 
 def safe_ratio(num: Column | str, den: Column | str) -> Column:

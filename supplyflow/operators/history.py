@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyflow.functions.numeric import exact_sum, exact_sum_of_products, round_half_away
+from supplyflow.functions.numeric import exact_sum, round_half_away, rounded_sum_of_products
 from supplyflow.functions.time import to_day
 
 ATTRIBUTES = ("plate", "capacity_l", "cost_per_km")
@@ -147,12 +147,12 @@ def freight_cost_point_in_time(clean: DataFrame, snapshots: DataFrame) -> DataFr
         F.sum("stops").cast("long").alias("stops"),
         F.sum(F.when(has_cost, F.col("stops")).otherwise(0)).cast("long").alias("priced_stops"),
         exact_sum("km").alias("km"),
-        exact_sum_of_products(F.when(has_cost, F.col("km")), F.col("cost_in_force")).alias("freight"),
+        rounded_sum_of_products(F.when(has_cost, F.col("km")), "cost_in_force", 2).alias("freight_cost"),
     )
     return agg.select(
         "vehicle_id",
         "stops",
         "priced_stops",
         round_half_away("km", 1).alias("total_km"),
-        round_half_away("freight", 2).alias("freight_cost"),
+        "freight_cost",
     )

@@ -52,7 +52,7 @@ p AS (SELECT c.vehicle_id, c.distance_km, s.cost_per_km AS cost
                             WHERE s2.vehicle_id = c.vehicle_id AND s2.snapshot_on <= CAST(c.collected_at AS DATE)))
 SELECT vehicle_id, count(*) AS stops, count(*) FILTER (WHERE cost IS NOT NULL) AS priced_stops,
        round(sum(distance_km::DECIMAL(38,4))::DOUBLE, 1) AS total_km,
-       round(sum(CASE WHEN cost IS NOT NULL THEN distance_km::DECIMAL(38,4) * cost::DECIMAL(38,4) END)::DOUBLE, 2)
+       round(sum(CASE WHEN cost IS NOT NULL THEN distance_km::DECIMAL(18,4) * cost::DECIMAL(18,4) END), 2)::DOUBLE
            AS freight_cost
 FROM p GROUP BY vehicle_id
 """

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyflow.functions.numeric import exact_sum, percent, round_half_away, safe_ratio
+from supplyflow.functions.numeric import exact_sum, percent, round_half_away, rounded_product, safe_ratio
 from supplyflow.functions.time import to_day
-from supplyflow.operators.rollups import batch_verdicts, daily_totals, is_rejected, truck_day_totals
+from supplyflow.operators.rollups import batch_verdicts, is_rejected, truck_day_totals
 
 SUPPLIER_KEYS = ("farm_name", "municipality")
 FLEET_KEYS = ("plate", "capacity_l", "cost_per_km")
@@ -23,7 +23,7 @@ FLEET_KEYS = ("plate", "capacity_l", "cost_per_km")
 def daily_with_verdicts(daily: DataFrame, batches: DataFrame) -> DataFrame:
     """Producer-truck-day volumes with the status and reason of that truck-day's batch.
 
-    ``daily`` is the producer-truck-day rollup (see ``rollups.daily_totals``).
+    ``daily`` is the producer-truck-day rollup (see ``rollups.known_daily_totals``).
     Left join: a rollup row without a batch keeps null status; a truck-day with
     two batch rows counts that rollup row twice, as the mart defines.
     """
@@ -60,7 +60,7 @@ def supplier_measures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def supplier_kpis(
-    clean: DataFrame,
+    daily: DataFrame,
     batches: DataFrame,
     producers: DataFrame,
     keys: Sequence[str] = SUPPLIER_KEYS,
@@ -68,16 +68,6 @@ def supplier_kpis(
     """Supplier risk mart: per farm name and town (or ``keys``), active days,
     volume, volume in rejected truck loads, risk percentage, rejected rows and
     the most frequent rejection reason, ordered by risk descending."""
-    return supplier_kpis_from_daily(daily_totals(clean), batches, producers, keys)
-
-
-def supplier_kpis_from_daily(
-    daily: DataFrame,
-    batches: DataFrame,
-    producers: DataFrame,
-    keys: Sequence[str] = SUPPLIER_KEYS,
-) -> DataFrame:
-    """Supplier risk mart from a stored producer-truck-day rollup."""
     rows = daily_with_verdicts(daily, batches)
     names = producers.select("producer_id", *[k for k in keys if k != "producer_id"])
     named = rows.join(names, "producer_id", "inner")
@@ -88,9 +78,9 @@ def order_supplier_mart(mart: DataFrame, keys: Sequence[str] = SUPPLIER_KEYS) ->
     return mart.orderBy(F.desc_nulls_last("risk_pct"), *[F.asc_nulls_last(k) for k in keys])
 
 
-def supplier_kpis_by_producer(clean: DataFrame, batches: DataFrame, producers: DataFrame) -> DataFrame:
+def supplier_kpis_by_producer(daily: DataFrame, batches: DataFrame, producers: DataFrame) -> DataFrame:
     """Supplier risk mart keyed by producer id, so same-named farms stay apart."""
-    rows = daily_with_verdicts(daily_totals(clean), batches)
+    rows = daily_with_verdicts(daily, batches)
     measures = supplier_measures(rows, ["producer_id"])
     names = producers.select("producer_id", "farm_name", "municipality")
     out = measures.join(names, "producer_id", "inner")
@@ -107,12 +97,8 @@ def supplier_kpis_by_producer(clean: DataFrame, batches: DataFrame, producers: D
     )
 
 
-def _fleet_inputs(clean: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Truck-day totals of cleansed pickups on trucks in the register, with truck attributes."""
-    return _fleet_inputs_from_daily(daily_totals(clean), vehicles)
-
-
-def _fleet_inputs_from_daily(daily: DataFrame, vehicles: DataFrame) -> DataFrame:
+def _fleet_inputs(daily: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Truck-day totals on trucks in the register, with truck attributes."""
     per_day = truck_day_totals(daily)
     return per_day.join(
         vehicles.select("vehicle_id", "plate", "capacity_l", "cost_per_km"), "vehicle_id", "inner"
@@ -133,21 +119,16 @@ def fleet_measures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         "stops",
         "operating_days",
         round_half_away("km", 1).alias("total_km"),
-        round_half_away(freight, 2).alias("freight_cost"),
+        rounded_product("km", "cost_per_km", 2).alias("freight_cost"),
         percent("volume", F.col("operating_days") * F.col("capacity_l"), 2).alias("occupancy_pct"),
         round_half_away(safe_ratio(freight, "volume"), 4).alias("cost_per_litre"),
         "sensor_alerts",
     )
 
 
-def fleet_kpis(clean: DataFrame, vehicles: DataFrame) -> DataFrame:
+def fleet_kpis(daily: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Fleet efficiency mart per (plate, capacity, cost per km); cost is not shown."""
-    return fleet_kpis_from_daily(daily_totals(clean), vehicles)
-
-
-def fleet_kpis_from_daily(daily: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Fleet efficiency mart from a stored producer-truck-day rollup."""
-    measures = fleet_measures(_fleet_inputs_from_daily(daily, vehicles), list(FLEET_KEYS))
+    measures = fleet_measures(_fleet_inputs(daily, vehicles), list(FLEET_KEYS))
     return measures.select(
         "plate",
         "capacity_l",
@@ -170,10 +151,10 @@ def order_fleet_mart(mart: DataFrame) -> DataFrame:
     )
 
 
-def fleet_kpis_by_vehicle(clean: DataFrame, vehicles: DataFrame) -> DataFrame:
+def fleet_kpis_by_vehicle(daily: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Fleet efficiency mart keyed by truck id, showing each truck's cost per km."""
     keys = ["vehicle_id", *FLEET_KEYS]
-    measures = fleet_measures(_fleet_inputs(clean, vehicles), keys)
+    measures = fleet_measures(_fleet_inputs(daily, vehicles), keys)
     return measures.select(
         "vehicle_id",
         "plate",
@@ -189,10 +170,9 @@ def fleet_kpis_by_vehicle(clean: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
-def daily_fleet_kpis(clean: DataFrame, vehicles: DataFrame) -> DataFrame:
+def daily_fleet_kpis(daily: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Per truck and day: stops, kilometres, volume, tank occupancy and freight cost."""
-    rows = _fleet_inputs(clean, vehicles)
-    freight = F.col("distance_km") * F.col("cost_per_km")
+    rows = _fleet_inputs(daily, vehicles)
     return rows.select(
         "vehicle_id",
         "day",
@@ -200,7 +180,7 @@ def daily_fleet_kpis(clean: DataFrame, vehicles: DataFrame) -> DataFrame:
         round_half_away("distance_km", 1).alias("total_km"),
         round_half_away("volume_l", 2).alias("volume_l"),
         percent("volume_l", "capacity_l", 2).alias("occupancy_pct"),
-        round_half_away(freight, 2).alias("freight_cost"),
+        rounded_product("distance_km", "cost_per_km", 2).alias("freight_cost"),
     )
 
 

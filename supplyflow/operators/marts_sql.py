@@ -103,7 +103,7 @@ agg AS (
     FROM j GROUP BY ALL
 )
 SELECT {", ".join(select_keys)}, stops, operating_days, round(km, 1) AS total_km,
-       round(km * cost_per_km, 2) AS freight_cost,
+       round(km::DECIMAL(18,4) * cost_per_km::DECIMAL(18,4), 2)::DOUBLE AS freight_cost,
        round(vol / NULLIF(operating_days * capacity_l, 0) * 100, 2) AS occupancy_pct,
        round(km * cost_per_km / NULLIF(vol, 0), 4) AS cost_per_litre, sensor_alerts
 FROM agg
@@ -121,6 +121,6 @@ DAILY_FLEET_KPIS_SQL = f"""
 {_FLEET_ROWS}
 SELECT vehicle_id, day, stops, round(km::DOUBLE, 1) AS total_km, round(vol::DOUBLE, 2) AS volume_l,
        round(vol::DOUBLE / NULLIF(capacity_l, 0) * 100, 2) AS occupancy_pct,
-       round(km::DOUBLE * cost_per_km, 2) AS freight_cost
+       round(km::DECIMAL(18,4) * cost_per_km::DECIMAL(18,4), 2)::DOUBLE AS freight_cost
 FROM j
 """

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyflow.functions.numeric import exact_sum, is_finite, percent, round_half_away, safe_ratio
+from supplyflow.functions.numeric import exact_sum, percent, round_half_away, rounded_product, safe_ratio
 from supplyflow.functions.time import hours_between, to_day
 from supplyflow.operators.contract import temperature_excursion
-from supplyflow.operators.rollups import daily_totals, is_rejected, truck_day_totals
+from supplyflow.operators.rollups import is_rejected, truck_day_totals
 
 # Reason the plant records when heat spoiled the load.
 TEMPERATURE_REASON = "Temperatura"
@@ -24,14 +24,10 @@ def rejected_batches(batches: DataFrame) -> DataFrame:
     return batches.where(is_rejected())
 
 
-def trace_rejections(batches: DataFrame, clean: DataFrame) -> DataFrame:
+def trace_rejections(batches: DataFrame, daily: DataFrame) -> DataFrame:
     """Each rejected batch row with every producer whose milk was on that truck-day,
-    that producer's volume and its share of the load."""
-    return trace_from_daily(batches, daily_totals(clean))
-
-
-def trace_from_daily(batches: DataFrame, daily: DataFrame) -> DataFrame:
-    """Rejection trace from a producer-truck-day rollup (unrounded volumes)."""
+    that producer's volume and its share of the load, from unrounded
+    producer-truck-day totals."""
     shares = daily.select("producer_id", "vehicle_id", "day", "volume_l")
     loads = truck_day_totals(daily).select("vehicle_id", "day", F.col("volume_l").alias("load_l"))
     shares = shares.join(loads, ["vehicle_id", "day"], "inner")
@@ -60,9 +56,9 @@ def rejected_truck_days(batches: DataFrame) -> DataFrame:
     )
 
 
-def rejection_rate_by_producer(clean: DataFrame, batches: DataFrame, producers: DataFrame) -> DataFrame:
+def rejection_rate_by_producer(daily: DataFrame, batches: DataFrame, producers: DataFrame) -> DataFrame:
     """Share of each producer's pickup days on which a truck carrying its milk was rejected."""
-    routes = clean.select("producer_id", "vehicle_id", to_day("collected_at").alias("day")).distinct()
+    routes = daily.select("producer_id", "vehicle_id", "day")
     flagged = routes.join(rejected_truck_days(batches), ["vehicle_id", "day"], "left")
     producer_days = flagged.groupBy("producer_id", "day").agg(
         F.max(F.coalesce(F.col("rejected"), F.lit(False))).alias("rejected")
@@ -101,9 +97,9 @@ def rejection_rate_by_vehicle(batches: DataFrame) -> DataFrame:
     )
 
 
-def _rejected_load_totals(batches: DataFrame, clean: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Rejected batch rows with their load's stops, unrounded volume and freight."""
-    loads = truck_day_totals(daily_totals(clean))
+def _rejected_load_totals(batches: DataFrame, daily: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Rejected batch rows with their load's stops, unrounded volume and rounded freight."""
+    loads = truck_day_totals(daily)
     costs = vehicles.select("vehicle_id", "cost_per_km")
     rejected = rejected_batches(batches).select(
         "batch_id", "vehicle_id", F.col("received_on").alias("day"), "rejection_reason"
@@ -116,13 +112,13 @@ def _rejected_load_totals(batches: DataFrame, clean: DataFrame, vehicles: DataFr
         "rejection_reason",
         F.coalesce(F.col("stops"), F.lit(0)).cast("long").alias("stops"),
         F.col("volume_l").alias("lost_volume"),
-        (F.col("distance_km") * F.col("cost_per_km")).alias("freight"),
+        rounded_product("distance_km", "cost_per_km", 2).alias("freight_cost"),
     )
 
 
-def rejected_load_losses(batches: DataFrame, clean: DataFrame, vehicles: DataFrame) -> DataFrame:
+def rejected_load_losses(batches: DataFrame, daily: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Per rejected batch row: stops, discarded milk and freight spent collecting it."""
-    totals = _rejected_load_totals(batches, clean, vehicles)
+    totals = _rejected_load_totals(batches, daily, vehicles)
     return totals.select(
         "batch_id",
         "vehicle_id",
@@ -130,13 +126,13 @@ def rejected_load_losses(batches: DataFrame, clean: DataFrame, vehicles: DataFra
         "rejection_reason",
         "stops",
         round_half_away("lost_volume", 2).alias("lost_volume_l"),
-        round_half_away("freight", 2).alias("freight_cost"),
+        "freight_cost",
     )
 
 
-def rejection_reason_summary(batches: DataFrame, clean: DataFrame, vehicles: DataFrame) -> DataFrame:
+def rejection_reason_summary(batches: DataFrame, daily: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Rejected loads and lost volume per reason exactly as stored (null is a group)."""
-    totals = _rejected_load_totals(batches, clean, vehicles)
+    totals = _rejected_load_totals(batches, daily, vehicles)
     agg = totals.groupBy("rejection_reason").agg(
         F.count(F.lit(1)).alias("rejected_batches"),
         exact_sum("lost_volume").alias("lost"),
@@ -151,7 +147,7 @@ def rejection_reason_summary(batches: DataFrame, clean: DataFrame, vehicles: Dat
 def cold_chain_summary(pickups: DataFrame) -> DataFrame:
     """Per truck: valid readings, missing readings, excursions, mean and peak temperature."""
     t = F.col("temperature_c")
-    reading = t.isNotNull() & is_finite(t)
+    reading = t.isNotNull() & ~F.isnan(t)
     agg = pickups.groupBy("vehicle_id").agg(
         F.count_if(reading).alias("readings"),
         F.count_if(t.isNull()).alias("missing"),
@@ -169,11 +165,10 @@ def cold_chain_summary(pickups: DataFrame) -> DataFrame:
     )
 
 
-def producer_idle_capacity(clean: DataFrame, producers: DataFrame) -> DataFrame:
+def producer_idle_capacity(daily: DataFrame, producers: DataFrame) -> DataFrame:
     """How far each producer's delivered volume falls short of its declared capacity."""
     per_producer = (
-        daily_totals(clean)
-        .groupBy("producer_id")
+        daily.groupBy("producer_id")
         .agg(F.count_distinct("day").alias("active_days"), exact_sum("volume_l").alias("total"))
     )
     joined = per_producer.join(producers.select("producer_id", "daily_capacity_l"), "producer_id", "left")
@@ -196,7 +191,7 @@ def volume_anomalies(clean: DataFrame, z: float = 3.0) -> DataFrame:
     producer's rows are combined in every task instead of landing in one.
     """
     v = F.col("volume_l")
-    rows = clean.where(v.isNotNull() & is_finite(v)).select("pickup_id", "producer_id", "collected_at", "volume_l")
+    rows = clean.where(v.isNotNull() & ~F.isnan(v)).select("pickup_id", "producer_id", "collected_at", "volume_l")
     stats = rows.groupBy("producer_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("volume_l").alias("mean_volume_l"),

@@ -55,7 +55,7 @@ _LOSSES = f"""
 WITH {_CLEAN},
 losses AS (
     SELECT b.batch_id, b.vehicle_id, b.received_on, b.rejection_reason,
-           COALESCE(l.stops, 0)::BIGINT AS stops, l.vol::DOUBLE AS lost, l.km::DOUBLE * v.cost_per_km AS freight
+           COALESCE(l.stops, 0)::BIGINT AS stops, l.vol::DOUBLE AS lost, l.km::DECIMAL(18,4) * v.cost_per_km::DECIMAL(18,4) AS freight
     FROM batches b
     LEFT JOIN loads l ON l.vehicle_id = b.vehicle_id AND l.day = b.received_on
     LEFT JOIN vehicles v ON v.vehicle_id = b.vehicle_id
@@ -65,7 +65,7 @@ losses AS (
 REJECTED_LOAD_LOSSES_SQL = f"""
 {_LOSSES}
 SELECT batch_id, vehicle_id, received_on, rejection_reason, stops,
-       round(lost, 2) AS lost_volume_l, round(freight, 2) AS freight_cost
+       round(lost, 2) AS lost_volume_l, round(freight, 2)::DOUBLE AS freight_cost
 FROM losses
 """
 

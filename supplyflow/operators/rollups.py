@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from supplyflow.functions.numeric import exact_sum, round_half_away
 from supplyflow.functions.time import to_day
+from supplyflow.operators.cleanse import impute_temperature, known_producers
 
 # Status value that marks a rejected load; compared exactly, case and spaces matter.
 REJECTED = "Rejeitado"
@@ -39,13 +40,19 @@ def daily_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def daily_rollup(clean: DataFrame) -> DataFrame:
-    """Per producer, truck and collection day: stops, volume, kilometres, sensor failures."""
-    return daily_rollup_from_totals(daily_totals(clean))
+def known_daily_totals(pickups: DataFrame, producers: DataFrame) -> DataFrame:
+    """Totals of the raw pickups whose producer is in the register.
+
+    Equal to cleansing first, but the register is joined to one row per
+    producer, truck and day, so a producer with a large share of all pickups
+    brings only its truck-days to the join.
+    """
+    return known_producers(daily_totals(impute_temperature(pickups)), producers)
 
 
-def daily_rollup_from_totals(totals: DataFrame) -> DataFrame:
-    """The published rollup (rounded) from unrounded producer-truck-day totals."""
+def daily_rollup(totals: DataFrame) -> DataFrame:
+    """Per producer, truck and collection day: stops, volume, kilometres and sensor
+    failures, rounded for publishing, from unrounded totals."""
     return totals.select(
         "producer_id",
         "vehicle_id",

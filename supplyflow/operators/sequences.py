@@ -16,8 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyflow.functions.numeric import EXACT_TYPE, is_finite
-
 ORDER = ("collected_at", "pickup_id", "loaded_at")
 # Temperature assumed when no earlier reading can be averaged.
 FALLBACK_TEMPERATURE_C = 4.0
@@ -55,7 +53,7 @@ def impute_moving_average(pickups: DataFrame, window: int = 5) -> DataFrame:
     truck and bucket (each contributing its last ``window`` readings).
     """
     t = F.col("temperature_c")
-    reading = F.when(t.isNotNull() & is_finite(t), t)
+    reading = F.when(~F.isnan(t), t)
     rows = sorted_buckets(pickups.select("pickup_id", "vehicle_id", "collected_at", "loaded_at", "temperature_c"))
     bucket = Window.partitionBy("vehicle_id", "_bucket").orderBy(*ORDER, "_tie")
     whole_bucket = Window.partitionBy("vehicle_id", "_bucket")
@@ -85,8 +83,8 @@ def impute_moving_average(pickups: DataFrame, window: int = 5) -> DataFrame:
     history = F.concat(F.coalesce("_carry", F.array()), "_before")
     last = F.slice(history, F.greatest(F.size(history) - window + 1, F.lit(1)), window)
     values = F.filter(F.transform(last, lambda x: x["_reading"]), lambda v: v.isNotNull())
-    total = F.aggregate(values, F.lit(0).cast(EXACT_TYPE), lambda acc, v: acc + v.cast(EXACT_TYPE))
-    mean = F.when(F.size(values) > 0, total.cast("double") / F.size(values))
+    total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+    mean = F.when(F.size(values) > 0, total / F.size(values))
     missing = t.isNull()
     return joined.select(
         "pickup_id",
@@ -110,7 +108,7 @@ def refrigeration_failure_runs(pickups: DataFrame, min_readings: int = 3) -> Dat
     """
     t = F.col("temperature_c")
     rows = sorted_buckets(
-        pickups.where(t.isNotNull() & is_finite(t)).select(
+        pickups.where(t.isNotNull() & ~F.isnan(t)).select(
             "vehicle_id", "pickup_id", "collected_at", "loaded_at", "temperature_c"
         )
     )

@@ -9,10 +9,10 @@ from supplyflow.functions.numeric import exact_sum, percent, round_half_away, sa
 from supplyflow.functions.time import hours_between, to_day
 from supplyflow.operators.cleanse import normalize_municipality
 from supplyflow.operators.marts import daily_with_verdicts
-from supplyflow.operators.rollups import daily_totals, is_rejected
+from supplyflow.operators.rollups import is_rejected
 
 
-def producer_volume_trend(clean: DataFrame) -> DataFrame:
+def producer_volume_trend(daily: DataFrame) -> DataFrame:
     """Per producer and calendar week (starting Monday): active days, volume,
     the previous week's volume and the change in percent.
 
@@ -21,8 +21,7 @@ def producer_volume_trend(clean: DataFrame) -> DataFrame:
     previous volume rather than comparing with an older week.
     """
     weekly = (
-        daily_totals(clean)
-        .withColumn("week", F.to_date(F.date_trunc("week", F.col("day"))))
+        daily.withColumn("week", F.to_date(F.date_trunc("week", F.col("day"))))
         .groupBy("producer_id", "week")
         .agg(F.count_distinct("day").alias("pickup_days"), exact_sum("volume_l").alias("volume"))
     )
@@ -53,7 +52,7 @@ def late_batches(batches: DataFrame) -> DataFrame:
 
 
 def municipality_supply(
-    clean: DataFrame, batches: DataFrame, producers: DataFrame, municipalities: DataFrame
+    daily: DataFrame, batches: DataFrame, producers: DataFrame, municipalities: DataFrame
 ) -> DataFrame:
     """Supply per conformed town of the milk basin: producers with pickups, active
     days, volume, volume in rejected loads and its share. Producers whose town
@@ -61,7 +60,7 @@ def municipality_supply(
     towns = normalize_municipality(producers, municipalities).select(
         "producer_id", "canonical_municipality", "state", "microregion"
     )
-    rows = daily_with_verdicts(daily_totals(clean), batches).join(towns, "producer_id", "inner")
+    rows = daily_with_verdicts(daily, batches).join(towns, "producer_id", "inner")
     at_risk = exact_sum(F.when(is_rejected(), F.col("volume_l")).otherwise(F.lit(0.0)))
     agg = rows.groupBy("canonical_municipality", "state", "microregion").agg(
         F.count_distinct("producer_id").alias("producers"),

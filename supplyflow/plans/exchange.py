@@ -28,7 +28,9 @@ def raw_csv_export(spark: SparkSession, data_dir: str, store: str | None = None)
     return read_csv(spark, path_in(folder, "pickups"), SCHEMAS["pickups"])
 
 
-def ingest_table(spark: SparkSession, csv_path: str, table: str, folder: str, raw_headers: bool = False) -> None:
+def ingest_table(
+    spark: SparkSession, csv_path: str, table: str, folder: str, raw_headers: bool = False, multi_line: bool = True
+) -> None:
     """Parse one CSV table with its declared schema and store the parse once.
 
     The parsed rows are stored before anything is counted or filtered:
@@ -37,7 +39,7 @@ def ingest_table(spark: SparkSession, csv_path: str, table: str, folder: str, ra
     ``corrupt``: ``corrupt=false`` are the typed rows, ``corrupt=true`` the
     quarantine with the raw line.
     """
-    parsed = parse_csv(spark, csv_path, SCHEMAS[table], table if raw_headers else None)
+    parsed = parse_csv(spark, csv_path, SCHEMAS[table], table if raw_headers else None, multi_line)
     flagged = parsed.withColumn("corrupt", F.col(CORRUPT_COLUMN).isNotNull())
     write_table(flagged, path_in(folder, table), ["corrupt"], rebalance=False)
 
@@ -61,6 +63,13 @@ def quarantined_lines(spark: SparkSession, folder: str, table: str) -> DataFrame
     return ingested(spark, folder, table).where(F.col("corrupt")).select(CORRUPT_COLUMN)
 
 
+class IngestedTables(RawTables):
+    """The well-formed rows of tables ingested under ``folder``."""
+
+    def read(self, name: str) -> DataFrame:
+        return typed_rows(self.spark, self.folder, name)
+
+
 def typed_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Export the raw tables as CSV, ingest them back with the declared schema,
     and report typed and quarantined rows per table."""

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyflow.operators import cleanse, marts, rollups
-from supplyflow.plans.storage import path_in, stored
+from supplyflow.plans.storage import path_in, stored, write_table
 from supplyflow.sources.tables import RawTables, job_folder
 
 log = logging.getLogger(__name__)
@@ -23,10 +23,14 @@ def _clean(t: RawTables) -> DataFrame:
     return cleanse.clean_pickups(t.pickups, t.producers)
 
 
+def _daily(t: RawTables) -> DataFrame:
+    return rollups.known_daily_totals(t.pickups, t.producers)
+
+
 def supplier_kpis(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Supplier risk mart, stored as Parquet and returned ordered by risk."""
     t = RawTables(spark, data_dir)
-    mart = marts.order_supplier_mart(marts.supplier_kpis(_clean(t), t.batches, t.producers))
+    mart = marts.order_supplier_mart(marts.supplier_kpis(_daily(t), t.batches, t.producers))
     target = path_in(store or job_folder(spark, "supplier_kpis", data_dir), "supplier_kpis")
     return marts.order_supplier_mart(stored(mart, target, rebalance=False))
 
@@ -34,7 +38,7 @@ def supplier_kpis(spark: SparkSession, data_dir: str, store: str | None = None)
 def fleet_kpis(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Fleet efficiency mart, stored as Parquet and returned ordered by occupancy."""
     t = RawTables(spark, data_dir)
-    mart = marts.order_fleet_mart(marts.fleet_kpis(_clean(t), t.vehicles))
+    mart = marts.order_fleet_mart(marts.fleet_kpis(_daily(t), t.vehicles))
     target = path_in(store or job_folder(spark, "fleet_kpis", data_dir), "fleet_kpis")
     return marts.order_fleet_mart(stored(mart, target, rebalance=False))
 
@@ -42,32 +46,35 @@ def fleet_kpis(spark: SparkSession, data_dir: str, store: str | None = None) ->
 def supplier_kpis_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier risk mart keyed by producer id; farms sharing a name and town stay apart."""
     t = RawTables(spark, data_dir)
-    return marts.supplier_kpis_by_producer(_clean(t), t.batches, t.producers)
+    return marts.supplier_kpis_by_producer(_daily(t), t.batches, t.producers)
 
 
 def fleet_kpis_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet efficiency mart keyed by truck id, with the cost per km the attribute mart hides."""
     t = RawTables(spark, data_dir)
-    return marts.fleet_kpis_by_vehicle(_clean(t), t.vehicles)
+    return marts.fleet_kpis_by_vehicle(_daily(t), t.vehicles)
 
 
 def daily_fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per truck and day: stops, kilometres, volume, tank occupancy and freight cost."""
     t = RawTables(spark, data_dir)
-    return marts.daily_fleet_kpis(_clean(t), t.vehicles)
+    return marts.daily_fleet_kpis(_daily(t), t.vehicles)
 
 
 def clean_pickups(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Silver pickups, stored; the stored table is returned.
 
-    Raw, kept and discarded row counts are logged; Parquet keeps row counts
-    in its footers, so counting the raw and stored tables reads no data pages.
+    Raw, kept and discarded row counts are logged and stored beside it as
+    ``clean_pickups_counts``; Parquet keeps row counts in its footers, so
+    counting the raw and stored tables reads no data pages.
     """
     t = RawTables(spark, data_dir)
-    target = path_in(store or job_folder(spark, "clean_pickups", data_dir), "clean_pickups")
-    result = stored(_clean(t), target)
+    folder = store or job_folder(spark, "clean_pickups", data_dir)
+    result = stored(_clean(t), path_in(folder, "clean_pickups"))
     raw, kept = t.pickups.count(), result.count()
     log.info("silver pickups: %d raw, %d kept, %d discarded", raw, kept, raw - kept)
+    counts = spark.createDataFrame([(raw, kept, raw - kept)], "raw long, kept long, discarded long")
+    write_table(counts, path_in(folder, "clean_pickups_counts"))
     return result
 
 
@@ -97,7 +104,7 @@ def daily_rollup(spark: SparkSession, data_dir: str, store: str | None = None) -
     """Producer-truck-day rollup, stored partitioned by day and read back."""
     t = RawTables(spark, data_dir)
     target = path_in(store or job_folder(spark, "daily_rollup", data_dir), "daily_rollup")
-    return stored(rollups.daily_rollup(_clean(t)), target, partition_by=["day"])
+    return stored(rollups.daily_rollup(_daily(t)), target, partition_by=["day"])
 
 
 def vehicle_day_routes(spark: SparkSession, data_dir: str) -> DataFrame:

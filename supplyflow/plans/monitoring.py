@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyflow.operators import cleanse, monitoring, trends
+from supplyflow.operators import cleanse, monitoring, rollups, trends
 from supplyflow.sources.tables import RawTables
 
 
@@ -12,16 +12,20 @@ def _clean(t: RawTables) -> DataFrame:
     return cleanse.clean_pickups(t.pickups, t.producers)
 
 
+def _daily(t: RawTables) -> DataFrame:
+    return rollups.known_daily_totals(t.pickups, t.producers)
+
+
 def trace_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rejected batch with the producers whose milk was on the load and their shares."""
     t = RawTables(spark, data_dir)
-    return monitoring.trace_rejections(t.batches, _clean(t))
+    return monitoring.trace_rejections(t.batches, _daily(t))
 
 
 def rejection_rate_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each producer's pickup days on which a truck carrying its milk was rejected."""
     t = RawTables(spark, data_dir)
-    return monitoring.rejection_rate_by_producer(_clean(t), t.batches, t.producers)
+    return monitoring.rejection_rate_by_producer(_daily(t), t.batches, t.producers)
 
 
 def rejection_rate_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +36,13 @@ def rejection_rate_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rejected batch: stops, discarded milk and freight spent collecting it."""
     t = RawTables(spark, data_dir)
-    return monitoring.rejected_load_losses(t.batches, _clean(t), t.vehicles)
+    return monitoring.rejected_load_losses(t.batches, _daily(t), t.vehicles)
 
 
 def rejection_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected loads and lost volume per stated reason."""
     t = RawTables(spark, data_dir)
-    return monitoring.rejection_reason_summary(t.batches, _clean(t), t.vehicles)
+    return monitoring.rejection_reason_summary(t.batches, _daily(t), t.vehicles)
 
 
 def cold_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def cold_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def producer_idle_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each producer's delivered volume falls short of its declared capacity."""
     t = RawTables(spark, data_dir)
-    return monitoring.producer_idle_capacity(_clean(t), t.producers)
+    return monitoring.producer_idle_capacity(_daily(t), t.producers)
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +76,7 @@ def anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def producer_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly volume per producer and the change against the previous calendar week."""
     t = RawTables(spark, data_dir)
-    return trends.producer_volume_trend(_clean(t))
+    return trends.producer_volume_trend(_daily(t))
 
 
 def late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +87,7 @@ def late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def municipality_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producers, active days, volume and volume at risk per conformed town."""
     t = RawTables(spark, data_dir)
-    return trends.municipality_supply(_clean(t), t.batches, t.producers, t.municipalities)
+    return trends.municipality_supply(_daily(t), t.batches, t.producers, t.municipalities)
 
 
 def route_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ incremental refresh, day-by-day backfill and the pickup upsert.
 Storage layout under a job folder::
 
     silver/clean_pickups, silver/batches       full reload
+    silver/daily_totals                        producer-truck-day totals both marts read
     gold/supplier_kpis, gold/fleet_kpis        marts (Parquet, replaced per run)
     partials/day=D/increment=I                 producer-truck-day totals of one increment
     rollup/day=D                               consolidated producer-truck-day rollup
@@ -29,6 +30,7 @@ from supplyflow.functions.numeric import exact_sum
 from supplyflow.functions.time import ntz_literal, to_day
 from supplyflow.operators import cleanse, marts, rollups
 from supplyflow.plans import contract as contract_jobs
+from supplyflow.plans import exchange
 from supplyflow.plans.storage import path_in, read_table, rebalanced, stored, write_days, write_table
 from supplyflow.sources.schemas import BATCHES, PICKUPS
 from supplyflow.sources.tables import RawTables, job_folder
@@ -50,12 +52,32 @@ def full_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -
     Row counts come from the raw and stored tables; Parquet keeps them in its
     footers, so counting reads no data pages.
     """
-    folder = store or job_folder(spark, "full_refresh", data_dir)
-    t = RawTables(spark, data_dir)
+    return _reload(RawTables(spark, data_dir), store or job_folder(spark, "full_refresh", data_dir))
+
+
+def refresh_from_csv(
+    spark: SparkSession, files: dict[str, str], store: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Reload everything from the cooperative's own CSV exports.
+
+    ``files`` gives the file or folder of each raw table (producers, vehicles,
+    pickups, batches), with its original headers. Malformed lines stay in
+    quarantine under ``ingested`` and take no part in the marts.
+    """
+    folder = store or job_folder(spark, "refresh_from_csv", *sorted(files.values()))
+    ingested = path_in(folder, "ingested")
+    for table in exchange.EXPORTED:
+        exchange.ingest_table(spark, files[table], table, ingested, raw_headers=True, multi_line=multi_line)
+    return _reload(exchange.IngestedTables(spark, ingested), folder)
+
+
+def _reload(t: RawTables, folder: str) -> DataFrame:
+    """Store the silver tables and both marts under ``folder``; returns the row counts."""
     silver_pickups = stored(cleanse.clean_pickups(t.pickups, t.producers), path_in(folder, "silver/clean_pickups"))
     silver_batches = stored(t.batches, path_in(folder, "silver/batches"))
-    supplier = marts.order_supplier_mart(marts.supplier_kpis(silver_pickups, silver_batches, t.producers))
-    fleet = marts.order_fleet_mart(marts.fleet_kpis(silver_pickups, t.vehicles))
+    daily = stored(rollups.daily_totals(silver_pickups), path_in(folder, "silver/daily_totals"))
+    supplier = marts.order_supplier_mart(marts.supplier_kpis(daily, silver_batches, t.producers))
+    fleet = marts.order_fleet_mart(marts.fleet_kpis(daily, t.vehicles))
     supplier = stored(supplier, path_in(folder, "gold/supplier_kpis"), rebalance=False)
     fleet = stored(fleet, path_in(folder, "gold/fleet_kpis"), rebalance=False)
 
@@ -69,7 +91,7 @@ def full_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -
     ]
     for metric, n in counts:
         log.info("full refresh: %s = %d", metric, n)
-    return _metrics(spark, counts)
+    return _metrics(t.spark, counts)
 
 
 def validated_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -84,9 +106,10 @@ def validated_refresh(spark: SparkSession, data_dir: str, store: str | None = No
         name: contract_jobs.valid_rows(spark, checked, name, tables[name].schema) for name in contract_jobs.RAW_TABLES
     }
 
-    clean = cleanse.clean_pickups(valid["pickups"], valid["producers"])
-    supplier = marts.supplier_kpis(clean, valid["batches"], valid["producers"])
-    fleet = marts.fleet_kpis(clean, valid["vehicles"])
+    daily = rollups.known_daily_totals(valid["pickups"], valid["producers"])
+    daily = stored(daily, path_in(folder, "silver/daily_totals"))
+    supplier = marts.supplier_kpis(daily, valid["batches"], valid["producers"])
+    fleet = marts.fleet_kpis(daily, valid["vehicles"])
     marts_stored = {
         "supplier_kpis": stored(marts.order_supplier_mart(supplier), path_in(folder, "gold/supplier_kpis"), rebalance=False),
         "fleet_kpis": stored(marts.order_fleet_mart(fleet), path_in(folder, "gold/fleet_kpis"), rebalance=False),
@@ -193,7 +216,7 @@ class IncrementalStore:
         """Store one increment of landed pickups and batch rows, then consolidate
         the collection days it touched and record it in the ledger."""
         if pickups is not None:
-            partial = rollups.daily_totals(cleanse.clean_pickups(pickups, producers)).withColumn(
+            partial = rollups.known_daily_totals(pickups, producers).withColumn(
                 "increment", F.lit(increment)
             )
             write_days_and_increment(partial, self._path("partials"), ["day", "increment"])
@@ -239,10 +262,10 @@ class IncrementalStore:
         return out.distinct()
 
     def supplier_kpis(self, producers: DataFrame) -> DataFrame:
-        return marts.supplier_kpis_from_daily(self.rollup(), self.verdicts(), producers)
+        return marts.supplier_kpis(self.rollup(), self.verdicts(), producers)
 
     def fleet_kpis(self, vehicles: DataFrame) -> DataFrame:
-        return marts.fleet_kpis_from_daily(self.rollup(), vehicles)
+        return marts.fleet_kpis(self.rollup(), vehicles)
 
     def refresh_supplier_mart(self, producers: DataFrame) -> DataFrame:
         """Rewrite the supplier mart from the rollup and verdicts; returns it as stored."""

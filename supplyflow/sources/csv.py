@@ -18,7 +18,8 @@ DATE_FORMAT = "yyyy-MM-dd"
 CORRUPT_COLUMN = "_corrupt_record"
 # A quoted empty field is read as this marker and turned back into "" after
 # parsing, because the reader otherwise treats it like the empty null field.
-_EMPTY_MARK = "\u0001"
+# Unicode reserves this code point for such internal use, so no text holds it.
+_EMPTY_MARK = "\ufdd0"
 
 WRITE_OPTIONS = {
     "header": True,
@@ -41,7 +42,7 @@ READ_OPTIONS = {
     "multiLine": True,
     "nullValue": "",
     "emptyValue": _EMPTY_MARK,
-    "timestampNTZFormat": TIMESTAMP_FORMAT,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "dateFormat": DATE_FORMAT,
 }
 
@@ -84,7 +85,7 @@ def scan_csv(spark: SparkSession, path: str, table: str | None = None) -> DataFr
 
 
 def parse_csv(
-    spark: SparkSession, path: str, schema: StructType, table: str | None = None
+    spark: SparkSession, path: str, schema: StructType, table: str | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Parse with the declared schema, keeping each malformed line.
 
@@ -92,21 +93,29 @@ def parse_csv(
     in ``_corrupt_record``; well-formed rows have it null. If ``table`` names a
     raw table whose files carry the cooperative's original headers, the header
     line must match them and the columns are renamed to the declared names.
+    Those files do not say when a row landed: ``loaded_at`` is then the moment
+    the file was last written.
+
+    Pass ``multi_line=False`` for files without line breaks inside a field, so
+    that Spark can split a large file among tasks.
     """
     fields = list(schema.fields)
     if table is not None:
         by_ours = {ours: raw for raw, ours in RAW_HEADERS[table].items()}
-        fields = [StructField(by_ours.get(f.name, f.name), f.dataType, True) for f in fields]
+        fields = [StructField(by_ours[f.name], f.dataType, True) for f in fields if f.name in by_ours]
     with_corrupt = StructType(fields + [StructField(CORRUPT_COLUMN, StringType(), True)])
     df = (
         spark.read.schema(with_corrupt)
         .options(**READ_OPTIONS)
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .option("enforceSchema", table is None)
         .csv(path)
     )
-    renamed = df.select(
-        *[F.col(raw.name).alias(ours.name) for raw, ours in zip(fields, schema.fields)], CORRUPT_COLUMN
-    )
+    columns = {f.name: F.col(f.name) for f in fields}
+    if table is not None:
+        columns = {ours: F.col(raw) for ours, raw in by_ours.items()}
+        columns["loaded_at"] = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    renamed = df.select(*[columns[f.name].alias(f.name) for f in schema.fields], CORRUPT_COLUMN)
     return _restore_empty(renamed, schema)

@@ -185,7 +185,7 @@ def stream_pickups(
         s.apply(f"b{batch_id}", batch, None, producers())
 
     run_batches(landed(spark, pickups_source, PICKUPS, files_per_trigger), path_in(store, "_checkpoint"), handle)
-    return rollups.daily_rollup_from_totals(s.rollup())
+    return rollups.daily_rollup(s.rollup())
 
 
 def stream_fleet_kpis(
@@ -362,7 +362,7 @@ def stream_rejection_alerts(
         days = s.touched_days(increment)
         daily = s.rollup().join(days, "day", "left_semi")
         rejected = s.verdicts().join(days.withColumnRenamed("day", "received_on"), "received_on", "left_semi")
-        traced = monitoring.trace_from_daily(rejected, daily)
+        traced = monitoring.trace_rejections(rejected, daily)
         write_days(traced.withColumnRenamed("received_on", "day"), alerts, "day")
         batch.unpersist()
 

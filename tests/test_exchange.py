@@ -5,7 +5,7 @@ import os
 
 from builders import ts, write_tables
 
-from supplyflow.plans import exchange
+from supplyflow.plans import exchange, refresh
 from supplyflow.sources.csv import export_csv, read_csv
 from supplyflow.sources.schemas import PICKUPS, SCHEMAS
 
@@ -88,3 +88,25 @@ def test_default_state_fills_missing_column(spark):
 
     df = spark.createDataFrame([(1, "Farm")], "producer_id long, farm_name string")
     assert [tuple(r) for r in apply_defaults(df).collect()] == [(1, "Farm", "MG")]
+
+
+def test_marts_from_original_csv_files(spark, scratch):
+    # Made-up exports in the cooperative's original layout; the last pickup line is malformed.
+    texts = {
+        "producers": "id_cooperado,nome_fazenda,municipio,estado,capacidade_litros_dia\n1,Farm A,Luz,MG,1000\n",
+        "vehicles": "id_veiculo,placa,capacidade_carga_l,custo_fixo_km\n1,AAA1A11,5000,2.5\n",
+        "pickups": "id_coleta,id_cooperado,id_veiculo,data_hora_coleta,volume_coletado_l,temperatura_c,distancia_percorrida_km\n"
+        "p1,1,1,2026-01-01 06:00:00,1000,3.5,10\np2,9,1,2026-01-01 07:00:00.250000,500,,5\np3,1,1,yesterday,1,1,1\n",
+        "batches": "id_lote_recebimento,id_veiculo,data_recebimento,acidez_ph,status_lote,motivo_rejeicao\n"
+        "b1,1,2026-01-01,6.9,Rejeitado,Acidez\n",
+    }
+    files = {name: os.path.join(scratch, f"{name}.csv") for name in texts}
+    for name, text in texts.items():
+        with open(files[name], "w", encoding="utf-8") as f:
+            f.write(text)
+    out = os.path.join(scratch, "run")
+    counts = dict(tuple(r) for r in refresh.refresh_from_csv(spark, files, store=out).collect())
+    assert counts == {"raw_pickups": 2, "clean_pickups": 1, "discarded_pickups": 1, "supplier_kpis": 1, "fleet_kpis": 1}
+    assert tuple(spark.read.parquet(out + "/gold/supplier_kpis").first()) == ("Farm A", "Luz", 1, 1000.0, 1000.0, 100.0, 1, "Acidez")
+    assert spark.read.parquet(out + "/gold/fleet_kpis").first().freight_cost == 25.0
+    assert [r[0] for r in exchange.quarantined_lines(spark, out + "/ingested", "pickups").collect()] == ["p3,1,1,yesterday,1,1,1"]

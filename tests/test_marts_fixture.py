@@ -1,9 +1,9 @@
 """The marts on a hand-computed case: shared trucks, same-named farms, unknown keys."""
 
 import pytest
-from builders import fixture_tables
+from builders import day, fixture_tables, ts, write_tables
 
-from supplyflow.plans import marts, refresh
+from supplyflow.plans import history, marts, monitoring, refresh
 
 
 def rows(df):
@@ -60,3 +60,34 @@ def test_marts_do_not_depend_on_partitioning(spark, scratch, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got[0] == ("Farm A", "Luz", 1, 3500.0, 3500.0, 100.0, 2, "Acidez")
+
+
+def test_freight_rounds_half_a_cent_up(spark, scratch):
+    # 1.1 km x 2.05 = 2.255 exactly, but 2.2549999... as a product of doubles.
+    landed = ts("2026-01-02 00:00:00")
+    folder = write_tables(
+        spark, scratch,
+        producers=[(1, "Farm", "Luz", "MG", 100.0)], vehicles=[(1, "AAA1A11", 5000, 2.05)],
+        pickups=[("p1", 1, 1, ts("2026-01-01 06:00:00"), 10.0, 4.0, 1.1, landed)],
+        batches=[("b1", 1, day("2026-01-01"), 6.9, "Rejeitado", "Acidez", landed)],
+        fleet_snapshots=[(day("2026-01-01"), 1, "AAA1A11", 5000, 2.05)],
+    )
+    priced = [
+        marts.fleet_kpis(spark, folder, store=scratch + "/out"),
+        marts.fleet_kpis_by_vehicle(spark, folder),
+        marts.daily_fleet_kpis(spark, folder),
+        monitoring.rejected_load_losses(spark, folder),
+        history.freight_cost_point_in_time(spark, folder),
+    ]
+    assert [df.first().freight_cost for df in priced] == [2.26] * 5
+
+
+def test_truck_missing_from_the_latest_export_keeps_its_last_cost(spark, scratch):
+    landed = ts("2026-01-20 00:00:00")
+    folder = write_tables(
+        spark, scratch,
+        producers=[(1, "Farm", "Luz", "MG", 100.0)],
+        pickups=[("p1", 1, 1, ts("2026-01-15 06:00:00"), 10.0, 4.0, 10.0, landed)],
+        fleet_snapshots=[(day("2026-01-01"), 1, "AAA1A11", 5000, 2.0), (day("2026-01-08"), 2, "BBB2B22", 5000, 3.0)],
+    )
+    assert rows(history.freight_cost_point_in_time(spark, folder)) == [(1, 1, 1, 10.0, 20.0)]

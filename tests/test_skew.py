@@ -1,26 +1,23 @@
-"""A producer holding most pickups is split across tasks when the register is
-too large to broadcast (the session setting from ``supplyflow.session``)."""
+"""A producer holding most pickups brings only its truck-days to the join with a
+register that is too large to broadcast."""
 
 import datetime as dt
 import os
 
 from builders import write_tables
 
-from supplyflow.operators import cleanse, rollups
+from supplyflow.operators import rollups
 from supplyflow.sources.schemas import PICKUPS
 from supplyflow.sources.tables import RawTables
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
 
-def test_hot_producer_is_split(spark, scratch):
+def test_hot_producer_is_rolled_up_before_the_join(spark, scratch):
     write_tables(spark, scratch, producers=[(i, "Farm", "Luz", "MG", 100.0) for i in range(1, 401)])
     base = dt.datetime(2026, 3, 2, 4, 0, 0)
     hot = spark.range(200_000).selectExpr(
@@ -41,14 +38,14 @@ def test_hot_producer_is_split(spark, scratch):
         spark.conf.set(k, v)
     try:
         t = RawTables(spark, scratch)
-        df = rollups.daily_rollup(cleanse.clean_pickups(t.pickups, t.producers))
+        df = rollups.daily_rollup(rollups.known_daily_totals(t.pickups, t.producers))
         rows = df.collect()
-        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
     finally:
         for k, v in before.items():
             if v is None:
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
-    assert "skewed" in plan
+    assert plan.index("Join LeftSemi") < plan.index("Aggregate")  # the aggregate lies below the join
     assert sum(r.stops for r in rows) == 200_000
