@@ -24,14 +24,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from supplyflow.functions.numeric import exact_sum
 from supplyflow.functions.time import ntz_literal, to_day
 from supplyflow.operators import cleanse, marts, rollups
 from supplyflow.plans import contract as contract_jobs
 from supplyflow.plans import exchange
-from supplyflow.plans.storage import path_in, read_table, rebalanced, stored, write_days, write_table
+from supplyflow.plans.keyed import KeyedTable
+from supplyflow.plans.storage import path_in, rebalanced, stored, write_days
 from supplyflow.sources.schemas import BATCHES, PICKUPS
 from supplyflow.sources.tables import RawTables, job_folder
 
@@ -353,45 +354,10 @@ def backfill_by_day(
 # Upsert of pickups by id
 # ---------------------------------------------------------------------------
 
-# Hash buckets of the stored pickup table; a merge rewrites only touched buckets.
-PICKUP_BUCKETS = 16
 
-
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("pickup_id"), F.lit(buckets)).cast("int"))
-
-
-PICKUP_STORE_SCHEMA = StructType(PICKUPS.fields + [StructField("bucket", IntegerType())])
-
-
-def write_pickup_store(df: DataFrame, path: str, buckets: int = PICKUP_BUCKETS) -> None:
-    """Write latest versions of pickups, bucketed by a hash of the id (replacing the store)."""
-    latest = _bucketed(cleanse.dedupe_pickups(df.select(*PICKUPS.fieldNames())), buckets)
-    write_table(latest, path, ["bucket"])
-
-
-def merge_pickups(spark: SparkSession, path: str, landed: DataFrame, buckets: int = PICKUP_BUCKETS) -> None:
-    """Merge newly landed pickups into the stored table by id.
-
-    New ids are inserted; a stored id is replaced only by a version with a
-    greater ``loaded_at``; equal versions are copies and collapse. Only buckets
-    that receive rows are rewritten. The merged buckets are checkpointed to the
-    shared checkpoint folder first, so the overwrite never reads the files it
-    replaces.
-    """
-    table = read_table(spark, path, PICKUP_STORE_SCHEMA)
-    incoming = _bucketed(landed, buckets)
-    touched = incoming.select("bucket").distinct()
-    current = table.join(touched, "bucket", "left_semi").drop("bucket")
-    columns = [f.name for f in PICKUPS.fields]
-    both = current.select(*columns).unionByName(incoming.select(*columns))
-    merged = cleanse.latest_versions(both, "pickup_id", "loaded_at")
-    merged = _bucketed(merged, buckets).checkpoint(eager=True)
-    write_days_and_increment(merged, path, ["bucket"])
-
-
-def read_pickup_store(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, PICKUP_STORE_SCHEMA).select(*PICKUPS.fieldNames())
+def pickup_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Latest landed version of each pickup, stored at ``path``."""
+    return KeyedTable(spark, path, PICKUPS, "pickup_id", "loaded_at")
 
 
 def upsert_pickups(
@@ -402,10 +368,9 @@ def upsert_pickups(
 ) -> DataFrame:
     """Write the latest versions landed before ``cutoff``, merge the rest in by id,
     and return the stored table."""
-    folder = store or job_folder(spark, "upsert_pickups", data_dir)
-    path = path_in(folder, "pickups")
+    table = pickup_table(spark, path_in(store or job_folder(spark, "upsert_pickups", data_dir), "pickups"))
     pickups = RawTables(spark, data_dir).pickups
     edge = ntz_literal(cutoff)
-    write_pickup_store(pickups.where(F.col("loaded_at") < edge), path)
-    merge_pickups(spark, path, pickups.where(F.col("loaded_at") >= edge))
-    return read_pickup_store(spark, path)
+    table.replace(pickups.where(F.col("loaded_at") < edge))
+    table.merge(pickups.where(F.col("loaded_at") >= edge))
+    return table.read()

@@ -20,16 +20,16 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from supplyflow.functions.numeric import round_half_away
 from supplyflow.operators import cleanse, contract, monitoring, rollups
 from supplyflow.plans.refresh import (
     IncrementalStore,
-    merge_pickups,
-    read_pickup_store,
+    pickup_table,
     write_days_and_increment,
-    write_pickup_store,
 )
+from supplyflow.plans.keyed import KeyedTable
 from supplyflow.plans.storage import path_in, read_table, write_days
 from supplyflow.sources.schemas import BATCHES, PICKUPS
 
@@ -126,15 +126,13 @@ def stream_dedupe_pickups(
 ) -> DataFrame:
     """Upsert each micro-batch into the stored pickup table by id; late
     corrections replace earlier versions, and a replayed batch changes nothing."""
-    table = path_in(store, "pickups")
-    if not _exists(spark, table):
-        write_pickup_store(spark.createDataFrame([], PICKUPS), table)
+    table = pickup_table(spark, path_in(store, "pickups"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_pickups(spark, table, batch.select(*PICKUPS.fieldNames()))
+        table.merge(batch)
 
     run_batches(landed(spark, pickups_source, PICKUPS, files_per_trigger), path_in(store, "_checkpoint"), handle)
-    return read_pickup_store(spark, table)
+    return table.read()
 
 
 # Pickup rules checked as rows stream in, with the semantics of the batch checks.
@@ -196,18 +194,15 @@ def stream_fleet_kpis(
     store: str,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep the fleet mart current: fold each micro-batch into the rollup, then
-    rebuild the mart from it."""
+    """Fold each micro-batch into the rollup, then bring the fleet mart up to date
+    once for all of them."""
     s = IncrementalStore(spark, store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s.apply(f"b{batch_id}", batch, None, producers())
-        s.refresh_fleet_mart(vehicles())
 
     run_batches(landed(spark, pickups_source, PICKUPS, files_per_trigger), path_in(store, "_checkpoint"), handle)
-    if not _exists(spark, path_in(store, "gold/fleet_kpis")):
-        return s.refresh_fleet_mart(vehicles())
-    return read_table(spark, path_in(store, "gold/fleet_kpis"))
+    return s.refresh_fleet_mart(vehicles())
 
 
 # ---------------------------------------------------------------------------
@@ -240,21 +235,19 @@ def stream_supplier_kpis(
     store: str,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep the supplier mart current as pickups and verdicts land in any order."""
+    """Fold pickups and verdicts into the store as they land, in any order, then
+    bring the supplier mart up to date once for all micro-batches."""
     s = IncrementalStore(spark, store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         pickups, verdicts = _split(batch)
         s.apply(f"b{batch_id}", pickups, verdicts, producers())
-        s.refresh_supplier_mart(producers())
         batch.unpersist()
 
     stream = landed_facts(spark, pickups_source, batches_source, files_per_trigger)
     run_batches(stream, path_in(store, "_checkpoint"), handle)
-    if not _exists(spark, path_in(store, "gold/supplier_kpis")):
-        return s.refresh_supplier_mart(producers())
-    return read_table(spark, path_in(store, "gold/supplier_kpis"))
+    return s.refresh_supplier_mart(producers())
 
 
 # ---------------------------------------------------------------------------
@@ -262,26 +255,15 @@ def stream_supplier_kpis(
 # ---------------------------------------------------------------------------
 
 COLD_CHAIN_STATE_SCHEMA = (
-    "vehicle_id bigint, readings bigint, missing bigint, excursions bigint, "
-    "temp_sum decimal(38,4), max_temp_c double"
+    StructType()
+    .add("vehicle_id", "long")
+    .add("readings", "long")
+    .add("missing", "long")
+    .add("excursions", "long")
+    .add("temp_sum", "decimal(38,4)")
+    .add("max_temp_c", "double")
+    .add("batch", "long")
 )
-# Hash buckets of a stored per-key table; a micro-batch rewrites only touched buckets.
-KEY_BUCKETS = 16
-
-
-def replace_by_key(spark: SparkSession, path: str, rows: DataFrame, key: str, schema: str) -> None:
-    """Store ``rows`` in a table bucketed by a hash of ``key``, replacing stored
-    rows with the same key. Only buckets receiving rows are rewritten, after a
-    reliable checkpoint so the overwrite never reads the files it replaces.
-    Replaying the same rows leaves the same table."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int").alias("bucket")
-    incoming = rows.select("*", bucket)
-    stored = spark.read.schema(f"{schema}, bucket int").parquet(path)
-    kept = stored.join(incoming.select("bucket").distinct(), "bucket", "left_semi").join(
-        incoming.select(key), key, "left_anti"
-    )
-    merged = kept.unionByName(incoming).checkpoint(eager=True)
-    write_days_and_increment(merged, path, ["bucket"])
 
 
 def stream_cold_chain_summary(
@@ -292,7 +274,8 @@ def stream_cold_chain_summary(
     A streaming aggregation keyed by truck keeps its running counts, exact
     temperature sum and peak in Spark's state store (one entry per truck, no
     watermark, so late rows still count). Each micro-batch emits the trucks it
-    changed, which replace their rows in the stored summary.
+    changed, which replace their rows in the stored summary. A replayed batch
+    carries the same number, so it replaces only itself.
     """
     t = F.col("temperature_c")
     reading = t.isNotNull() & ~F.isnan(t)
@@ -303,13 +286,10 @@ def stream_cold_chain_summary(
         F.sum(F.when(reading, t).cast("decimal(38,4)")).alias("temp_sum"),
         F.max(F.when(reading, t)).alias("max_temp_c"),
     )
-    table = path_in(store, "summary")
-    spark.createDataFrame([], f"{COLD_CHAIN_STATE_SCHEMA}, bucket int").write.mode("append").partitionBy(
-        "bucket"
-    ).parquet(table)
+    table = KeyedTable(spark, path_in(store, "summary"), COLD_CHAIN_STATE_SCHEMA, "vehicle_id", "batch")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_by_key(spark, table, batch, "vehicle_id", COLD_CHAIN_STATE_SCHEMA)
+        table.merge(_tag(batch, batch_id))
 
     query = (
         state.writeStream.outputMode("update")
@@ -321,9 +301,8 @@ def stream_cold_chain_summary(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    summary = spark.read.schema(f"{COLD_CHAIN_STATE_SCHEMA}, bucket int").parquet(table)
     mean = F.when(F.col("readings") > 0, F.col("temp_sum").cast("double") / F.col("readings"))
-    return summary.select(
+    return table.read().select(
         "vehicle_id",
         "readings",
         "missing",

@@ -74,10 +74,9 @@ def test_date_that_gains_rows_is_applied_again(spark, sf_small, scratch):
 
 def test_upsert_twice_is_idempotent(spark, sf_small, scratch):
     first = sorted(tuple(r) for r in refresh.upsert_pickups(spark, sf_small, store=scratch).collect())
-    path = os.path.join(scratch, "pickups")
-    late = RawTables(spark, sf_small).pickups.where("loaded_at >= '2026-03-20'")
-    refresh.merge_pickups(spark, path, late)
-    again = sorted(tuple(r) for r in refresh.read_pickup_store(spark, path).collect())
+    table = refresh.pickup_table(spark, os.path.join(scratch, "pickups"))
+    table.merge(RawTables(spark, sf_small).pickups.where("loaded_at >= '2026-03-20'"))
+    again = sorted(tuple(r) for r in table.read().collect())
     assert first == again
     problems = diff_rows(
         [tuple(_canon(v) for v in r) for r in again], rows_of_sql(duck(sf_small), monitoring_sql.DEDUPE_PICKUPS_SQL)
