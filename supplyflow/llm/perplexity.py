@@ -47,7 +47,7 @@ def count(keys: list[np.ndarray], weights: list[np.ndarray]) -> tuple[np.ndarray
     order = np.argsort(key)
     key = key[order]
     first = np.flatnonzero(starts(key))
-    return key[first], np.add.reduceat(weight[order], first).astype(np.int64) if len(first) else np.zeros(0, np.int64)
+    return key[first], np.add.reduceat(weight[order], first, dtype=np.uint32) if len(first) else np.zeros(0, np.uint32)
 
 
 def block_counts(table: pa.Table) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
@@ -152,7 +152,8 @@ def score_documents(docs: DataFrame, held_out: Column, prior: float = 200.0) ->
         found = unpack(FOUND, answers)
         shared = join_keys(found)
         order = np.argsort(shared)
-        shared, n = shared[order], found["n"][order].astype(np.int64)
+        shared, n = shared[order], found["n"][order]
+        del found, order
         total, distinct = (sum(answers.column(x).to_pylist()) for x in ("total", "distinct"))
         known = []
         for keys, own in block_counts(block) if block.num_rows else ():
