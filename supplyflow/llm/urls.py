@@ -42,21 +42,47 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(words, lambda x: x.rlike(r"\p{L}"))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, max_rules: int) -> DataFrame:
-    """Token combinations whose URLs are mostly blocked, as antecedent and key.
+def holding(token_sets: DataFrame, combinations: DataFrame) -> DataFrame:
+    """Pairs of token sets and the combinations (antecedent, key) that they hold in full."""
+    keyed = token_sets.withColumn("key", F.explode("tokens")).join(combinations, "key")
+    return keyed.where(F.size(F.array_except("antecedent", "tokens")) == 0)
+
 
-    Takes tokens and blocked. Rules need min_support of all URLs and
-    min_confidence; the max_rules best are kept. A rule's key is its rarest
-    token, under which an inverted index finds it.
+def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, max_rules: int) -> DataFrame:
+    """Token combinations whose URLs are mostly blocked wherever the list speaks of them, as antecedent and key.
+
+    Takes tokens, blocked and the listed rule of URLs that have one. Rules need
+    min_support of these URLs and min_confidence. Each is then tested on one
+    listed rule at a time: if the URLs of all other listed rules give it enough
+    confidence, it foretells that the held-out ones are blocked, and at least
+    min_confidence of what it foretells must be true. So a combination known from
+    a single listed rule, such as the name of a site of which one part is listed,
+    says nothing about other URLs. The max_rules best are kept. A rule's key is
+    its rarest token, under which an inverted index finds it.
     """
     marked = F.when(F.col("blocked"), F.array_append("tokens", BLOCKED)).otherwise(F.col("tokens"))
     items = labelled.select(marked.alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED)))
-    rules = rules.orderBy(F.desc("confidence"), F.desc("support"), "antecedent").limit(max_rules)
     frequent = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    keyed = rules.select("antecedent", F.explode("antecedent").alias("token")).join(frequent, "token")
-    return keyed.groupBy("antecedent").agg(F.min_by("token", F.struct("freq", "token")).alias("key"))
+    keyed = rules.select("antecedent", "confidence", "support", F.explode("antecedent").alias("token"))
+    keyed = keyed.join(frequent, "token").groupBy("antecedent", "confidence", "support")
+    keyed = keyed.agg(F.min_by("token", F.struct("freq", "token")).alias("key"))
+
+    counted = labelled.groupBy("tokens", "rule").agg(F.count("*").alias("n"), F.count_if("blocked").alias("bad"))
+    by_rule = holding(counted, keyed).groupBy("antecedent", "key", "confidence", "support", "rule")
+    by_rule = by_rule.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    tested = by_rule.groupBy("antecedent", "key", "confidence", "support").agg(
+        F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"), F.collect_list(F.struct("n", "bad")).alias("parts")
+    )
+    elsewhere = F.filter(
+        "parts",
+        lambda x: (F.col("all_n") > x["n"])
+        & (F.col("all_bad") - x["bad"] >= min_confidence * (F.col("all_n") - x["n"])),
+    )
+    total = lambda name: F.aggregate(elsewhere, F.lit(0).cast("long"), lambda sum_, x: sum_ + x[name])
+    good = tested.where((total("n") > 0) & (total("bad") >= min_confidence * total("n")))
+    return good.orderBy(F.desc("confidence"), F.desc("support"), "antecedent").limit(max_rules).select("antecedent", "key")
 
 
 def judge_urls(
@@ -69,9 +95,11 @@ def judge_urls(
     """The pages with host, path, rule and verdict.
 
     The longest listed rule that fits a URL decides. For all other URLs, token
-    combinations are mined with FP-growth from what the list says about the
-    whole table: a combination blocks if at least min_confidence of the URLs
-    that hold it are blocked by the list. A URL that no rule blocks is allowed.
+    combinations are mined with FP-growth from the listed ones: a combination
+    blocks if at least min_confidence of the listed URLs that hold it are
+    blocked, also under listed rules that it was not learnt from. URLs without a
+    listed rule are no examples of either kind. One that no rule blocks is
+    allowed.
 
     Null URLs and those without :// have an empty host and path and are
     allowed. Each row is judged by its URL alone, so repeated rows and ids are
@@ -83,12 +111,11 @@ def judge_urls(
     pages = pages.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     listed = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")]
     tokens = url_tokens(F.col("host"), F.col("path"))
-    labelled = pages.select(tokens.alias("tokens"), F.coalesce(listed == BLOCK, F.lit(False)).alias("blocked"))
+    labelled = pages.where("rule is not null").select(tokens.alias("tokens"), (listed == BLOCK).alias("blocked"), "rule")
     mined = mine_rules(labelled, min_support, min_confidence, max_rules)
 
     open_ = pages.where("rule is null").select(tokens.alias("tokens")).distinct()
-    found = open_.select("tokens", F.explode("tokens").alias("key")).join(mined, "key")
-    blocked = found.where(F.size(F.array_except("antecedent", "tokens")) == 0).select("tokens").distinct()
+    blocked = holding(open_, mined).select("tokens").distinct()
     blocked = blocked.select(F.col("tokens").alias("_tokens"), F.lit(BLOCK).alias("_mined"))
     judged = pages.join(blocked, F.col("rule").isNull() & (tokens == F.col("_tokens")), "left")
     return judged.withColumn("verdict", F.coalesce(listed, "_mined", F.lit(ALLOW))).drop("_tokens", "_mined")

@@ -178,6 +178,20 @@ def test_url_rules(spark):
     assert found == {url: tuple(rest) for url, *rest in rows}
 
 
+def test_mined_url_rules_reach_unlisted_urls(spark):
+    listed = {"a.test/": "block", "b.test/ads/": "block", "c.test/": "allow"}
+    paths = {"a.test": ["ads", "shop"], "b.test": ["ads", "news"], "c.test": ["news", "shop"], "d.test": ["ads", "news", "shop"]}
+    rows = [(f"http://{host}/{x}/{k}",) for host, own in paths.items() for x in own for k in range(20)]
+    found = urls.judge_urls(spark.createDataFrame(rows, "url string"), listed).where("rule is null").collect()
+    # Both listed sites with /ads/ are blocked there; of b.test, nothing else is known.
+    assert {(x.host, x.path.split("/")[1], x.verdict) for x in found} == {
+        ("b.test", "news", "allow"),
+        ("d.test", "ads", "block"),
+        ("d.test", "news", "allow"),
+        ("d.test", "shop", "allow"),
+    }
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert packing.pack_documents(none, tokenizer_json()).count() == 0
