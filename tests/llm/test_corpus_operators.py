@@ -145,6 +145,35 @@ def test_passages(docs, texts):
     assert any({28, 29} <= x for x in by_class.values())
 
 
+def test_passages_with_one_changed_word(spark):
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    rows = []
+    for k in range(150):
+        passage = [word() for _ in range(50)]
+        for copy in (2 * k, 2 * k + 1):
+            rows.append((copy, " ".join([word() for _ in range(60)] + passage + [word() for _ in range(60)])))
+            passage[25] = "changed"
+    found = passages.near_duplicate_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    classes = {x.doc_id: x.passage_class for x in found}
+    assert sum(2 * k in classes and classes[2 * k] == classes.get(2 * k + 1) for k in range(150)) >= 148
+    # A window may leave the passage by 4 words and still have 80 % of its runs.
+    assert {x.start for x in found} <= {*range(56, 65)} and {x.stop for x in found} <= {*range(106, 115)}
+
+
+def test_passages_behind_an_unrelated_first_holder(spark):
+    draw = random.Random(5)
+    text = lambda n: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
+    phrases, rows = [text(10) for _ in range(12)], []
+    for k in range(60):
+        passage = " ".join(draw.sample(phrases, 5))
+        rows += [(copy, f"{text(60)} {passage} {text(60)}") for copy in (2 * k, 2 * k + 1)]
+    found = passages.near_duplicate_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    classes = {x.doc_id: x.passage_class for x in found}
+    # Every phrase stands in many texts, but only two of them have the same five in a row.
+    assert all(2 * k in classes and classes[2 * k] == classes.get(2 * k + 1) for k in range(60))
+
+
 def test_language_on_held_out_texts(spark):
     sentences = {"en": "the cat and the dog went there", "fr": "le chat et le chien sont une fois"}
     rows = [(k, " ".join(random.Random(k).choices(x.split(), k=12)), lang) for k in range(40) for lang, x in sentences.items()]
