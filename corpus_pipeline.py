@@ -23,11 +23,24 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return judged.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with a number made from doc_id and text, which is never null and equal for repeated rows only."""
+    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = similarity.near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, that with the smallest id.
+
+    Repeated rows are one document, of which one row stays. Rows without an id
+    are judged by their text and stay only if no row of their group has one.
+    """
+    keyed = with_row_key(docs)
+    groups = similarity.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    ids = keyed.select("row_key", "doc_id").distinct().join(groups, "row_key")
+    smallest = F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = ids.groupBy("component_id").agg(smallest.alias("row_key")).select("row_key")
+    return keyed.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,10 +56,13 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth stands in the benchmark."""
-    found = decontamination.benchmark_matches(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+    """Documents of which less than a twentieth stands in the benchmark; each row is judged by its own text."""
+    keyed = with_row_key(docs)
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    found = decontamination.benchmark_matches(texts, spark.read.parquet(table_path(data_dir, "benchmark")))
     spoilt = found.where(decontamination.is_contaminated(decontamination.hit_words(), F.col("n_words")))
-    return docs.join(spoilt.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    spoilt = spoilt.select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(spoilt, "row_key", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from supplyflow.llm import (
     decontamination,
     language,
@@ -21,6 +22,7 @@ from supplyflow.llm import (
     urls,
 )
 from supplyflow.llm.tokens import tokenizer_json
+from supplyflow.sources.tables import table_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, owner string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -221,6 +223,18 @@ def test_mined_url_rules_reach_unlisted_urls(spark):
     }
 
 
+def test_stages_with_repeated_rows_and_null_ids(spark, texts, scratch):
+    copied, other, item = texts[25], texts[24], texts[23]
+    rows = [(2, copied), (2, copied), (3, copied), (None, copied), (None, other), (None, other), (2, item), (None, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, scratch).collect()
+    assert sorted((x.doc_id or 0, x.text) for x in kept) == sorted([(2, copied), (0, other), (2, item)])
+    benchmark = spark.createDataFrame([("a", item)], "item_id string, text string")
+    benchmark.write.parquet(table_path(scratch, "benchmark"))
+    clean = corpus_pipeline.drop_benchmark(spark, docs, scratch).collect()
+    assert sorted((x.doc_id or 0, x.text) for x in clean) == sorted((k or 0, x) for k, x in rows if x != item)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert packing.pack_documents(none, tokenizer_json()).count() == 0
