@@ -36,6 +36,9 @@ BOILERPLATE = re.compile(
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
+#: A container with a larger share of the article's text than this is a wrapper.
+MOST = 0.8
+
 
 @dataclass
 class Block:
@@ -46,23 +49,49 @@ class Block:
     evidence: float
 
 
-def weigh(text: str, linked: int, places: list[str]) -> float:
-    """How much speaks for content (above 0) or boilerplate (below) in a block and its containers."""
+def page_wrappers(places: list[str], blocks: list[tuple[str, int, int, list[int]]]) -> set[int]:
+    """Elements around the article, or nearly all of it, whose names say nothing about the text in them.
+
+    The article is the largest article element, else the largest main element,
+    else the whole page.
+    """
+    size = [0] * len(places)
+    for text, _, _, path in blocks:
+        for k in path:
+            size[k] += len(text)
+    core = 0
+    for kind in ("main", "article"):
+        named = [k for k, x in enumerate(places) if x.split(" ")[0] == kind and size[k] and not BOILERPLATE.search(x)]
+        core = max(named, key=size.__getitem__, default=core)
+    held = [0] * len(places)
+    for text, _, _, path in blocks:
+        if core in path:
+            for k in path:
+                held[k] += len(text)
+    return {k for k, x in enumerate(places) if x.split(" ")[0] in ("html", "body") or held[k] > MOST * size[core]}
+
+
+def weigh(text: str, linked: int, places: list[tuple[str, bool]]) -> float:
+    """How much speaks for content (above 0) or boilerplate (below) in a block and its containers.
+
+    Containers come with whether they are wrappers, which never speak for boilerplate.
+    """
     score = -1.0 + min(len(text), 400) / 200 + (0.5 if text[-1] in ".!?…”\"" else 0.0) - 4.0 * linked / len(text)
     inside = False
-    for place in places:
+    for place, wrapper in places:
         if CONTENT.search(place):
             inside = True
             score += 3.0
         # A header within an article is its headline, one outside belongs to the site.
-        if BOILERPLATE.search(place) and not (inside and place.startswith("header")):
+        if not wrapper and BOILERPLATE.search(place) and not (inside and place.startswith("header")):
             return score - 12.0
     return score
 
 
 def find_blocks(page: str) -> list[Block]:
-    blocks: list[Block] = []
-    stack: list[tuple[str, str, int]] = [("", "", 0)]
+    blocks: list[tuple[str, int, int, list[int]]] = []
+    places = [""]
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]
     pieces: list[str] = []
     linked, in_link, containers, at = 0, False, 1, 0
 
@@ -70,7 +99,7 @@ def find_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append(Block(text, stack[-1][2], weigh(text, min(linked, len(text)), [x[1] for x in stack])))
+            blocks.append((text, min(linked, len(text)), stack[-1][2], [x[1] for x in stack]))
         pieces.clear()
         linked = 0
 
@@ -99,11 +128,16 @@ def find_blocks(page: str) -> list[Block]:
             if name in SELF_CLOSING and stack[-1][0] == name:
                 stack.pop()
             named = " ".join(x for found in NAMES.findall(tag[4] or "") for x in found).lower()
-            stack.append((name, f"{name} {named}".replace("_", "-"), containers if name not in SELF_CLOSING else stack[-1][2]))
+            places.append(f"{name} {named}".replace("_", "-"))
+            stack.append((name, len(places) - 1, containers if name not in SELF_CLOSING else stack[-1][2]))
             containers += name not in SELF_CLOSING
     pieces.append(page[at:])
     close()
-    return blocks
+    wrappers = page_wrappers(places, blocks)
+    return [
+        Block(text, parent, weigh(text, linked, [(places[k], k in wrappers) for k in path]))
+        for text, linked, parent, path in blocks
+    ]
 
 
 def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

@@ -195,6 +195,20 @@ def test_page_text():
     assert pages.main_text(None) == pages.main_text("") == ""
 
 
+def test_page_text_in_wrappers_with_boilerplate_names():
+    line = "This is the first sentence of a long article, and here is some more of it to read. " * 3
+    article = f"<h1>Head line</h1><p>{line}</p><p>{line}</p>"
+    rest = "<nav><a href=x>Menu</a></nav>", "<div id=comments><p>I like this long article very much.</p></div>"
+    expected = "\n".join(["Head line", line.strip(), line.strip()])
+    for page in (
+        f"<body class='has-sidebar'>{rest[0]}<article>{article}</article>{rest[1]}</body>",
+        f"<html class='no-sidebar'><body class='no-sidebar'>{rest[0]}<div class=post>{article}</div>{rest[1]}",
+        f"<body><form id=aspnet>{rest[0]}<div class=post>{article}</div>{rest[1]}</form>",
+        f"<body><form>{rest[0]}<main><div class='social-page'>{article}</div></main>{rest[1]}</form>",
+    ):
+        assert pages.main_text(page) == expected
+
+
 def test_url_rules(spark):
     rows = [
         ("http://A.example.NET/en/1", "a.example.net", "example.net/en/", "allow"),
