@@ -48,7 +48,7 @@ def holding(token_sets: DataFrame, combinations: DataFrame) -> DataFrame:
     return keyed.where(F.size(F.array_except("antecedent", "tokens")) == 0)
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, max_rules: int) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Token combinations whose URLs are mostly blocked wherever the list speaks of them, as antecedent and key.
 
     Takes tokens, blocked and the listed rule of URLs that have one. Rules need
@@ -57,8 +57,9 @@ def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, m
     confidence, it foretells that the held-out ones are blocked, and at least
     min_confidence of what it foretells must be true. So a combination known from
     a single listed rule, such as the name of a site of which one part is listed,
-    says nothing about other URLs. The max_rules best are kept. A rule's key is
-    its rarest token, under which an inverted index finds it.
+    says nothing about other URLs. Rules that hold a shorter one of at least their
+    confidence are left out, as it blocks the same URLs. A rule's key is its
+    rarest token, under which an inverted index finds it.
     """
     marked = F.when(F.col("blocked"), F.array_append("tokens", BLOCKED)).otherwise(F.col("tokens"))
     items = labelled.select(marked.alias("items"))
@@ -82,7 +83,11 @@ def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, m
     )
     total = lambda name: F.aggregate(elsewhere, F.lit(0).cast("long"), lambda sum_, x: sum_ + x[name])
     good = tested.where((total("n") > 0) & (total("bad") >= min_confidence * total("n")))
-    return good.orderBy(F.desc("confidence"), F.desc("support"), "antecedent").limit(max_rules).select("antecedent", "key")
+    good = good.select("antecedent", "key", "confidence").checkpoint()
+    longer = good.select(F.col("antecedent").alias("tokens"), F.col("confidence").alias("own"))
+    covered = holding(longer, good).where("size(antecedent) < size(tokens) and confidence >= own")
+    covered = covered.select(F.col("tokens").alias("antecedent")).distinct()
+    return good.join(covered, "antecedent", "left_anti").select("antecedent", "key")
 
 
 def judge_urls(
@@ -90,7 +95,6 @@ def judge_urls(
     rules: dict[str, str],
     min_support: float = 0.001,
     min_confidence: float = 0.8,
-    max_rules: int = 1000,
 ) -> DataFrame:
     """The pages with host, path, rule and verdict.
 
@@ -112,7 +116,7 @@ def judge_urls(
     listed = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")]
     tokens = url_tokens(F.col("host"), F.col("path"))
     labelled = pages.where("rule is not null").select(tokens.alias("tokens"), (listed == BLOCK).alias("blocked"), "rule")
-    mined = mine_rules(labelled, min_support, min_confidence, max_rules)
+    mined = mine_rules(labelled, min_support, min_confidence)
 
     open_ = pages.where("rule is null").select(tokens.alias("tokens")).distinct()
     blocked = holding(open_, mined).select("tokens").distinct()

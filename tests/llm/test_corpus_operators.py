@@ -249,6 +249,16 @@ def test_stages_with_repeated_rows_and_null_ids(spark, texts, scratch):
     assert sorted((x.doc_id or 0, x.text) for x in clean) == sorted((k or 0, x) for k, x in rows if x != item)
 
 
+def test_redundant_url_rules_displace_no_others(spark):
+    listed = {"a.test/": "block", "b.test/": "block", "c.test/": "allow"}
+    long = "/".join(x * 2 for x in "defghijklm")
+    rows = [(f"http://{host}.test/{long}/{k}",) for host in "ab" for k in range(20)]
+    rows += [(f"http://{host}.test/ads/{k}",) for host in "abz" for k in range(3)]
+    rows += [(f"http://c.test/news/{k}",) for k in range(40)]
+    found = urls.judge_urls(spark.createDataFrame(rows, "url string"), listed).where("rule is null").collect()
+    assert [x.verdict for x in found] == ["block"] * 3
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert packing.pack_documents(none, tokenizer_json()).count() == 0
