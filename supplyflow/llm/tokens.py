@@ -33,14 +33,17 @@ class WordEncoder:
     """Encodes texts by cutting them before single spaces and line ends between words.
 
     A byte-level BPE tokenizer never forms a token across such a place, so the
-    ids of a text are those of its pieces in a row. Special tokens' names in a
-    text are ordinary text.
+    ids of a text are those of its pieces in a row. The name of a special token
+    in a text gives that token, unless plain_names makes it ordinary text.
     """
 
-    def __init__(self, definition: str):
+    #: Bytes that a text is never cut before.
+    inside = NOT_SPACE
+
+    def __init__(self, definition: str, plain_names: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_names
         vocabulary = self.tokenizer.get_vocab()
         # A byte-level vocabulary spells each byte as one character.
         self.bytes_of = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
@@ -61,7 +64,7 @@ class WordEncoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start; null counts as empty."""
         data, offsets = text_bytes(column)
-        inside = NOT_SPACE[data]
+        inside = self.inside[data]
         cut = np.zeros(len(data), dtype=bool)
         cut[1:-1] = inside[:-2] & ~inside[1:-1] & inside[2:]
         cut[offsets[1:-1][offsets[1:-1] < len(data)] - 1] = False  # a text's last byte
@@ -72,7 +75,8 @@ class WordEncoder:
         keys = span_hashes(prefix_hashes(data), start, stop)
         is_head = np.zeros(len(data), dtype=bool)
         is_head[heads] = True
-        head = is_head[start]
+        # A space at a text's end could form a token with that of the next word, so it isn't cached either.
+        head = is_head[start] | ~inside[stop - 1]
 
         head_ids = self._ids([data[a:b].tobytes().decode() for a, b in zip(start[head], stop[head])])
         head_count = np.array([len(x) for x in head_ids], dtype=np.int64)

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from supplyflow.llm import (
@@ -38,7 +39,7 @@ def made_up_texts() -> list[str | None]:
     edited[40] = "Changed"
     texts = [text(draw.randint(5, 250)) for _ in range(25)]
     texts += [base, base, " ".join(edited), f"{text(40)} {passage} {text(30)}", f"{text(70)}\n{passage} {text(90)}"]
-    return [*texts, None, "", " \n\t ", "one", "Two Words", "x" * 3000, "ab " * 400, "🎉 \x00 é", text(9000)]
+    return [*texts, None, "", " \n\t ", "one", "Two Words", "x" * 3000, "ab " * 400, "🎉 \x00 é", "a<|endoftext|> b <|endoftext|>", text(9000)]
 
 
 @pytest.fixture(scope="module")
@@ -57,11 +58,11 @@ def lower(text: str | None) -> str:
 
 
 def test_packing_round_trip(docs, texts):
-    encoder = packing.WordEncoder(tokenizer_json())
+    tokenizer = Tokenizer.from_str(tokenizer_json())
     rows = packing.pack_documents(docs, tokenizer_json()).collect()
     for k, text in enumerate(texts):
         own = sorted((x for x in rows if x.doc_id == k), key=lambda x: x.start)
-        ids = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         assert b"".join(x.ids for x in own) == b"".join(x.to_bytes(4, "little") for x in ids)
         assert {x.doc_tokens for x in own} == {len(ids)}
     sequences: dict[int, list] = {}
