@@ -30,8 +30,11 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 #: Links of one group that are listed one by one; in larger groups each distinct pair is counted.
 LISTED_LINKS = 1 << 12
 
+#: Ids that each of the two encoders keeps for words it has seen.
+CACHED_IDS = 1_500_000
+
 #: Bytes of text whose links are counted together before they are shuffled.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 
 GROUPS = "doc_id long, groups array<struct<a: array<int>, b: array<int>>>"
 
@@ -102,6 +105,7 @@ class Aligner:
 
     def __init__(self, definition: str, model: bytes):
         self.a, self.b = WordEncoder(definition, plain_names=True), PieceEncoder(model)
+        self.a.cached_ids = self.b.cached_ids = CACHED_IDS
 
     def align(self, column: pa.Array) -> Alignment:
         text = pc.fill_null(column, "")

@@ -39,6 +39,7 @@ class WordEncoder:
 
     #: Bytes that a text is never cut before.
     inside = NOT_SPACE
+    cached_ids = CACHED_IDS
 
     def __init__(self, definition: str, plain_names: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -80,7 +81,7 @@ class WordEncoder:
 
         head_ids = self._ids([data[a:b].tobytes().decode() for a, b in zip(start[head], stop[head])])
         head_count = np.array([len(x) for x in head_ids], dtype=np.int64)
-        if len(self.ids) > CACHED_IDS:
+        if len(self.ids) > self.cached_ids:
             self._forget()
         distinct, first, which = np.unique(keys[~head], return_index=True, return_inverse=True)
         at = np.searchsorted(self.keys, distinct)
