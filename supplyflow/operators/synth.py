@@ -141,7 +141,7 @@ def synth_producers(spark: SparkSession, n: int, seed: int, towns: list[str]) ->
     return ids.select(
         "producer_id",
         name.alias("farm_name"),
-        _pick(towns, uniform(seed, "town", *key)).alias("municipality"),
+        _pick(towns, uniform(seed, "town", *key)).cast("string").alias("municipality"),
         F.lit("MG").alias("state"),
         round_half_away(uniform_between(seed, "capacity", 500.0, 14999.0, *key), 2).alias("daily_capacity_l"),
     )

@@ -344,7 +344,9 @@ def backfill_by_day(
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        on_day = to_day("loaded_at") == F.lit(day)
+        # Bounds on the column itself reach the Parquet scan; its date would not.
+        start = dt.datetime.combine(day, dt.time())
+        on_day = (F.col("loaded_at") >= ntz_literal(start)) & (F.col("loaded_at") < ntz_literal(start + dt.timedelta(days=1)))
         s.apply(key, t.pickups.where(on_day), t.batches.where(on_day), t.producers, landed_rows)
         applied += 1
     return s.refresh_marts(t.producers, t.vehicles)
