@@ -9,23 +9,54 @@ from __future__ import annotations
 import posixpath
 import uuid
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from supplyflow.llm import decontamination, language, packing, repeats, similarity
 from supplyflow.llm.tokens import tokenizer_json
 from supplyflow.sources.tables import storage_root, table_path
 
 
+def with_own_names(docs: DataFrame, *read: str) -> DataFrame:
+    """The documents with each column that a stage doesn't read named by its place, so it clashes with no other."""
+    return docs.toDF(*[name if name in read else f"input_{k}" for k, name in enumerate(docs.columns)])
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents written in a language; those without text or letters go."""
-    judged = language.predict_language(docs, language.learn_filter(docs))
-    return judged.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    """Documents written in a language; those without text or letters go.
+
+    Languages are learnt from the documents with a `lang`. If none has one, all
+    documents with a letter stay. Repeated rows and null ids are fine.
+    """
+    model = language.learn_filter(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows = with_own_names(docs, "text")
+    judged = language.predict_language(rows, model).where(F.col("lang_pred") != language.UNDETERMINED)
+    return judged.select(rows.columns).toDF(*docs.columns)
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """The documents with a number made from doc_id and text, which is never null and equal for repeated rows only."""
-    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+    """The documents with a number made from doc_id and text, which is never null and equal for repeated rows only.
+
+    Other columns are named by their place.
+    """
+    rows = with_own_names(docs, "doc_id", "text")
+    return rows.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+
+
+@F.pandas_udf(StringType())
+def whole_characters(kept: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
+    """Texts from the bytes that cuts have left, without the rest of characters that a cut has split."""
+    texts = []
+    for data, start, stop in zip(kept, starts, stops):
+        removed = np.cumsum(np.subtract(stop, start))
+        edges = [0, *(np.asarray(stop) - removed).tolist(), len(data)]
+        texts.append("".join(data[a:b].decode("utf-8", "ignore") for a, b in zip(edges, edges[1:])))
+    return pd.Series(texts, dtype=object)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,19 +71,24 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     ids = keyed.select("row_key", "doc_id").distinct().join(groups, "row_key")
     smallest = F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
     kept = ids.groupBy("component_id").agg(smallest.alias("row_key")).select("row_key")
-    return keyed.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select(docs.columns)
+    kept = keyed.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi")
+    return kept.drop("row_key").toDF(*docs.columns)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without long strings seen earlier; those that consist of nothing else go.
 
-    Characters that a cut has split are left out, and n_chars follows the text.
+    Texts without repeats, null ones included, stay as they are. In others,
+    characters that a cut has split are left out, and a column n_chars follows.
     """
-    found = repeats.remove_repeats(docs).where("n_bytes = 0 or octet_length(kept) > 0")
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
+    rows = with_own_names(docs, "doc_id", "text").withColumn("had_text", F.col("text").isNotNull())
+    found = repeats.remove_repeats(rows).where("n_bytes = 0 or octet_length(kept) > 0")
+    cut = whole_characters("kept", "spans.start", "spans.stop")
+    text = F.when(F.size("spans") > 0, cut).when(F.col("others.had_text"), F.col("kept").cast("string"))
     found = found.withColumn("text", text)
     columns = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return found.select(*[columns.get(x, F.col("others").getField(x)).alias(x) for x in docs.columns])
+    others = [F.col("others").getField(x) if x.startswith("input_") else F.col(x) for x in rows.columns[:-1]]
+    return found.select(*[columns.get(name, other).alias(name) for name, other in zip(docs.columns, others)])
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,7 +98,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     found = decontamination.benchmark_matches(texts, spark.read.parquet(table_path(data_dir, "benchmark")))
     spoilt = found.where(decontamination.is_contaminated(decontamination.hit_words(), F.col("n_words")))
     spoilt = spoilt.select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(spoilt, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(spoilt, "row_key", "left_anti").drop("row_key").toDF(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
