@@ -151,7 +151,7 @@ def covered(start: np.ndarray, span: np.ndarray, length: int) -> tuple[np.ndarra
     return start[first], stop[np.append(first[1:], len(start))[: len(first)] - 1]
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
     """Every document without the strings of length bytes that occur earlier in the corpus.
 
     Earlier means in a document with a smaller doc_id, or further ahead in the
@@ -173,6 +173,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Returns doc_id, n_bytes, spans (removed bytes as start and stop, in order,
     apart), kept (the remaining bytes) and others (the input's other columns).
+    With whole_characters, kept is valid UTF-8: what is left of a character that
+    a cut has split goes too.
     """
     homes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     smallest = np.iinfo(np.int64).min
@@ -285,7 +287,10 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 begins, ends = covered(np.concatenate(start), np.concatenate(span), length)
                 spans.append([{"start": a, "stop": b} for a, b in zip(begins.tolist(), ends.tolist())])
                 text, edges = data[offsets[k] : offsets[k + 1]], [0, *np.column_stack([begins, ends]).ravel().tolist(), None]
-                kept.append(b"".join(text[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])))
+                pieces = [text[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])]
+                if whole_characters and len(pieces) > 1:
+                    pieces = [x.decode(errors="ignore").encode() for x in pieces]
+                kept.append(b"".join(pieces))
             ids = pa.array([None if x == smallest else x for x in batch.column("doc").to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(np.diff(offsets)), pa.array(spans, pair), pa.array(kept, pa.binary()), batch.column("others")],
