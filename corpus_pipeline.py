@@ -9,11 +9,8 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from supplyflow.llm import decontamination, language, packing, repeats, similarity
 from supplyflow.llm.tokens import tokenizer_json
@@ -48,17 +45,6 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return rows.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
 
 
-@F.pandas_udf(StringType())
-def whole_characters(kept: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
-    """Texts from the bytes that cuts have left, without the rest of characters that a cut has split."""
-    texts = []
-    for data, start, stop in zip(kept, starts, stops):
-        removed = np.cumsum(np.subtract(stop, start))
-        edges = [0, *(np.asarray(stop) - removed).tolist(), len(data)]
-        texts.append("".join(data[a:b].decode("utf-8", "ignore") for a, b in zip(edges, edges[1:])))
-    return pd.Series(texts, dtype=object)
-
-
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near duplicates, that with the smallest id.
 
@@ -82,9 +68,8 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     characters that a cut has split are left out, and a column n_chars follows.
     """
     rows = with_own_names(docs, "doc_id", "text").withColumn("had_text", F.col("text").isNotNull())
-    found = repeats.remove_repeats(rows).where("n_bytes = 0 or octet_length(kept) > 0")
-    cut = whole_characters("kept", "spans.start", "spans.stop")
-    text = F.when(F.size("spans") > 0, cut).when(F.col("others.had_text"), F.col("kept").cast("string"))
+    found = repeats.remove_repeats(rows, whole_characters=True).where("n_bytes = 0 or octet_length(kept) > 0")
+    text = F.when(F.col("others.had_text"), F.col("kept").cast("string"))
     found = found.withColumn("text", text)
     columns = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
     others = [F.col("others").getField(x) if x.startswith("input_") else F.col(x) for x in rows.columns[:-1]]
