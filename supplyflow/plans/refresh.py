@@ -278,6 +278,10 @@ class IncrementalStore:
         mart = marts.order_fleet_mart(self.fleet_kpis(vehicles))
         return marts.order_fleet_mart(stored(mart, self._path("gold/fleet_kpis"), rebalance=False))
 
+    def stored_mart(self, name: str) -> DataFrame | None:
+        """The mart as last refreshed, or None if it never was."""
+        return self._read(f"gold/{name}", {})
+
     def refresh_marts(self, producers: DataFrame, vehicles: DataFrame) -> DataFrame:
         """Rewrite both marts from the rollup; returns the stored supplier mart."""
         self.refresh_fleet_mart(vehicles)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from supplyflow.functions.numeric import round_half_away
-from supplyflow.operators import cleanse, contract, monitoring, rollups
+from supplyflow.operators import cleanse, contract, marts, monitoring, rollups
 from supplyflow.plans.refresh import (
     IncrementalStore,
     pickup_table,
@@ -194,15 +194,16 @@ def stream_fleet_kpis(
     store: str,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Fold each micro-batch into the rollup, then bring the fleet mart up to date
-    once for all of them."""
+    """Fold each micro-batch into the rollup and publish the fleet mart anew after it."""
     s = IncrementalStore(spark, store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s.apply(f"b{batch_id}", batch, None, producers())
+        s.refresh_fleet_mart(vehicles())
 
     run_batches(landed(spark, pickups_source, PICKUPS, files_per_trigger), path_in(store, "_checkpoint"), handle)
-    return s.refresh_fleet_mart(vehicles())
+    mart = s.stored_mart("fleet_kpis")
+    return s.refresh_fleet_mart(vehicles()) if mart is None else marts.order_fleet_mart(mart)
 
 
 # ---------------------------------------------------------------------------
@@ -235,19 +236,21 @@ def stream_supplier_kpis(
     store: str,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Fold pickups and verdicts into the store as they land, in any order, then
-    bring the supplier mart up to date once for all micro-batches."""
+    """Fold pickups and verdicts into the store as they land, in any order, and
+    publish the supplier mart anew after each micro-batch."""
     s = IncrementalStore(spark, store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         pickups, verdicts = _split(batch)
         s.apply(f"b{batch_id}", pickups, verdicts, producers())
+        s.refresh_supplier_mart(producers())
         batch.unpersist()
 
     stream = landed_facts(spark, pickups_source, batches_source, files_per_trigger)
     run_batches(stream, path_in(store, "_checkpoint"), handle)
-    return s.refresh_supplier_mart(producers())
+    mart = s.stored_mart("supplier_kpis")
+    return s.refresh_supplier_mart(producers()) if mart is None else marts.order_supplier_mart(mart)
 
 
 # ---------------------------------------------------------------------------

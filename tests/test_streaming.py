@@ -79,3 +79,24 @@ def test_row_streams_emit_each_row_once(spark, sf_small, scratch):
     discarded = spark.read.parquet(os.path.join(scratch, "c", "discarded")).count()
     orphans = duck(sf_small).execute(marts_sql.FIND_ORPHANS_SQL).fetchall()
     assert discarded == len(orphans)
+
+
+def test_marts_are_published_after_each_micro_batch(spark, sf_small, scratch):
+    t = RawTables(spark, sf_small)
+    landing, batches = os.path.join(scratch, "pickups"), os.path.join(scratch, "batches")
+    land(spark, sf_small, landing, "pickups", "2000-01-01", "2100-01-01", 3)
+    land(spark, sf_small, batches, "batches", "2000-01-01", "2100-01-01", 3)
+    for mart, column in (("supplier_kpis", "total_volume_l"), ("fleet_kpis", "stops")):
+        store, published = os.path.join(scratch, mart), []
+
+        def producers():
+            """Called while a micro-batch is handled: notes what had been published before."""
+            path = os.path.join(store, "gold", mart)
+            published.append(spark.read.parquet(path).agg({column: "sum"}).first()[0] if os.path.exists(path) else 0)
+            return t.producers
+
+        if mart == "supplier_kpis":
+            jobs.stream_supplier_kpis(spark, landing, batches, producers, store, 1)
+        else:
+            jobs.stream_fleet_kpis(spark, landing, producers, lambda: t.vehicles, store, 1)
+        assert len(set(published)) >= 3 and published == sorted(published)
