@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the milk recall and the restated supplier figures."""
+"""Reference SQL (DuckDB dialect) for the milk recall, the restated supplier figures and the month-end statement."""
 
 CONTAMINATION_RECALL_SQL = """
 WITH daily AS (
@@ -55,3 +55,32 @@ FROM present c LEFT JOIN published p USING (producer_id) JOIN late USING (produc
 WHERE p.volume_l IS DISTINCT FROM c.volume_l OR p.at_risk_l IS DISTINCT FROM c.at_risk_l
    OR p.rejected IS DISTINCT FROM c.rejected
 """
+
+MONTHLY_CLOSE_SQL = """
+WITH latest AS (SELECT * FROM pickups QUALIFY row_number() OVER (PARTITION BY pickup_id ORDER BY loaded_at DESC) = 1),
+stops AS (
+    SELECT *, CAST(collected_at AS DATE) AS day FROM latest
+    WHERE producer_id IN (SELECT producer_id FROM producers)
+      AND collected_at >= '2026-03-01' AND collected_at < '2026-04-01'
+      AND volume_l > 0 AND NOT isnan(volume_l) AND collected_at <= loaded_at
+),
+rejected AS (
+    SELECT DISTINCT vehicle_id, received_on FROM batches WHERE regexp_full_match(status, '\\s*rejeitado\\s*', 'i')
+),
+snapshots AS (SELECT DISTINCT vehicle_id, snapshot_on, cost_per_km FROM fleet_snapshots),
+priced AS (
+    SELECT s.producer_id, s.volume_l, r.vehicle_id IS NOT NULL AS lost,
+           CASE WHEN s.distance_km > 0 AND NOT isnan(s.distance_km) AND f.cost_per_km > 0 AND NOT isnan(f.cost_per_km)
+                THEN s.distance_km * f.cost_per_km END AS freight
+    FROM stops s
+    LEFT JOIN rejected r ON r.vehicle_id = s.vehicle_id AND r.received_on = s.day
+    ASOF LEFT JOIN snapshots f ON f.vehicle_id = s.vehicle_id AND f.snapshot_on <= s.day
+)
+SELECT producer_id, count(*) AS stops, count(*) - count(freight) AS unpriced_stops,
+       coalesce(sum(volume_l) FILTER (NOT lost), 0) AS accepted_volume_l,
+       coalesce(sum(volume_l) FILTER (lost), 0) AS lost_volume_l,
+       coalesce(sum(freight), 0) AS freight_cost,
+       coalesce(sum(freight) FILTER (lost), 0) AS lost_freight_cost,
+       coalesce(sum(freight), 0) / NULLIF(coalesce(sum(volume_l) FILTER (NOT lost), 0), 0) AS cost_per_accepted_litre
+FROM priced GROUP BY producer_id
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyflow.operators import cleanse, history, sequences
+from supplyflow.operators import cleanse, history, levels, sequences
 from supplyflow.sources.tables import RawTables
 
 
@@ -32,3 +32,8 @@ def impute_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def refrigeration_failure_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of at least three consecutive warm readings per truck."""
     return sequences.refrigeration_failure_runs(RawTables(spark, data_dir).pickups)
+
+
+def volume_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a producer's delivered volume moved to a lasting new level."""
+    return levels.volume_level_shifts(RawTables(spark, data_dir).past_deliveries)

@@ -28,11 +28,11 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from supplyflow.functions.numeric import exact_sum
 from supplyflow.functions.time import ntz_literal, to_day
-from supplyflow.operators import cleanse, marts, rollups
+from supplyflow.operators import cleanse, marts, register, rollups
 from supplyflow.plans import contract as contract_jobs
 from supplyflow.plans import exchange
 from supplyflow.plans.keyed import KeyedTable
-from supplyflow.plans.storage import path_in, rebalanced, stored, write_days
+from supplyflow.plans.storage import path_in, rebalanced, stored, write_days, write_table
 from supplyflow.sources.schemas import BATCHES, PICKUPS
 from supplyflow.sources.tables import RawTables, job_folder
 
@@ -380,3 +380,23 @@ def upsert_pickups(
     table.replace(pickups.where(F.col("loaded_at") < edge))
     table.merge(pickups.where(F.col("loaded_at") >= edge))
     return table.read()
+
+
+# ---------------------------------------------------------------------------
+# Producer register
+# ---------------------------------------------------------------------------
+
+
+def refresh_producer_register(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Apply the landed updates to the producer register and map each town to the known list.
+
+    Stores the register, replacing the earlier one, and beside it as
+    ``unmapped_towns`` the producers whose town is not near any known one.
+    """
+    t = RawTables(spark, data_dir)
+    folder = store or job_folder(spark, "refresh_producer_register", data_dir)
+    updated = register.apply_updates(t.producers, t.producer_updates)
+    mapped = stored(register.map_towns(updated, t.municipalities), path_in(folder, "producers"))
+    unmapped = mapped.where("municipality is not null and canonical_municipality is null")
+    write_table(unmapped.select("producer_id", "municipality"), path_in(folder, "unmapped_towns"))
+    return mapped

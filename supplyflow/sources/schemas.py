@@ -78,6 +78,22 @@ MUNICIPALITIES = StructType(
     ]
 )
 
+PRODUCER_UPDATES = StructType(
+    [
+        StructField("update_id", LongType()),
+        *PRODUCERS.fields,
+        StructField("loaded_at", TimestampNTZType()),
+    ]
+)
+
+PAST_DELIVERIES = StructType(
+    [
+        StructField("producer_id", LongType()),
+        StructField("week_start", DateType()),
+        StructField("volume_l", DoubleType()),
+    ]
+)
+
 SCHEMAS: dict[str, StructType] = {
     "producers": PRODUCERS,
     "vehicles": VEHICLES,
@@ -85,6 +101,8 @@ SCHEMAS: dict[str, StructType] = {
     "batches": BATCHES,
     "fleet_snapshots": FLEET_SNAPSHOTS,
     "municipalities": MUNICIPALITIES,
+    "producer_updates": PRODUCER_UPDATES,
+    "past_deliveries": PAST_DELIVERIES,
 }
 
 # Primary key of each raw table (its first column).

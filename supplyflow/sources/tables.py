@@ -61,6 +61,14 @@ class RawTables:
     def municipalities(self) -> DataFrame:
         return self.read("municipalities")
 
+    @property
+    def producer_updates(self) -> DataFrame:
+        return self.read("producer_updates")
+
+    @property
+    def past_deliveries(self) -> DataFrame:
+        return self.read("past_deliveries")
+
 
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for stored tables, checkpoints and stream state.

@@ -78,10 +78,11 @@ def test_trips_of_a_busy_truck_day_are_numbered_without_gaps(spark, together):
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["contamination_recall", "kpi_restatements"])
-def test_matches_reference_sql(spark, name, data):
+@pytest.mark.parametrize("name", ["contamination_recall", "kpi_restatements", "monthly_close"])
+def test_matches_reference_sql(spark, scratch, name, data):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], data)
-    assert_matches_sql(getattr(planning, name)(spark, folder), folder, getattr(followup_sql, f"{name.upper()}_SQL"))
+    store = {"store": scratch} if name == "monthly_close" else {}
+    assert_matches_sql(getattr(planning, name)(spark, folder, **store), folder, getattr(followup_sql, f"{name.upper()}_SQL"))
 
 
 def test_suspicion_lasts_two_days_and_reads_any_accents(spark, scratch):
@@ -152,3 +153,22 @@ def test_busier_weekdays_weigh_more(spark):
     rows = [(start + dt.timedelta(days=k), 200.0 if k % 7 == 0 else 100.0) for k in range(21)]
     shares = forecast.weekday_shares(spark.createDataFrame(rows, "day date, volume_l double"))
     assert shares[2] == pytest.approx(1.75) and shares[3] == pytest.approx(0.875)
+
+
+def test_closed_month_on_a_small_table(spark, scratch):
+    def stop(k, volume, km, truck=1, on="2026-03-10", farm=1, landed="2026-04-02 00:00:00"):
+        return (f"p{k}", farm, truck, ts(f"{on} 06:00:00"), volume, None, km, ts(landed))
+
+    pickups = [stop(1, 100.0, 10.0), stop(2, 50.0, None), stop(3, 70.0, 5.0, truck=2), stop(4, 30.0, 5.0, on="2026-03-01")]
+    pickups += [stop(5, 0.0, 1.0), stop(6, float("nan"), 1.0), stop(7, 1.0, 1.0, landed="2026-03-09 00:00:00")]
+    pickups += [stop(8, 1.0, 1.0, on="2026-04-01"), stop(9, 1.0, 1.0, farm=2)]
+    folder = write_tables(
+        spark, os.path.join(scratch, "tables"), pickups=pickups * 2, producers=[(1, "Farm", "Luz", "MG", 1.0)],
+        batches=[(f"b{k}", 2, day("2026-03-10"), 6.7, s, None, LANDED) for k, s in enumerate([" REJEITADO", "Rejeitado", "Aprovado"])],
+        fleet_snapshots=[(day("2026-03-02"), 1, "A", 5000, 2.0), (day("2026-03-09"), 1, "A", 5000, 3.0), (day("2026-03-02"), 2, "B", 5000, 4.0)],
+    )
+    for _ in range(2):
+        found = planning.monthly_close(spark, folder, store=scratch)
+        assert [tuple(x) for x in found.collect()] == [(1, 4, 2, 180.0, 70.0, 50.0, 20.0, pytest.approx(50 / 180))]
+    reasons = spark.read.parquet(os.path.join(scratch, "2026-03", "quarantined")).select("pickup_id", "reason").collect()
+    assert dict(map(tuple, reasons)) == {"p5": "volume_l", "p6": "volume_l", "p7": "collected_at"}
