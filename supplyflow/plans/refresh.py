@@ -21,18 +21,18 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from supplyflow.functions.numeric import exact_sum
 from supplyflow.functions.time import ntz_literal, to_day
-from supplyflow.operators import cleanse, marts, register, rollups
+from supplyflow.operators import cleanse, marts, register, rollups, summaries
 from supplyflow.plans import contract as contract_jobs
 from supplyflow.plans import exchange
 from supplyflow.plans.keyed import KeyedTable
-from supplyflow.plans.storage import path_in, rebalanced, stored, write_days, write_table
+from supplyflow.plans.storage import path_in, read_table, rebalanced, stored, write_days, write_table
 from supplyflow.sources.schemas import BATCHES, PICKUPS
 from supplyflow.sources.tables import RawTables, job_folder
 
@@ -400,3 +400,36 @@ def refresh_producer_register(spark: SparkSession, data_dir: str, store: str | N
     unmapped = mapped.where("municipality is not null and canonical_municipality is null")
     write_table(unmapped.select("producer_id", "municipality"), path_in(folder, "unmapped_towns"))
     return mapped
+
+
+# ---------------------------------------------------------------------------
+# Daily supplier summaries
+# ---------------------------------------------------------------------------
+
+
+def renew_summaries(t: RawTables, path: str, landed: Column, known: Column) -> None:
+    """Write the summaries of the days that the ``landed`` rows belong to, from all ``known`` rows of these days."""
+    touched = t.pickups.where(landed).select(to_day("collected_at").alias("day"))
+    touched = touched.union(t.batches.where(landed).select("received_on")).distinct()
+    pickups, batches = t.pickups.where(known), t.batches.where(known)
+    pickups = pickups.withColumn("day", to_day("collected_at")).join(touched, "day", "left_semi").drop("day")
+    batches = batches.join(touched.withColumnRenamed("day", "received_on"), "received_on", "left_semi")
+    write_days(summaries.daily_summaries(pickups, batches, t.producers), path)
+
+
+def rolling_supplier_risk(
+    spark: SparkSession, data_dir: str, cutoff: dt.datetime = INCREMENT_CUTOFF, store: str | None = None
+) -> DataFrame:
+    """Each supplier's risk over the last seven days, day by day, from stored daily summaries.
+
+    Summaries are stored for what had landed before ``cutoff``; rows landed
+    since renew only the days they touch.
+    """
+    run = f"run-{uuid.uuid4().hex}"
+    path = path_in(store or job_folder(spark, "rolling_supplier_risk", data_dir), path_in(run, "summaries"))
+    t, edge = RawTables(spark, data_dir), ntz_literal(cutoff)
+    before = F.col("loaded_at") < edge
+    schema = summaries.daily_summaries(t.pickups, t.batches, t.producers).schema
+    renew_summaries(t, path, before, before)
+    renew_summaries(t, path, F.col("loaded_at") >= edge, F.lit(True))
+    return summaries.rolling_supplier_risk(read_table(spark, path, schema))
