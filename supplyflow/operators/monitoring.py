@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from supplyflow.functions.numeric import exact_sum, percent, round_half_away, rounded_product, safe_ratio
 from supplyflow.functions.time import hours_between, to_day
+from supplyflow.operators.cleanse import known_producers
 from supplyflow.operators.contract import temperature_excursion
 from supplyflow.operators.rollups import is_rejected, truck_day_totals
 
@@ -184,20 +185,21 @@ def producer_idle_capacity(daily: DataFrame, producers: DataFrame) -> DataFrame:
     )
 
 
-def volume_anomalies(clean: DataFrame, z: float = 3.0) -> DataFrame:
+def volume_anomalies(pickups: DataFrame, producers: DataFrame, z: float = 3.0) -> DataFrame:
     """Pickups more than ``z`` sample standard deviations from their producer's mean volume.
 
     Statistics are a grouped aggregate joined back, not a window, so the hot
-    producer's rows are combined in every task instead of landing in one.
+    producer's rows are combined in every task instead of landing in one. The
+    register meets these statistics, not the pickups.
     """
     v = F.col("volume_l")
-    rows = clean.where(v.isNotNull() & ~F.isnan(v)).select("pickup_id", "producer_id", "collected_at", "volume_l")
+    rows = pickups.where(v.isNotNull() & ~F.isnan(v)).select("pickup_id", "producer_id", "collected_at", "volume_l")
     stats = rows.groupBy("producer_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("volume_l").alias("mean_volume_l"),
         F.stddev_samp("volume_l").alias("std_volume_l"),
     )
-    stats = stats.where((F.col("n") >= 2) & (F.col("std_volume_l") > 0))
+    stats = known_producers(stats.where((F.col("n") >= 2) & (F.col("std_volume_l") > 0)), producers)
     joined = rows.join(stats, "producer_id", "inner")
     deviation = F.col("volume_l") - F.col("mean_volume_l")
     return joined.where(F.abs(deviation) > F.lit(z) * F.col("std_volume_l")).select(

@@ -59,7 +59,7 @@ def producer_idle_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups more than three standard deviations from their producer's mean volume."""
     t = RawTables(spark, data_dir)
-    return monitoring.volume_anomalies(_clean(t))
+    return monitoring.volume_anomalies(t.pickups, t.producers)
 
 
 def late_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
