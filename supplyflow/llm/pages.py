@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from supplyflow.sources.tables import table_path
 
+#: All of a tag up to its end; quoted values may hold a >.
+ATTRIBUTES = r"(?:[^>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+"
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|select|svg|iframe)\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)"
+    rf"|<(script|style|noscript|template|textarea|title|select|svg|iframe)\b{ATTRIBUTES}(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -32,8 +34,10 @@ CONTENT = re.compile(r"\b(article|main|content|post|entry|story|body-?text)\b")
 BOILERPLATE = re.compile(
     r"\b(nav|navigation|menu|header|footer|aside|sidebar|form|button|dialog|ads?|advert\w*|banner|sponsor\w*|promo\w*"
     r"|cookies?|consent|notice|alert|comments?|replies|respond|disqus|share|social|related|breadcrumbs?|newsletter"
-    r"|subscribe|login|popup|modal|copyright)\b"
+    r"|subscribe|login|popup|modal|copyright|discussions?)\b"
 )
+#: Containers that belong to the article if they lie in it: its headline, and a section that discusses results.
+OF_ARTICLE = re.compile(r"header\b|section\s+discussion\b|.*\b(?:article|content|entry|post|story)-(?:header|heading)\b")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 #: A container with a larger share of the article's text than this is a wrapper.
@@ -83,7 +87,7 @@ def weigh(text: str, linked: int, places: list[tuple[str, bool]]) -> float:
             inside = True
             score += 3.0
         # A header within an article is its headline, one outside belongs to the site.
-        if not wrapper and BOILERPLATE.search(place) and not (inside and place.startswith("header")):
+        if not wrapper and BOILERPLATE.search(place) and not (inside and OF_ARTICLE.match(place)):
             return score - 12.0
     return score
 
@@ -144,8 +148,9 @@ def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> l
     """The labelling with the least cost: True for nodes on the source side.
 
     A node costs its evidence if it is labelled against it, an edge its weight
-    if its ends differ. Flow runs along shortest paths from nodes with positive
-    evidence to nodes with negative evidence until no path is left.
+    if its ends differ. Flow runs from nodes with positive evidence to nodes with
+    negative evidence. Each round finds how far nodes are from the former, and
+    then fills all shortest paths before it looks again.
     """
     room: list[dict[int, float]] = [{} for _ in evidence]
     for a, b, weight in edges:
@@ -153,28 +158,41 @@ def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> l
         room[b][a] = room[b].get(a, 0) + weight
     supply = list(evidence)
     while True:
-        before = {k: -1 for k, x in enumerate(supply) if x > 1e-9}
-        queue, end = deque(before), -1
-        while queue and end < 0:
+        sources = [k for k, x in enumerate(supply) if x > 1e-9]
+        distance = dict.fromkeys(sources, 0)
+        queue, reached = deque(sources), False
+        while queue:
             node = queue.popleft()
+            reached |= supply[node] < -1e-9
             for other, free in room[node].items():
-                if free > 1e-9 and other not in before:
-                    before[other] = node
-                    if supply[other] < -1e-9:
-                        end = other
-                        break
+                if free > 1e-9 and other not in distance:
+                    distance[other] = distance[node] + 1
                     queue.append(other)
-        if end < 0:
-            return [k in before for k in range(len(evidence))]
-        path = [end]
-        while before[path[-1]] >= 0:
-            path.append(before[path[-1]])
-        flow = min(-supply[end], supply[path[-1]], *(room[b][a] for a, b in zip(path, path[1:])))
-        supply[end] += flow
-        supply[path[-1]] -= flow
-        for a, b in zip(path, path[1:]):
-            room[b][a] -= flow
-            room[a][b] += flow
+        if not reached:
+            return [k in distance for k in range(len(evidence))]
+        # What is left to try of each node's edges in this round.
+        left = {k: list(room[k]) for k in distance}
+        for source in sources:
+            path = [source]
+            while path and supply[source] > 1e-9:
+                node = path[-1]
+                if supply[node] < -1e-9:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(-supply[node], supply[source], *(room[a][b] for a, b in steps))
+                    supply[node] += flow
+                    supply[source] -= flow
+                    for a, b in steps:
+                        room[a][b] -= flow
+                        room[b][a] += flow
+                    path = [source]
+                elif not left[node]:
+                    path.pop()
+                    if path:
+                        left[path[-1]].pop()
+                elif room[node][left[node][-1]] > 1e-9 and distance[left[node][-1]] == distance[node] + 1:
+                    path.append(left[node][-1])
+                else:
+                    left[node].pop()
 
 
 def main_text(page: str | None) -> str:
