@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyflow.operators import cleanse, monitoring, rollups, trends
+from supplyflow.operators import cleanse, drift, monitoring, rollups, trends, warmth
 from supplyflow.sources.tables import RawTables
 
 
@@ -93,3 +93,15 @@ def municipality_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per truck-day: stops, producers, kilometres, volume, litres per kilometre and route span."""
     return trends.route_efficiency(_clean(RawTables(spark, data_dir)))
+
+
+def landing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's landed pickups and batches depart from everything before, per column."""
+    t = RawTables(spark, data_dir)
+    pickups = drift.landed_values(t.pickups, "pickups", ["volume_l", "temperature_c", "distance_km"])
+    return drift.landing_drift(pickups.union(drift.landed_values(t.batches, "batches", ["ph"], ["status", "rejection_reason"])))
+
+
+def warm_milk_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected milk temperature per producer and per truck, told apart from each other."""
+    return warmth.warm_milk_sources(cleanse.dedupe_pickups(RawTables(spark, data_dir).pickups))

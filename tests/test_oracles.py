@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from compare import assert_matches_sql
 
-from supplyflow.operators import contract_sql, history_sql, marts_sql, monitoring_sql, trends_sql
+from supplyflow.operators import contract_sql, drift_sql, history_sql, marts_sql, monitoring_sql, trends_sql
 from supplyflow.plans import contract, exchange, history, marts, monitoring, refresh, refresh_sql
 from supplyflow.streaming import queries as streams
 from supplyflow.streaming import streams_sql
@@ -56,6 +56,7 @@ CASES = {
     "late_pickups": (monitoring.late_pickups, monitoring_sql.LATE_PICKUPS_SQL),
     "anomaly_profile": (monitoring.anomaly_profile, monitoring_sql.ANOMALY_PROFILE_SQL),
     "producer_volume_trend": (monitoring.producer_volume_trend, trends_sql.PRODUCER_VOLUME_TREND_SQL),
+    "landing_drift": (monitoring.landing_drift, drift_sql.LANDING_DRIFT_SQL),
     "late_batches": (monitoring.late_batches, trends_sql.LATE_BATCHES_SQL),
     "route_efficiency": (monitoring.route_efficiency, trends_sql.ROUTE_EFFICIENCY_SQL),
     "audit_cost_changes": (history.audit_cost_changes, history_sql.AUDIT_COST_CHANGES_SQL),
