@@ -164,6 +164,20 @@ def test_passages_with_one_changed_word(spark):
     assert {x.start for x in found} <= {*range(56, 65)} and {x.stop for x in found} <= {*range(106, 115)}
 
 
+def test_two_matches_far_apart_are_two_passages(spark):
+    draw = random.Random(8)
+    text = lambda n: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
+    one, two = text(60), text(60)
+    rows = [(1, f"{text(30)} {one} {text(400)} {two} {text(30)}"), (2, f"{text(20)} {one} {text(300)} {two}")]
+    found = passages.near_duplicate_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    places = {1: [(30, 90), (490, 550)], 2: [(20, 80), (380, 440)]}
+    for doc_id, expected in places.items():
+        got = sorted((x.start, x.stop) for x in found if x.doc_id == doc_id)
+        assert len(got) == 2
+        # A window may leave its match by a fifth of its runs.
+        assert all(abs(a - b) <= 9 for x, y in zip(got, expected) for a, b in zip(x, y))
+
+
 def test_passages_behind_an_unrelated_first_holder(spark):
     draw = random.Random(5)
     text = lambda n: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
