@@ -191,6 +191,22 @@ def test_passages_behind_an_unrelated_first_holder(spark):
     assert all(2 * k in classes and classes[2 * k] == classes.get(2 * k + 1) for k in range(60))
 
 
+def test_near_copies_around_a_common_phrase(spark):
+    draw = random.Random(6)
+    words = lambda n: ["".join(draw.choices("abcdefgh", k=6)) for _ in range(n)]
+    phrase, rows = words(20), []
+    for k in range(100):
+        passage = words(20) + phrase + words(20)
+        for copy in (2 * k, 2 * k + 1):
+            rows.append((copy, " ".join(words(60) + passage + words(60))))
+            passage[10] = "changed"
+    found = passages.near_duplicate_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    classes = {x.doc_id: x.passage_class for x in found}
+    # All texts share the phrase; only pairs share what surrounds it.
+    assert sum(2 * k in classes and classes[2 * k] == classes.get(2 * k + 1) for k in range(100)) >= 95
+    assert len(set(classes.values())) >= 95
+
+
 def test_language_on_held_out_texts(spark):
     sentences = {"en": "the cat and the dog went there", "fr": "le chat et le chien sont une fois"}
     rows = [(k, " ".join(random.Random(k).choices(x.split(), k=12)), lang) for k in range(40) for lang, x in sentences.items()]
