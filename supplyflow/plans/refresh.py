@@ -154,6 +154,16 @@ ROLLUP_SCHEMA = StructType(
 )
 
 
+def added_up(totals: DataFrame) -> DataFrame:
+    """One row per producer, truck and day from the partial totals of several increments."""
+    return totals.groupBy("producer_id", "vehicle_id", "day").agg(
+        F.sum("stops").cast("long").alias("stops"),
+        exact_sum("volume_l").alias("volume_l"),
+        exact_sum("distance_km").alias("distance_km"),
+        F.sum("sensor_failures").cast("long").alias("sensor_failures"),
+    )
+
+
 class IncrementalStore:
     """Producer-truck-day rollup and batch verdicts kept under one folder.
 
@@ -240,13 +250,7 @@ class IncrementalStore:
         touched = partials.where(F.col("increment") == increment).select("day").distinct()
         # Joining on the partition column lets dynamic partition pruning read only touched days.
         days = partials.join(touched, "day", "left_semi")
-        consolidated = days.groupBy("producer_id", "vehicle_id", "day").agg(
-            F.sum("stops").cast("long").alias("stops"),
-            exact_sum("volume_l").alias("volume_l"),
-            exact_sum("distance_km").alias("distance_km"),
-            F.sum("sensor_failures").cast("long").alias("sensor_failures"),
-        )
-        write_days(consolidated, self._path("rollup"), "day")
+        write_days(added_up(days), self._path("rollup"), "day")
 
     def touched_days(self, increment: str) -> DataFrame:
         """Collection and receiving days an increment wrote, as one ``day`` column."""

@@ -5,8 +5,8 @@ micro-batch with ``foreachBatch`` and stops when everything available is done
 (``availableNow``). Progress is kept in a checkpoint under the job's store, so
 a stopped job resumes with the next unprocessed files.
 
-Each micro-batch writes only partitions named after its batch id (or
-rewrites days through the incremental store), so if a micro-batch is replayed
+Each micro-batch writes only partitions named after its batch id, or the
+free slot of the days it touches, so if a micro-batch is replayed
 after a failure it overwrites its own output instead of adding to it. No
 watermark is used: a row landing twenty days late counts like any other, and
 exact distinct counts stay exact because the marts are rebuilt in batch from
@@ -24,14 +24,11 @@ from pyspark.sql.types import StructType
 
 from supplyflow.functions.numeric import round_half_away
 from supplyflow.operators import cleanse, contract, marts, monitoring, rollups
-from supplyflow.plans.refresh import (
-    IncrementalStore,
-    pickup_table,
-    write_days_and_increment,
-)
+from supplyflow.plans.refresh import pickup_table, write_days_and_increment
 from supplyflow.plans.keyed import KeyedTable
 from supplyflow.plans.storage import path_in, read_table, write_days
 from supplyflow.sources.schemas import BATCHES, PICKUPS
+from supplyflow.streaming.state import StreamedStore
 
 
 def landed(spark: SparkSession, source: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -177,10 +174,10 @@ def stream_pickups(
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Fold landed pickups into the producer-truck-day rollup, stored by day."""
-    s = IncrementalStore(spark, store)
+    s = StreamedStore(spark, store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s.apply(f"b{batch_id}", batch, None, producers())
+        s.add(batch_id, batch, None, producers())
 
     run_batches(landed(spark, pickups_source, PICKUPS, files_per_trigger), path_in(store, "_checkpoint"), handle)
     return rollups.daily_rollup(s.rollup())
@@ -195,10 +192,10 @@ def stream_fleet_kpis(
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Fold each micro-batch into the rollup and publish the fleet mart anew after it."""
-    s = IncrementalStore(spark, store)
+    s = StreamedStore(spark, store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s.apply(f"b{batch_id}", batch, None, producers())
+        s.add(batch_id, batch, None, producers())
         s.refresh_fleet_mart(vehicles())
 
     run_batches(landed(spark, pickups_source, PICKUPS, files_per_trigger), path_in(store, "_checkpoint"), handle)
@@ -238,12 +235,12 @@ def stream_supplier_kpis(
 ) -> DataFrame:
     """Fold pickups and verdicts into the store as they land, in any order, and
     publish the supplier mart anew after each micro-batch."""
-    s = IncrementalStore(spark, store)
+    s = StreamedStore(spark, store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         pickups, verdicts = _split(batch)
-        s.apply(f"b{batch_id}", pickups, verdicts, producers())
+        s.add(batch_id, pickups, verdicts, producers())
         s.refresh_supplier_mart(producers())
         batch.unpersist()
 
@@ -333,15 +330,14 @@ def stream_rejection_alerts(
     """Rejection alerts traced to producers. Each micro-batch recomputes the
     alerts of the days it touched, so a late pickup updates the shares of an
     alert already raised and a late verdict finds pickups already stored."""
-    s = IncrementalStore(spark, store)
+    s = StreamedStore(spark, store)
     alerts = path_in(store, "alerts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         pickups, verdicts = _split(batch)
-        increment = f"b{batch_id}"
-        s.apply(increment, pickups, verdicts, producers())
-        days = s.touched_days(increment)
+        s.add(batch_id, pickups, verdicts, producers())
+        days = s.touched_days(batch_id)
         daily = s.rollup().join(days, "day", "left_semi")
         rejected = s.verdicts().join(days.withColumnRenamed("day", "received_on"), "received_on", "left_semi")
         traced = monitoring.trace_rejections(rejected, daily)
