@@ -5,6 +5,7 @@ import datetime as dt
 import os
 
 from compare import diff_rows, duck, rows_of_spark, rows_of_sql
+from pyspark.sql import functions as F
 
 from supplyflow.operators import marts_sql, monitoring_sql
 from supplyflow.plans import refresh
@@ -52,6 +53,20 @@ def test_backfill_resumes_after_a_stop(spark, sf_small, scratch):
     assert store.committed() == sorted(d.isoformat() for d in dates)
 
 
+def test_backfill_reads_each_landed_row_once(spark, sf_small, scratch, monkeypatch):
+    read = []
+    apply = refresh.IncrementalStore.apply
+
+    def noted(self, increment, pickups, batches, *args, **kwargs):
+        read.append({r[0] for r in pickups.select(F.input_file_name()).distinct().collect()})
+        apply(self, increment, pickups, batches, *args, **kwargs)
+
+    monkeypatch.setattr(refresh.IncrementalStore, "apply", noted)
+    refresh.backfill_by_day(spark, sf_small, store=scratch, stop_after=3)
+    assert len(read) == 3
+    assert not read[0] & read[1] and not read[1] & read[2] and not read[0] & read[2]
+
+
 def test_another_cutoff_in_the_same_store(spark, sf_small, scratch):
     expected = rows_of_sql(duck(sf_small), marts_sql.SUPPLIER_KPIS_SQL)
     for day in (20, 25):
