@@ -56,8 +56,11 @@ def rolling_supplier_risk(summaries: DataFrame, days: int = 7) -> DataFrame:
     """Each producer's risk on each of its days, over that day and the ``days`` - 1 before it.
 
     Every summary is handed to the days whose period covers it; nothing but the
-    summaries is read.
+    summaries is read. A producer's summaries are brought together before they
+    are handed on, so each crosses the network once and not once a day.
     """
+    partitions = int(summaries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    summaries = summaries.repartition(partitions, "producer_id")
     later = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("later")
     covered = summaries.select("*", later).withColumn("day", F.date_add("day", F.col("later")))
     periods = covered.groupBy("producer_id", "day").agg(

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from supplyflow.operators import summaries
 from supplyflow.plans import refresh
 from supplyflow.sources.tables import RawTables
 
@@ -48,3 +49,11 @@ def test_rolling_risk(spark, scratch, data):
         # Equal values share ranks from first to last.
         first, last, middle = bisect_left(seen, r.median_volume_l) + 1, bisect_right(seen, r.median_volume_l), -(-len(seen) // 2)
         assert max(first - middle, middle - last, 0) <= max(1, 0.01 * len(seen))
+
+
+def test_summaries_are_shuffled_before_they_are_handed_on(spark, scratch):
+    t = RawTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    stored = summaries.daily_summaries(t.pickups, t.batches, t.producers).localCheckpoint()
+    plan = summaries.rolling_supplier_risk(stored)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.index("Generate") < plan.index("Exchange")  # the copies are made above the exchange
