@@ -134,4 +134,4 @@ def pickup_facts(spark: SparkSession, data_dir: str, store: str | None = None) -
     t = RawTables(spark, data_dir)
     facts = marts.pickup_facts(_clean(t), t.producers, t.vehicles, t.batches)
     target = path_in(store or job_folder(spark, "pickup_facts", data_dir), "pickup_facts")
-    return stored(facts, target, partition_by=["day"]).drop("day")
+    return stored(facts, target, partition_by=["day"], rebalance=False).drop("day")

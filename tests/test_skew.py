@@ -5,8 +5,9 @@ import datetime as dt
 import os
 
 from builders import write_tables
+from pyspark.sql import functions as F
 
-from supplyflow.operators import rollups
+from supplyflow.operators import cleanse, marts, rollups
 from supplyflow.sources.schemas import PICKUPS
 from supplyflow.sources.tables import RawTables
 
@@ -49,3 +50,22 @@ def test_hot_producer_is_rolled_up_before_the_join(spark, scratch):
                 spark.conf.set(k, v)
     assert plan.index("Join LeftSemi") < plan.index("Aggregate")  # the aggregate lies below the join
     assert sum(r.stops for r in rows) == 200_000
+
+
+def test_facts_are_grouped_by_day_for_writing(spark, sf_small):
+    """Each share of a day lies in one partition, so writing by day gives few files without a shuffle of its own."""
+    settings = {**SETTINGS, "spark.sql.shuffle.partitions": "211"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        t = RawTables(spark, sf_small)
+        facts = marts.pickup_facts(cleanse.clean_pickups(t.pickups, t.producers), t.producers, t.vehicles, t.batches)
+        places = facts.select("day", F.spark_partition_id().alias("place")).distinct().groupBy("day").count().collect()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert max(r["count"] for r in places) <= marts.DAY_SHARES
