@@ -16,6 +16,8 @@ from supplyflow.sources.schemas import RAW_HEADERS
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
 CORRUPT_COLUMN = "_corrupt_record"
+# A file whose fields may hold line breaks is read by one task, so files are kept small.
+ROWS_PER_FILE = 500_000
 # A quoted empty field is read as this marker and turned back into "" after
 # parsing, because the reader otherwise treats it like the empty null field.
 # Unicode reserves this code point for such internal use, so no text holds it.
@@ -48,8 +50,8 @@ READ_OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of headed CSV files, replacing earlier output."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write ``df`` as a folder of headed CSV files of at most ROWS_PER_FILE rows, replacing earlier output."""
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def _restore_empty(df: DataFrame, schema: StructType) -> DataFrame:

@@ -4,8 +4,10 @@ import math
 import os
 
 from builders import ts, write_tables
+from pyspark.sql import functions as F
 
 from supplyflow.plans import exchange, refresh
+from supplyflow.sources import csv
 from supplyflow.sources.csv import export_csv, read_csv
 from supplyflow.sources.schemas import PICKUPS, SCHEMAS
 
@@ -110,3 +112,11 @@ def test_marts_from_original_csv_files(spark, scratch):
     assert tuple(spark.read.parquet(out + "/gold/supplier_kpis").first()) == ("Farm A", "Luz", 1, 1000.0, 1000.0, 100.0, 1, "Acidez")
     assert spark.read.parquet(out + "/gold/fleet_kpis").first().freight_cost == 25.0
     assert [r[0] for r in exchange.quarantined_lines(spark, out + "/ingested", "pickups").collect()] == ["p3,1,1,yesterday,1,1,1"]
+
+
+def test_exported_files_are_small(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 100)
+    path = os.path.join(scratch, "numbers")
+    csv.export_csv(spark.range(950).coalesce(1), path)
+    sizes = spark.read.option("header", True).csv(path).groupBy(F.input_file_name()).count().collect()
+    assert len(sizes) == 10 and max(r["count"] for r in sizes) == 100
