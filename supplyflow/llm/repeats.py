@@ -29,6 +29,13 @@ PLACE_BITS = 22
 STRETCH: Fields = {"doc": "i8", "tie": "u4", "start": "u4", "span": "u1"}
 SEEN: Fields = {**STRETCH, "anchor": "u8", "content": "u8", "settled": "u1"}
 FOUND: Fields = {**STRETCH, "anchor": "u8", "open": "u1"}
+OPENED: Fields = {**STRETCH, "anchor": "u8"}
+
+#: Bytes of stretches that are sorted as suffixes at once; all those of one anchor stay together.
+SORTED_BYTES = 1 << 20
+
+#: Stretches compared at once; all those of one anchor stay together.
+COMPARED = 1 << 18
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
@@ -134,6 +141,16 @@ def repeated_windows(rows: dict[str, np.ndarray], texts: np.ndarray, length: int
     return {"doc": doc[head], "tie": tie[head], "start": start[head], "span": place[later[last]] - place[head]}
 
 
+def by_anchor(anchor: np.ndarray, size: np.ndarray, limit: int) -> Iterator[np.ndarray]:
+    """Rows (by index) in groups of about limit size, those of one anchor in one group."""
+    order = np.argsort(anchor, kind="stable")
+    if not len(order):
+        return
+    first = np.flatnonzero(starts(anchor[order]))
+    before = (np.cumsum(size[order]) - size[order])[first] // limit
+    yield from np.split(order, first[np.flatnonzero(np.diff(before)) + 1])
+
+
 def _tie(column: pa.Array) -> np.ndarray:
     """A number by which texts with the same doc_id are told apart."""
     data, offsets = text_bytes(column)
@@ -211,16 +228,19 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
         done = rows["settled"] > 0
         known = {k: x[done] for k, x in rows.items()}
         rows = {k: x[~done] for k, x in rows.items()}
-        later, first = settle(rows)
-        # First stretches of an anchor with several contents may still share windows.
-        new = starts(rows["anchor"][first])
-        several = np.bincount(run_ids(new))[run_ids(new)] > 1 if len(first) else np.zeros(0, bool)
-        open_ = np.zeros(len(later), dtype=np.uint8)
-        open_[first[several]] = 1
-        kept = later | (open_ > 0)
-        rows = {k: x[kept] for k, x in (rows | {"open": open_}).items()}
         known["open"] = np.zeros(len(known["doc"]), np.uint8)
-        rows = {k: np.concatenate([rows[k], known[k]]) for k in FOUND}
+        found = [known]
+        for chosen in by_anchor(rows["anchor"], np.ones(len(rows["anchor"]), np.int64), COMPARED):
+            some = {k: x[chosen] for k, x in rows.items()}
+            later, first = settle(some)
+            # First stretches of an anchor with several contents may still share windows.
+            new = starts(some["anchor"][first])
+            several = np.bincount(run_ids(new))[run_ids(new)] > 1
+            some["open"] = np.zeros(len(later), dtype=np.uint8)
+            some["open"][first[several]] = 1
+            kept = later | (some["open"] > 0)
+            found.append({k: x[kept] for k, x in some.items()})
+        rows = {k: np.concatenate([x[k] for x in found]) for k in FOUND}
         return packed_table(FOUND, deal(FOUND, rows, rows["doc"].view(np.uint64), homes))
 
     def by_document(fields: Fields):
@@ -260,7 +280,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
             full = np.flatnonzero(np.diff(edges))
             packed = {"part": pa.array(full, pa.int32())}
             groups = [order[edges[p] : edges[p + 1]] for p in full]
-            for name, kind in STRETCH.items():
+            for name, kind in OPENED.items():
                 packed[name] = pa.array([rows[name][g].astype(kind).tobytes() for g in groups], pa.binary())
             size = rows["span"].astype(np.int64) + length
             packed["texts"] = pa.array([data[spread(rows["at"][g].astype(np.int64), size[g])].tobytes() for g in groups], pa.binary())
@@ -268,7 +288,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
 
     def match(part: pa.Table) -> pa.Table:
         texts = np.frombuffer(b"".join(part.column("texts").to_pylist()), np.uint8)
-        rows = repeated_windows(unpack(STRETCH, part), texts, length)
+        rows = unpack(OPENED, part)
+        size = rows["span"].astype(np.int64) + length
+        begin, found = np.cumsum(size) - size, [{k: np.zeros(0, kind) for k, kind in STRETCH.items()}]
+        for chosen in by_anchor(rows["anchor"], size, SORTED_BYTES):
+            some = {k: x[chosen] for k, x in rows.items()}
+            found.append(repeated_windows(some, texts[spread(begin[chosen], size[chosen])], length))
+        rows = {k: np.concatenate([x[k] for x in found]) for k in STRETCH}
         return packed_table(STRETCH, deal(STRETCH, rows, rows["doc"].view(np.uint64), homes))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -299,7 +325,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
 
     compared = docs.select("doc", "text").mapInArrow(look, packed_schema(SEEN)).groupBy("part").applyInArrow(compare, packed_schema(FOUND))
     first = by_document(FOUND)(compared)
-    opened = docs.join(first, "doc").mapInArrow(cut_out, f"{packed_schema(STRETCH)}, texts binary")
+    opened = docs.join(first, "doc").mapInArrow(cut_out, f"{packed_schema(OPENED)}, texts binary")
     second = by_document(STRETCH)(opened.groupBy("part").applyInArrow(match, packed_schema(STRETCH)))
     columns = ["tie", "start", "span"]
     both = first.select("doc", *columns, "open").union(second.select("doc", *columns, F.lit(None).cast("binary")))

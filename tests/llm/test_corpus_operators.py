@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -300,3 +301,18 @@ def test_empty_tables(spark, docs):
     assert quality.judge_quality(none).count() == 0
     assert language.predict_language(none, language.learn_filter(none)).count() == 0
     assert urls.judge_urls(spark.createDataFrame([], "url string"), urls.SITE_RULES).count() == 0
+
+
+def test_repeats_are_found_a_few_anchors_at_a_time(docs, monkeypatch):
+    whole = {r.doc_id: r.spans for r in repeats.remove_repeats(docs).collect()}
+    for name in ("SORTED_BYTES", "COMPARED"):
+        monkeypatch.setattr(repeats, name, 1)
+    assert {r.doc_id: r.spans for r in repeats.remove_repeats(docs).collect()} == whole
+
+
+def test_anchors_stay_together_in_bounded_groups():
+    anchor = np.array([7, 3, 7, 5, 3, 9, 5, 9, 1])
+    groups = list(repeats.by_anchor(anchor, np.full(9, 100), 200))
+    assert sorted(np.concatenate(groups)) == list(range(9))
+    assert max(map(len, groups)) <= 3
+    assert sum(len(set(anchor[x])) for x in groups) == len(set(anchor))
