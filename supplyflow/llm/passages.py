@@ -31,6 +31,21 @@ LINKS = "a long, b long, node long, low long, high long"
 KEY_MASK = np.uint64((1 << 8 * KEY_BYTES) - 1)
 
 
+def window_minima(hashes: np.ndarray, span: int, start: np.ndarray) -> np.ndarray:
+    """The smallest of the `span` hashes from each start on."""
+    padded = np.full(-(-len(hashes) // span) * span, np.iinfo(np.uint64).max, dtype=np.uint64)
+    padded[: len(hashes)] = hashes
+    blocks = padded.reshape(-1, span)
+    after = np.minimum.accumulate(blocks, axis=1).ravel()
+    before = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(before[start], after[start + span - 1])
+
+
+def ranked(grams: np.ndarray, k: int) -> np.ndarray:
+    """Hashes of word runs under hash function k."""
+    return mix(grams + np.uint64(k * 0x9E3779B97F4A7C15 % (1 << 64)))
+
+
 def compact_windows(words: Words, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each hash function the text, first start, last start and signature of its compact windows.
 
@@ -46,20 +61,37 @@ def compact_windows(words: Words, length: int) -> Iterator[tuple[np.ndarray, np.
     if not len(start):
         return
     owner = words.owner[start]
-    size = -(-len(grams) // span) * span
     for k in range(HASHES):
-        hashes = mix(grams + np.uint64(k * 0x9E3779B97F4A7C15 % (1 << 64)))
-        padded = np.full(size, np.iinfo(np.uint64).max, dtype=np.uint64)
-        padded[: len(hashes)] = hashes
-        blocks = padded.reshape(-1, span)
-        after = np.minimum.accumulate(blocks, axis=1).ravel()
-        before = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-        lowest = np.minimum(before[start], after[start + span - 1])
+        lowest = window_minima(ranked(grams, k), span, start)
         first = np.flatnonzero(starts(lowest, owner))
         last = np.append(first[1:], len(start)) - 1
         yield owner[first], start[first], start[last], lowest[first] & KEY_MASK
 
 
+def group_keys(grams: np.ndarray, known: list[np.ndarray], span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Passages (by index) and their keys, one for each of the GROUPS and each change of its signatures.
+
+    grams holds the word runs of all passages in a row. known tells for each window, bit by bit, which hash functions' signatures
+    occur elsewhere; only these make keys.
+    """
+    number = np.repeat(np.arange(len(known)), [len(x) for x in known])
+    # A passage has span - 1 more runs than windows.
+    start, bits = np.arange(len(number)) + number * (span - 1), np.concatenate(known)
+    signed = [window_minima(ranked(grams, k), span, start) for k in range(HASHES)]
+    owners, keys = [], []
+    for k, group in enumerate(GROUPS):
+        key, mask = np.full(len(number), k, dtype=np.uint64), np.uint8(sum(1 << x for x in group))
+        for x in group:
+            key = mix(signed[x] + key)
+        kept = np.flatnonzero((bits & mask == mask) & starts(key, number))
+        owners.append(number[kept])
+        keys.append(key[kept])
+    owner, key = np.concatenate(owners), np.concatenate(keys)
+    order = np.lexsort((key, owner))
+    once = order[starts(owner[order], key[order])]
+    return owner[once], key[once]
+
+
 def alike_ranges(one: np.ndarray, other: np.ndarray, span: int, percent: int) -> list[tuple[int, int]]:
     """Stretches of words covered by windows of `span` word runs of which the other passage has percent."""
     common = np.concatenate([[0], np.cumsum(np.isin(one, other))])
@@ -86,8 +118,9 @@ def near_duplicate_passages(docs: DataFrame, length: int = 50, percent: int = 80
     least ENOUGH hash functions still have a signature for the same windows,
     these join into a passage. Passages are partners if all hash functions of one
     of the GROUPS agree for one window of each. All partners in a group are
-    compared with the first of them, so thousands of copies give thousands of
-    comparisons, not all pairs. Two are linked if each has a window of `length`
+    compared with the first of them, and then those with each other that are
+    still in different classes. So thousands of copies give thousands of
+    comparisons, not all pairs, and no link between classes is lost. Two are linked if each has a window of `length`
     words of which the other has at least percent of the runs of five words.
     Links form classes. Only words inside windows that are alike in another passage
     are returned; stretches of them that don't touch are rows of their own.
@@ -141,21 +174,13 @@ def near_duplicate_passages(docs: DataFrame, length: int = 50, percent: int = 80
             new[1:] = (good[1:] != good[:-1] + 1) | (text[1:] != text[:-1])
             first = np.flatnonzero(new)
             start, last, text = good[first], good[np.append(first[1:], len(good)) - 1], text[first]
-            grams = ngram_hashes(words.hash, SHINGLE).astype(np.uint32)
-            signed = []
-            for begin, key, again in windows:
-                at = np.searchsorted(begin, good, side="right") - 1
-                signed.append((mix(key)[at], again[at]))
-            number, grouped = run_ids(new), []
-            for k, group in enumerate(GROUPS):
-                key, again = np.full(len(good), k, dtype=np.uint64), np.ones(len(good), dtype=bool)
-                for signature, known_again in (signed[x] for x in group):
-                    key, again = mix(signature + key), again & known_again
-                kept = np.flatnonzero(again & starts(key, number))
-                grouped.append((number[kept], key[kept]))
-            owner, key = (np.concatenate(x) for x in zip(*grouped))
-            order = np.argsort(owner, kind="stable")
-            key, edges = key[order], np.searchsorted(owner[order], np.arange(len(first) + 1))
+            runs = ngram_hashes(words.hash, SHINGLE)
+            # The lower halves are enough to compare two passages; signatures need both.
+            grams, upper = runs.astype(np.uint32), (runs >> np.uint64(32)).astype(np.uint32)
+            elsewhere = np.zeros(len(good), dtype=np.uint8)
+            for k, (begin, _, again) in enumerate(windows):
+                elsewhere |= again[np.searchsorted(begin, good, side="right") - 1].astype(np.uint8) << np.uint8(k)
+            edges = np.append(first, len(good))
             ids = rows.column("id").to_numpy()[text]
             begin = start - words.first[text]
             passage = mix(mix(ids.view(np.uint64)) + begin.astype(np.uint64)).view(np.int64)
@@ -167,25 +192,35 @@ def near_duplicate_passages(docs: DataFrame, length: int = 50, percent: int = 80
                     pa.array(begin),
                     pa.array(begin + stop - start),
                     pa.array([grams[a : b - SHINGLE + 1].tobytes() for a, b in zip(start, stop)], pa.binary()),
-                    pa.array([np.unique(key[a:b]).tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
+                    pa.array([upper[a : b - SHINGLE + 1].tobytes() for a, b in zip(start, stop)], pa.binary()),
+                    pa.array([elsewhere[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
                 ],
-                names=["passage", "id", "start", "stop", "grams", "keys"],
+                names=["passage", "id", "start", "stop", "grams", "upper", "known"],
             )
 
     def spread_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            keys = [np.frombuffer(x, np.uint64) for x in rows.column("keys").to_pylist()]
-            if keys:
-                passage, key = np.repeat(rows.column("passage").to_numpy(), [len(x) for x in keys]), np.concatenate(keys)
-                yield from deal(KEYS, {"passage": passage, "key": key}, key, partitions)
+        for rows in chunks(batches, "grams"):
+            lower, upper = (np.frombuffer(b"".join(rows.column(x).to_pylist()), np.uint32) for x in ("grams", "upper"))
+            known = [np.frombuffer(x, np.uint8) for x in rows.column("known").to_pylist()]
+            grams = lower | upper.astype(np.uint64) << np.uint64(32)
+            owner, key = group_keys(grams, known, length - SHINGLE + 1)
+            yield from deal(KEYS, {"passage": rows.column("passage").to_numpy()[owner], "key": key}, key, partitions)
 
     def to_first(part: pa.Table) -> pa.Table:
         rows = unpack(KEYS, part)
         order = np.lexsort((rows["passage"], rows["key"]))
-        passage, new = rows["passage"][order], starts(rows["key"][order])
-        pairs = np.column_stack([passage, passage[np.flatnonzero(new)][run_ids(new)]])
-        pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        key, passage = rows["key"][order], rows["passage"][order]
+        once = starts(key, passage)
+        key, passage = key[once], passage[once]
+        first = np.flatnonzero(starts(key))
+        size = np.diff(np.append(first, len(key)))
+        # Most keys of a group of copies have the same holders, which are listed once.
+        holders = np.add.reduceat(mix(passage.view(np.uint64)), first) if len(first) else first.astype(np.uint64)
+        listed = np.zeros(len(first), dtype=bool)
+        listed[np.unique(holders, return_index=True)[1]] = True
+        chosen = np.repeat(listed & (size > 1), size)
+        columns = {"a": passage, "b": np.repeat(passage[first], size), "holders": np.repeat(holders.view(np.int64), size)}
+        return pa.table({name: x[chosen] for name, x in columns.items()})
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -212,10 +247,21 @@ def near_duplicate_passages(docs: DataFrame, length: int = 50, percent: int = 80
     shared = shared_keys(texts.select("id", "text"), signatures, count_repeats=True).select("owner", "keys")
     members = texts.groupBy("id").agg(F.first("text").alias("text"))
     found = members.join(shared, F.col("id") == F.col("owner")).select("id", "text", "keys")
-    schema = "passage long, id long, start long, stop long, grams binary, keys binary"
+    schema = "passage long, id long, start long, stop long, grams binary, upper binary, known binary"
     found = found.mapInArrow(find, schema).checkpoint()
-    pairs = found.select("passage", "keys").mapInArrow(spread_keys, packed_schema(KEYS))
-    links = link(pairs.groupBy("part").applyInArrow(to_first, "a long, b long").distinct())
+    keyed = found.select("passage", "grams", "upper", "known").mapInArrow(spread_keys, packed_schema(KEYS))
+    groups = keyed.groupBy("part").applyInArrow(to_first, "a long, b long, holders long").distinct().checkpoint()
+    links = link(groups.where("a != b").select("a", "b").distinct())
+    # Those that the first has not joined into one class may still be partners of each other.
+    classes = connected_components(links.select("a", "b"))
+    members = groups.join(classes, F.col("a") == F.col("node"), "left")
+    members = members.select("holders", "a", "b", F.coalesce("component", "a").alias("own_class"))
+    apart = members.groupBy("holders").agg(F.count("*").alias("n"), F.count_distinct("own_class").alias("classes"))
+    members = members.join(apart.where("n > 2 and classes > 1"), "holders", "left_semi")
+    others = members.select("holders", F.col("a").alias("c"), F.col("own_class").alias("other_class"))
+    # The first itself has been compared with all.
+    rest = members.where("a != b").join(others, "holders").where("b != c and a < c and own_class != other_class")
+    links = links.union(link(rest.select("a", F.col("c").alias("b")).distinct()))
     components = connected_components(links.select("a", "b"))
 
     spans = merged_ranges(links.select("node", "low", "high"))

@@ -316,3 +316,19 @@ def test_anchors_stay_together_in_bounded_groups():
     assert sorted(np.concatenate(groups)) == list(range(9))
     assert max(map(len, groups)) <= 3
     assert sum(len(set(anchor[x])) for x in groups) == len(set(anchor))
+
+
+def test_copies_are_linked_when_neither_resembles_the_first_holder(spark):
+    draw = random.Random(8)
+    words = lambda n: ["".join(draw.choices("abcdefgh", k=6)) for _ in range(n)]
+    phrase, rows = words(38), []
+    for k in range(60):
+        passage = words(6) + phrase + words(6)
+        for copy in (2 * k, 2 * k + 1):
+            rows.append((copy, " ".join(words(60) + passage + words(60))))
+            passage[3] = "changed"
+    found = passages.near_duplicate_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    classes = {x.doc_id: x.passage_class for x in found}
+    # The phrase alone is too short a part of a passage to link two of them.
+    assert all(2 * k in classes and classes[2 * k] == classes.get(2 * k + 1) for k in range(60))
+    assert len(set(classes.values())) == 60
