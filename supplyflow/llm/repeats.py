@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from supplyflow.llm.compressed import compress_texts, decompressed
 from supplyflow.llm.packed import Fields, deal, packed_schema, packed_table, run_ids, starts, unpack
 from supplyflow.llm.suffixes import suffix_array
 from supplyflow.llm.tokens import spread
@@ -27,9 +28,10 @@ PLACE_BITS = 22
 
 #: A stretch: windows that start at start .. start + span of a document and share an anchor.
 STRETCH: Fields = {"doc": "i8", "tie": "u4", "start": "u4", "span": "u1"}
-SEEN: Fields = {**STRETCH, "anchor": "u8", "content": "u8", "settled": "u1"}
-FOUND: Fields = {**STRETCH, "anchor": "u8", "open": "u1"}
-OPENED: Fields = {**STRETCH, "anchor": "u8"}
+#: Half an anchor's hash is sent: strings that share it by chance are compared in vain, but never taken for equal.
+SEEN: Fields = {**STRETCH, "anchor": "u4", "content": "u8", "settled": "u1"}
+FOUND: Fields = {**STRETCH, "anchor": "u4", "open": "u1"}
+OPENED: Fields = {**STRETCH, "anchor": "u4"}
 
 #: Bytes of stretches that are sorted as suffixes at once; all those of one anchor stay together.
 SORTED_BYTES = 1 << 20
@@ -241,6 +243,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
             kept = later | (some["open"] > 0)
             found.append({k: x[kept] for k, x in some.items()})
         rows = {k: np.concatenate([x[k] for x in found]) for k in FOUND}
+        # Only open stretches are dealt out by anchor again; zeros take no room.
+        rows["anchor"][rows["open"] == 0] = 0
         return packed_table(FOUND, deal(FOUND, rows, rows["doc"].view(np.uint64), homes))
 
     def by_document(fields: Fields):
@@ -260,7 +264,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The texts of open stretches, dealt out by anchor."""
-        for batch in chunks(batches, "text"):
+        for batch in decompressed(batches):
             data, offsets = text_bytes(batch.column("text"))
             same = _tie(batch.column("text")) == batch.column("tie").to_numpy()
             found = []
@@ -274,7 +278,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
             if not found:
                 continue
             rows = {k: np.concatenate([x[k] for x in found]) for k in found[0]}
-            part = (mix(rows["anchor"]) % np.uint64(homes)).astype(np.int32)
+            part = (mix(rows["anchor"].astype(np.uint64)) % np.uint64(homes)).astype(np.int32)
             order = np.argsort(part, kind="stable")
             edges = np.searchsorted(part[order], np.arange(homes + 1))
             full = np.flatnonzero(np.diff(edges))
@@ -283,11 +287,14 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
             for name, kind in OPENED.items():
                 packed[name] = pa.array([rows[name][g].astype(kind).tobytes() for g in groups], pa.binary())
             size = rows["span"].astype(np.int64) + length
-            packed["texts"] = pa.array([data[spread(rows["at"][g].astype(np.int64), size[g])].tobytes() for g in groups], pa.binary())
+            texts = [pa.compress(data[spread(rows["at"][g].astype(np.int64), size[g])], "zstd", asbytes=True) for g in groups]
+            packed["texts"] = pa.array(texts, pa.binary())
             yield pa.RecordBatch.from_pydict(packed)
 
     def match(part: pa.Table) -> pa.Table:
-        texts = np.frombuffer(b"".join(part.column("texts").to_pylist()), np.uint8)
+        sizes = [int(np.frombuffer(x, np.uint8).sum(dtype=np.int64)) + length * len(x) for x in part.column("span").to_pylist()]
+        packed = zip(part.column("texts").to_pylist(), sizes)
+        texts = np.frombuffer(b"".join(pa.decompress(x, size, "zstd", asbytes=True) for x, size in packed), np.uint8)
         rows = unpack(OPENED, part)
         size = rows["span"].astype(np.int64) + length
         begin, found = np.cumsum(size) - size, [{k: np.zeros(0, kind) for k, kind in STRETCH.items()}]
@@ -299,7 +306,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-        for batch in chunks(batches, "text"):
+        for batch in decompressed(batches):
             data, offsets = text_bytes(batch.column("text"))
             tie = _tie(batch.column("text"))
             spans, kept = [], []
@@ -325,14 +332,15 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
 
     compared = docs.select("doc", "text").mapInArrow(look, packed_schema(SEEN)).groupBy("part").applyInArrow(compare, packed_schema(FOUND))
     first = by_document(FOUND)(compared)
-    opened = docs.join(first, "doc").mapInArrow(cut_out, f"{packed_schema(OPENED)}, texts binary")
+    texts = compress_texts(docs)
+    opened = texts.join(first, "doc").mapInArrow(cut_out, f"{packed_schema(OPENED)}, texts binary")
     second = by_document(STRETCH)(opened.groupBy("part").applyInArrow(match, packed_schema(STRETCH)))
     columns = ["tie", "start", "span"]
     both = first.select("doc", *columns, "open").union(second.select("doc", *columns, F.lit(None).cast("binary")))
     found = both.groupBy("doc").agg(F.collect_list(F.struct(*columns, "open")).alias("found"))
     schema = StructType.fromDDL("doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
     schema = StructType([*schema, docs.schema["others"]])
-    return docs.join(found, "doc", "left").mapInArrow(cut, schema)
+    return texts.join(found, "doc", "left").mapInArrow(cut, schema)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
