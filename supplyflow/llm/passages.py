@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplyflow.llm.components import connected_components
+from supplyflow.llm.compressed import compress_texts, decompressed
 from supplyflow.llm.packed import Fields, deal, packed_schema, run_ids, starts, unpack
 from supplyflow.llm.shared_keys import KEY_BYTES, shared_keys
 from supplyflow.llm.words import Words, chunks, find_words, mix, ngram_hashes, within_text
@@ -26,7 +27,11 @@ GROUPS = [(k, (k + one) % HASHES, (k + 7) % HASHES) for one in (4, 5) for k in r
 #: one. Equal windows agree in the longest.
 GROUPS += [(k, (k + 1) % HASHES, (k + 2) % HASHES, (k + 4) % HASHES) for k in range(HASHES)] + [tuple(range(HASHES))]
 SHINGLE = 5
-KEYS: Fields = {"passage": "i8", "key": "u8"}
+#: Half a key's hash is sent: passages that share it by chance are compared in vain.
+KEYS: Fields = {"passage": "i8", "key": "u4"}
+RARE: Fields = {**KEYS, "own_class": "i8"}
+#: Pairs of passages listed together.
+PAIRS = 1 << 21
 LINKS = "a long, b long, node long, low long, high long"
 KEY_MASK = np.uint64((1 << 8 * KEY_BYTES) - 1)
 
@@ -92,6 +97,52 @@ def group_keys(grams: np.ndarray, known: list[np.ndarray], span: int) -> tuple[n
     return owner[once], key[once]
 
 
+def rare_runs(grams: np.ndarray, counts: np.ndarray, span: int, percent: int) -> np.ndarray:
+    """Marks the runs of which a passage must have one to hold a window that is alike one of these.
+
+    counts tells how many passages have each run, 0 if no other has. Of the
+    `span` runs in a window, alike ones share percent, so they share one of the
+    rarest others and one more, if all passages order runs alike.
+    """
+    if len(grams) < span:
+        return np.zeros(len(grams), dtype=bool)
+    rank = np.empty(len(grams), dtype=np.int64)
+    rank[np.lexsort((grams, counts))] = np.arange(len(grams))
+    others = span + -percent * span // 100
+    windows = np.lib.stride_tricks.sliding_window_view(rank, span)
+    parts = [np.partition(windows[k : k + (1 << 14)], others, axis=1)[:, others] for k in range(0, len(windows), 1 << 14)]
+    limits = np.pad(np.concatenate(parts), span - 1, constant_values=-1)
+    return (counts > 0) & (rank <= np.lib.stride_tricks.sliding_window_view(limits, span).max(axis=1))
+
+
+def key_groups(rows: dict[str, np.ndarray], *order: str) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Rows sorted by key and order, each once, and of every key its first row, number of rows and a hash of its passages."""
+    by = np.lexsort([rows[x] for x in (*reversed(order), "key")])
+    rows = {name: x[by] for name, x in rows.items()}
+    once = starts(rows["key"], rows["passage"])
+    rows = {name: x[once] for name, x in rows.items()}
+    first = np.flatnonzero(starts(rows["key"]))
+    size = np.diff(np.append(first, len(rows["key"])))
+    holders = np.add.reduceat(mix(rows["passage"].view(np.uint64)), first) if len(first) else first.astype(np.uint64)
+    return rows, first, size, holders
+
+
+def pairs_across(own_class: np.ndarray, first: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows (by index) in one group but different classes; a group's rows are sorted by class."""
+    group = np.repeat(np.arange(len(first)), size)
+    new = np.flatnonzero(starts(group, own_class))
+    after = np.append(new[1:], len(group))[run_ids(starts(group, own_class))]
+    n = (first + size)[group] - after
+    row = 0
+    ends = np.cumsum(n)
+    while row < len(n):
+        stop = max(row + 1, int(np.searchsorted(ends, ends[row] - n[row] + PAIRS, side="right")))
+        some = n[row:stop]
+        place = np.arange(some.sum()) - np.repeat(np.cumsum(some) - some, some)
+        yield np.repeat(np.arange(row, stop), some), np.repeat(after[row:stop], some) + place
+        row = stop
+
+
 def alike_ranges(one: np.ndarray, other: np.ndarray, span: int, percent: int) -> list[tuple[int, int]]:
     """Stretches of words covered by windows of `span` word runs of which the other passage has percent."""
     common = np.concatenate([[0], np.cumsum(np.isin(one, other))])
@@ -118,9 +169,11 @@ def near_duplicate_passages(docs: DataFrame, length: int = 50, percent: int = 80
     least ENOUGH hash functions still have a signature for the same windows,
     these join into a passage. Passages are partners if all hash functions of one
     of the GROUPS agree for one window of each. All partners in a group are
-    compared with the first of them, and then those with each other that are
-    still in different classes. So thousands of copies give thousands of
-    comparisons, not all pairs, and no link between classes is lost. Two are linked if each has a window of `length`
+    compared with the first of them. In groups that this leaves in several
+    classes, passages of different classes are compared if they share one of the
+    rarest word runs of a window, without which they can't be alike (`rare_runs`).
+    So thousands of copies, or of passages around a common phrase, give thousands
+    of comparisons, not all pairs, and no link between classes is lost. Two are linked if each has a window of `length`
     words of which the other has at least percent of the runs of five words.
     Links form classes. Only words inside windows that are alike in another passage
     are returned; stretches of them that don't touch are rows of their own.
@@ -153,7 +206,7 @@ def near_duplicate_passages(docs: DataFrame, length: int = 50, percent: int = 80
                     yield own, len(keys), keys
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in chunks(batches, "text"):
+        for rows in decompressed(batches):
             words = find_words(rows.column("text"))
             shared = [np.frombuffer(x, np.uint64) for x in rows.column("keys").to_pylist()]
             owner = np.repeat(np.arange(len(shared)), [len(x) for x in shared])
@@ -207,21 +260,52 @@ def near_duplicate_passages(docs: DataFrame, length: int = 50, percent: int = 80
             yield from deal(KEYS, {"passage": rows.column("passage").to_numpy()[owner], "key": key}, key, partitions)
 
     def to_first(part: pa.Table) -> pa.Table:
-        rows = unpack(KEYS, part)
-        order = np.lexsort((rows["passage"], rows["key"]))
-        key, passage = rows["key"][order], rows["passage"][order]
-        once = starts(key, passage)
-        key, passage = key[once], passage[once]
-        first = np.flatnonzero(starts(key))
-        size = np.diff(np.append(first, len(key)))
+        rows, first, size, holders = key_groups(unpack(KEYS, part), "passage")
         # Most keys of a group of copies have the same holders, which are listed once.
-        holders = np.add.reduceat(mix(passage.view(np.uint64)), first) if len(first) else first.astype(np.uint64)
         listed = np.zeros(len(first), dtype=bool)
         listed[np.unique(holders, return_index=True)[1]] = True
-        chosen = np.repeat(listed & (size > 1), size)
-        columns = {"a": passage, "b": np.repeat(passage[first], size), "holders": np.repeat(holders.view(np.int64), size)}
+        group = np.repeat(np.arange(len(first)), size)
+        passage, size, head = rows["passage"], size[group], rows["passage"][first][group]
+        # Two passages are a pair that needs no group.
+        chosen = listed[group] & ((size > 2) | (size == 2) & (passage != head))
+        group = np.where(size > 2, holders.view(np.int64)[group], 0)
+        columns = {"a": passage, "b": head, "holders": group}
         return pa.table({name: x[chosen] for name, x in columns.items()})
 
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+        for rows in batches:
+            for passage, grams in zip(rows.column("passage").to_pylist(), rows.column("grams").to_pylist()):
+                keys = np.unique(np.frombuffer(grams, np.uint32)).astype(np.uint64)
+                yield passage, len(keys), keys
+
+    def spread_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            found = []
+            for grams, keys, counts in zip(*(rows.column(x).to_pylist() for x in ("grams", "keys", "counts"))):
+                grams, keys = np.frombuffer(grams, np.uint32), np.frombuffer(keys, np.uint64).astype(np.uint32)
+                at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
+                count = np.where(keys[at] == grams, np.frombuffer(counts, np.uint32)[at], 0)
+                found.append(np.unique(grams[rare_runs(grams, count, length - SHINGLE + 1, percent)]))
+            if found:
+                n, key = [len(x) for x in found], np.concatenate(found)
+                values = {x: np.repeat(rows.column(x).to_numpy(), n) for x in ("passage", "own_class")}
+                yield from deal(RARE, {**values, "key": key}, key, partitions)
+
+    def to_others(part: pa.Table) -> pa.Table:
+        rows, first, size, holders = key_groups(unpack(RARE, part), "own_class", "passage")
+        listed = np.unique(holders, return_index=True)[1]
+        chosen = np.zeros(len(first), dtype=bool)
+        chosen[listed] = True
+        kept = np.repeat(chosen, size)
+        passage, size = rows["passage"][kept], size[chosen]
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        for one, other in pairs_across(rows["own_class"][kept], np.cumsum(size) - size, size):
+            a, b = passage[one], passage[other]
+            pairs = np.column_stack([np.minimum(a, b), np.maximum(a, b)])[np.lexsort((np.maximum(a, b), np.minimum(a, b)))]
+            found.append(pairs[starts(pairs[:, 0], pairs[:, 1])])
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             alike = []
@@ -235,7 +319,7 @@ def near_duplicate_passages(docs: DataFrame, length: int = 50, percent: int = 80
             columns = np.array(alike, dtype=np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["a", "b", "node", "low", "high"])
 
-    def link(pairs: DataFrame) -> DataFrame:
+    def link(pairs: DataFrame, found: DataFrame) -> DataFrame:
         place = F.struct("id", "start", "stop")
         sides = pairs.join(found.select(F.col("passage").alias("a"), "grams", place.alias("one")), "a")
         other = found.select(F.col("passage").alias("b"), F.col("grams").alias("other_grams"), place.alias("other"))
@@ -245,23 +329,25 @@ def near_duplicate_passages(docs: DataFrame, length: int = 50, percent: int = 80
         return sides.select("a", "b", "grams", "other_grams").mapInArrow(verify, LINKS).checkpoint()
 
     shared = shared_keys(texts.select("id", "text"), signatures, count_repeats=True).select("owner", "keys")
-    members = texts.groupBy("id").agg(F.first("text").alias("text"))
-    found = members.join(shared, F.col("id") == F.col("owner")).select("id", "text", "keys")
+    members = compress_texts(texts.select("id", "text")).groupBy("id").agg(F.first(F.struct("text", "size")).alias("text"))
+    found = members.join(shared, F.col("id") == F.col("owner")).select("id", "text.*", "keys")
     schema = "passage long, id long, start long, stop long, grams binary, upper binary, known binary"
     found = found.mapInArrow(find, schema).checkpoint()
     keyed = found.select("passage", "grams", "upper", "known").mapInArrow(spread_keys, packed_schema(KEYS))
     groups = keyed.groupBy("part").applyInArrow(to_first, "a long, b long, holders long").distinct().checkpoint()
-    links = link(groups.where("a != b").select("a", "b").distinct())
+    links = link(groups.where("a != b").select("a", "b").distinct(), found)
     # Those that the first has not joined into one class may still be partners of each other.
     classes = connected_components(links.select("a", "b"))
-    members = groups.join(classes, F.col("a") == F.col("node"), "left")
+    members = groups.where("holders != 0").join(classes, F.col("a") == F.col("node"), "left")
     members = members.select("holders", "a", "b", F.coalesce("component", "a").alias("own_class"))
-    apart = members.groupBy("holders").agg(F.count("*").alias("n"), F.count_distinct("own_class").alias("classes"))
-    members = members.join(apart.where("n > 2 and classes > 1"), "holders", "left_semi")
-    others = members.select("holders", F.col("a").alias("c"), F.col("own_class").alias("other_class"))
-    # The first itself has been compared with all.
-    rest = members.where("a != b").join(others, "holders").where("b != c and a < c and own_class != other_class")
-    links = links.union(link(rest.select("a", F.col("c").alias("b")).distinct()))
+    apart = members.groupBy("holders").agg(F.count_distinct("own_class").alias("classes"))
+    several = members.join(apart.where("classes > 1"), "holders", "left_semi")
+    several = several.select(F.col("a").alias("passage"), "own_class").distinct()
+    several = found.select("passage", "id", "start", "stop", "grams").join(several, "passage").checkpoint()
+    counted = shared_keys(several.select("passage", "grams"), runs).select(F.col("owner").alias("passage"), "keys", "counts")
+    rare = several.join(counted, "passage").mapInArrow(spread_rare, packed_schema(RARE))
+    others = rare.groupBy("part").applyInArrow(to_others, "a long, b long").distinct()
+    links = links.union(link(others, several))
     components = connected_components(links.select("a", "b"))
 
     spans = merged_ranges(links.select("node", "low", "high"))
