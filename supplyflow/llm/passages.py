@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from supplyflow.llm.components import connected_components
 from supplyflow.llm.compressed import compress_texts, decompressed
-from supplyflow.llm.packed import Fields, deal, packed_schema, run_ids, starts, unpack
+from supplyflow.llm.packed import Fields, deal, packed_schema, packed_table, run_ids, starts, unpack
 from supplyflow.llm.shared_keys import KEY_BYTES, shared_keys
 from supplyflow.llm.words import Words, chunks, find_words, mix, ngram_hashes, within_text
 from supplyflow.sources.tables import table_path
@@ -29,6 +29,7 @@ GROUPS += [(k, (k + 1) % HASHES, (k + 2) % HASHES, (k + 4) % HASHES) for k in ra
 SHINGLE = 5
 #: Half a key's hash is sent: passages that share it by chance are compared in vain.
 KEYS: Fields = {"passage": "i8", "key": "u4"}
+FIRSTS: Fields = {"a": "i8", "b": "i8", "crowded": "?"}
 RARE: Fields = {**KEYS, "own_class": "i8"}
 #: Pairs of passages listed together.
 PAIRS = 1 << 21
@@ -127,6 +128,27 @@ def key_groups(rows: dict[str, np.ndarray], *order: str) -> tuple[dict[str, np.n
     return rows, first, size, holders
 
 
+def pairs_once(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Each pair (a, b) once, crowded if any of its rows is."""
+    order = np.lexsort((~rows["crowded"], rows["a"], rows["b"]))
+    once = order[starts(rows["b"][order], rows["a"][order])]
+    return {name: x[once] for name, x in rows.items()}
+
+
+def first_partners(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Passages (a) and the first (b) of those that share a key with them, each pair once.
+
+    crowded tells whether one of a pair's keys has more holders than these two.
+    Near copies that each lack some keys make a different group of every key, but
+    most of these have the same few passages first.
+    """
+    rows, first, size, _ = key_groups(rows, "passage")
+    found = {"a": rows["passage"], "b": np.repeat(rows["passage"][first], size), "crowded": np.repeat(size > 2, size)}
+    # A first passage is listed with itself if others may be partners of each other.
+    kept = (found["a"] != found["b"]) | found["crowded"]
+    return pairs_once({name: x[kept] for name, x in found.items()})
+
+
 def pairs_across(own_class: np.ndarray, first: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows (by index) in one group but different classes; a group's rows are sorted by class."""
     group = np.repeat(np.arange(len(first)), size)
@@ -169,8 +191,8 @@ def near_duplicate_passages(docs: DataFrame, length: int = 50, percent: int = 80
     least ENOUGH hash functions still have a signature for the same windows,
     these join into a passage. Passages are partners if all hash functions of one
     of the GROUPS agree for one window of each. All partners in a group are
-    compared with the first of them. In groups that this leaves in several
-    classes, passages of different classes are compared if they share one of the
+    compared with the first of them. Where this leaves the partners of one first
+    passage in several classes, those of different classes are compared if they share one of the
     rarest word runs of a window, without which they can't be alike (`rare_runs`).
     So thousands of copies, or of passages around a common phrase, give thousands
     of comparisons, not all pairs, and no link between classes is lost. Two are linked if each has a window of `length`
@@ -260,17 +282,12 @@ def near_duplicate_passages(docs: DataFrame, length: int = 50, percent: int = 80
             yield from deal(KEYS, {"passage": rows.column("passage").to_numpy()[owner], "key": key}, key, partitions)
 
     def to_first(part: pa.Table) -> pa.Table:
-        rows, first, size, holders = key_groups(unpack(KEYS, part), "passage")
-        # Most keys of a group of copies have the same holders, which are listed once.
-        listed = np.zeros(len(first), dtype=bool)
-        listed[np.unique(holders, return_index=True)[1]] = True
-        group = np.repeat(np.arange(len(first)), size)
-        passage, size, head = rows["passage"], size[group], rows["passage"][first][group]
-        # Two passages are a pair that needs no group.
-        chosen = listed[group] & ((size > 2) | (size == 2) & (passage != head))
-        group = np.where(size > 2, holders.view(np.int64)[group], 0)
-        columns = {"a": passage, "b": head, "holders": group}
-        return pa.table({name: x[chosen] for name, x in columns.items()})
+        # The keys of two passages lie in many parts, which all find the same pair.
+        found = first_partners(unpack(KEYS, part))
+        return packed_table(FIRSTS, deal(FIRSTS, found, found["a"].view(np.uint64), partitions))
+
+    def merge_firsts(part: pa.Table) -> pa.Table:
+        return pa.table(pairs_once(unpack(FIRSTS, part)))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
         for rows in batches:
@@ -334,21 +351,23 @@ def near_duplicate_passages(docs: DataFrame, length: int = 50, percent: int = 80
     schema = "passage long, id long, start long, stop long, grams binary, upper binary, known binary"
     found = found.mapInArrow(find, schema).checkpoint()
     keyed = found.select("passage", "grams", "upper", "known").mapInArrow(spread_keys, packed_schema(KEYS))
-    groups = keyed.groupBy("part").applyInArrow(to_first, "a long, b long, holders long").distinct().checkpoint()
-    links = link(groups.where("a != b").select("a", "b").distinct(), found)
+    firsts = keyed.groupBy("part").applyInArrow(to_first, packed_schema(FIRSTS))
+    firsts = firsts.groupBy("part").applyInArrow(merge_firsts, "a long, b long, crowded boolean").checkpoint()
+    links = link(firsts.where("a != b").select("a", "b"), found)
     # Those that the first has not joined into one class may still be partners of each other.
     classes = connected_components(links.select("a", "b"))
-    members = groups.where("holders != 0").join(classes, F.col("a") == F.col("node"), "left")
-    members = members.select("holders", "a", "b", F.coalesce("component", "a").alias("own_class"))
-    apart = members.groupBy("holders").agg(F.count_distinct("own_class").alias("classes"))
-    several = members.join(apart.where("classes > 1"), "holders", "left_semi")
+    members = firsts.where("crowded").join(classes, F.col("a") == F.col("node"), "left")
+    members = members.select("a", "b", F.coalesce("component", "a").alias("own_class"))
+    apart = members.groupBy("b").agg(F.min("own_class").alias("lowest"), F.max("own_class").alias("highest"))
+    several = members.join(apart.where("lowest < highest"), "b", "left_semi")
     several = several.select(F.col("a").alias("passage"), "own_class").distinct()
     several = found.select("passage", "id", "start", "stop", "grams").join(several, "passage").checkpoint()
     counted = shared_keys(several.select("passage", "grams"), runs).select(F.col("owner").alias("passage"), "keys", "counts")
     rare = several.join(counted, "passage").mapInArrow(spread_rare, packed_schema(RARE))
     others = rare.groupBy("part").applyInArrow(to_others, "a long, b long").distinct()
-    links = links.union(link(others, several))
-    components = connected_components(links.select("a", "b"))
+    across = link(others, several)
+    links = links.union(across)
+    components = connected_components(classes.select("node", "component").union(across.select("a", "b")).toDF("a", "b"))
 
     spans = merged_ranges(links.select("node", "low", "high"))
     classes = found.select("passage", "id", "start", "stop").join(components, F.col("passage") == F.col("node"), "left")

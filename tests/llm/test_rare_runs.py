@@ -5,7 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
-from supplyflow.llm.passages import alike_ranges, pairs_across, rare_runs
+from supplyflow.llm.passages import alike_ranges, first_partners, pairs_across, rare_runs
 
 SPAN = 46
 
@@ -49,3 +49,21 @@ def test_pairs_across_classes(monkeypatch):
         monkeypatch.setattr("supplyflow.llm.passages.PAIRS", limit)
         found = [pair for a, b in pairs_across(classes, first, size) for pair in zip(a.tolist(), b.tolist())]
         assert len(found) == len(expected) and set(found) == expected
+
+
+def test_first_partners():
+    keys = {1: [5, 6, 7], 2: [6, 7], 3: [5, 8], 4: [8], 9: [7]}
+    rows = [(passage, key) for key, holders in keys.items() for passage in holders]
+    passage, key = np.array(rows[::-1]).T
+    found = first_partners({"passage": passage, "key": key.astype(np.uint32)})
+    pairs = set(zip(found["a"].tolist(), found["b"].tolist(), found["crowded"].tolist()))
+    assert len(found["a"]) == len(pairs)
+    assert pairs == {(5, 5, True), (6, 5, True), (7, 5, True), (7, 6, False), (8, 5, False)}
+
+
+def test_near_copies_that_lack_different_keys_have_few_first_partners():
+    draw = np.random.default_rng(3)
+    for n in (500, 2000):
+        passage, key = np.nonzero(draw.random((n, 200)) < 0.8)
+        found = first_partners({"passage": passage.astype(np.int64), "key": key.astype(np.uint32)})
+        assert set(found["a"].tolist()) == set(range(n)) and len(found["a"]) < 8 * n
